@@ -68,3 +68,20 @@ def classify(df: DataFrame) -> DataFrame:
         F.when(~F.col("action").isin(ACTIONS), F.lit("unknown_action"))
          .when(~is_json_object(), F.lit("bad_payload"))
          .otherwise(F.lit("ok")))
+
+
+def is_integer(path: str, parsed: str = "pv") -> Column:
+    """True when the JSON value at ``path`` is an integral number (not text, not a fraction)."""
+    kind = F.schema_of_variant(F.try_variant_get(F.col(parsed), path, "variant"))
+    return F.coalesce(kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"), F.lit(False))
+
+
+def json_kind(path: str, parsed: str = "pv") -> Column:
+    """The JSON type name of the value at ``path`` ('STRING', 'BIGINT', 'OBJECT<...>', ...)."""
+    return F.schema_of_variant(F.try_variant_get(F.col(parsed), path, "variant"))
+
+
+def id_field(path: str, parsed: str = "pv") -> Column:
+    """An id given as a JSON number or as digit-only text, as bigint; otherwise NULL."""
+    text = F.try_variant_get(F.col(parsed), path, "string")
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
