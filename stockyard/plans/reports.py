@@ -178,3 +178,19 @@ def unit_double_assignment(spark: SparkSession, path: str) -> DataFrame:
 def recount_equipment(spark: SparkSession, path: str) -> DataFrame:
     """Each model's counters recomputed from its units."""
     return reports.recount_equipment(Tables(spark, path))
+
+
+def export_request_documents_json(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Request documents as camel-cased JSON text; written as JSON lines when ``out_dir`` is given."""
+    from stockyard.sources.documents import to_camel_json, write_json_lines
+    docs = to_camel_json(enrich.request_documents(Tables(spark, path)), "id", "request_id")
+    if out_dir:
+        write_json_lines(docs, out_dir)
+    return docs
+
+
+def load_domain_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read the domain tables with their schemas, write them typed, report rows per table."""
+    from stockyard.operators.tablejobs import load_domain_tables as load
+    from stockyard.session import scratch_path
+    return load(spark, path, out_dir or scratch_path(spark, "typed-tables"))
