@@ -3,74 +3,98 @@
 The batch is split by action and each job applies its own commands in (ts, seq)
 order. Jobs run in lifecycle phases (requests are approved before they are
 fulfilled, fulfilled before received, received before returned and completed),
-and each job sees the tables as the previous phases left them. After every phase
-the changed tables are written to the batch folder and read back, which cuts the
-plan lineage so the batch stays a sequence of short plans.
+and each job sees the tables as the previous phases left them. A phase whose
+actions do not occur in the batch is skipped. After every phase the tables it
+changed are written to the batch folder and read back, which cuts the plan
+lineage so the batch stays a sequence of short plans.
+
+The batch ends by writing a manifest: for every table, the location of its latest
+snapshot (a phase output of this batch, or the snapshot the batch started from).
+Readers open a batch only through its manifest, which is written last, so a batch
+interrupted part-way is never read.
 """
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stockyard.operators import bookings, intake, requests, stock
-from stockyard.schemas import ALL_TABLES, DOMAIN_TABLES
+from stockyard.schemas import ALL_TABLES
 from stockyard.sources.tables import Tables
 
-# Jobs in the order they are applied within a batch.
+# Jobs in the order they are applied within a batch, with the actions each consumes.
 PHASES = [
-    ("create_requests", requests.create_requests),
-    ("create_direct_manifests", requests.create_direct_manifests),
-    ("current_settings", intake.current_settings),
-    ("add_stock", stock.add_stock),
-    ("add_units", stock.add_units),
-    ("remove_units", stock.remove_units),
-    ("create_bookings", bookings.create_bookings),
-    ("decide_bookings", bookings.decide_bookings),
-    ("open_returns", bookings.open_returns),
-    ("inspect_returns", bookings.inspect_returns),
-    ("progress_maintenance", bookings.progress_maintenance),
-    ("advance_requests", requests.advance_requests),
-    ("assign_manifest_numbers", requests.assign_manifest_numbers),
-    ("fulfill_equipment", requests.fulfill_equipment),
-    ("fulfill_supplies", stock.fulfill_supplies),
-    ("receive_requests", requests.receive_requests),
-    ("revise_manifests", requests.revise_manifests),
-    ("assign_backload_numbers", requests.assign_backload_numbers),
-    ("record_backloads", requests.record_backloads),
-    ("complete_requests", requests.complete_requests),
-    ("cancel_requests", requests.cancel_requests),
-    ("delete_requests", requests.delete_requests),
+    ("create_requests", requests.create_requests, ["create_request"]),
+    ("create_direct_manifests", requests.create_direct_manifests, ["direct_manifest"]),
+    ("current_settings", intake.current_settings, ["save_permissions"]),
+    ("add_stock", stock.add_stock, ["add_stock"]),
+    ("add_units", stock.add_units, ["add_unit"]),
+    ("remove_units", stock.remove_units, ["remove_unit"]),
+    ("create_bookings", bookings.create_bookings, ["create_booking"]),
+    ("decide_bookings", bookings.decide_bookings, ["approve_booking", "reject_booking", "cancel_booking"]),
+    ("open_returns", bookings.open_returns, ["open_return"]),
+    ("inspect_returns", bookings.inspect_returns, ["inspect_return"]),
+    ("progress_maintenance", bookings.progress_maintenance, ["start_maintenance", "complete_maintenance"]),
+    ("advance_requests", requests.advance_requests,
+     ["approve_request", "reject_request", "start_return", "return"]),
+    ("assign_manifest_numbers", requests.assign_manifest_numbers, ["fulfill"]),
+    ("fulfill_equipment", requests.fulfill_equipment, ["fulfill"]),
+    ("fulfill_supplies", stock.fulfill_supplies, ["fulfill"]),
+    ("receive_requests", requests.receive_requests, ["receive"]),
+    ("revise_manifests", requests.revise_manifests, ["revise_manifest"]),
+    ("assign_backload_numbers", requests.assign_backload_numbers, ["record_backload"]),
+    ("record_backloads", requests.record_backloads, ["record_backload"]),
+    ("complete_requests", requests.complete_requests, ["complete"]),
+    ("cancel_requests", requests.cancel_requests, ["cancel_request"]),
+    ("delete_requests", requests.delete_requests, ["delete_request"]),
 ]
 
+MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()), StructField("location", StringType())])
+
+
+def read_snapshot(spark: SparkSession, batch_dir: str) -> Tables:
+    """The tables as a batch left them, through its manifest (one row per table)."""
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{batch_dir.rstrip('/')}/manifest").collect()
+    frames = {r.table_name: spark.read.schema(ALL_TABLES[r.table_name]).parquet(r.location) for r in rows}
+    return Tables(spark, None, overrides=frames)
+
 
 def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: DataFrame, out_dir: str,
-                        batch_id: int | str) -> DataFrame:
-    """Apply ``batch_commands`` to ``tables``; write every table under ``out_dir/batch_id=N``.
+                        batch_id: int | str, source_locations: dict[str, str] | None = None) -> DataFrame:
+    """Apply ``batch_commands`` to ``tables`` and write the batch under ``out_dir/batch_id=N``.
 
-    Returns a summary with one row per job: its name and report row count. The
-    next snapshot of every domain table is in the batch folder when this returns.
+    ``source_locations`` maps tables to where the starting snapshot is stored, for
+    the manifest (tables not listed are written once if the batch leaves them
+    unchanged but they have no stored location). Returns one row per phase run:
+    the job, the commands it consumed and the tables it changed.
     """
     base = f"{out_dir.rstrip('/')}/batch_id={batch_id}"
+    counts = {r.action: r.n for r in batch_commands.groupBy("action").agg(F.count("*").alias("n")).collect()}
     current = tables.replace(command_log=batch_commands)
+    locations = dict(source_locations or {})
     summary = []
-    for step, (name, job) in enumerate(PHASES):
+    for step, (name, job, actions) in enumerate(PHASES):
+        consumed = sum(counts.get(a, 0) for a in actions)
+        if consumed == 0:
+            continue
         result = job(current)
-        changed = {}
-        for table, df in result.tables.items():
-            if table in ALL_TABLES:
-                changed[table] = df
+        changed = {t: df for t, df in result.tables.items() if t in ALL_TABLES}
         for table, df in result.appends.items():
             if table in ALL_TABLES:
                 changed[table] = current[table].unionByName(df, allowMissingColumns=True)
         for table, df in changed.items():
             location = f"{base}/phase={step:02d}/{table}.parquet"
             df.write.mode("overwrite").parquet(location)
+            locations[table] = location
             changed[table] = spark.read.schema(ALL_TABLES[table]).parquet(location)
-        report_rows = result.report.count()
-        summary.append((name, report_rows, sorted(changed)))
+        summary.append((name, int(consumed), sorted(changed)))
         current = current.replace(**changed)
-    for table in DOMAIN_TABLES:
-        if table == "command_log":
-            continue
-        current[table].write.mode("overwrite").parquet(f"{base}/tables/{table}.parquet")
-    return spark.createDataFrame(summary, "job string, report_rows long, changed_tables array<string>")
+    for table in ALL_TABLES:
+        if table not in locations and table != "command_log":
+            location = f"{base}/initial/{table}.parquet"
+            current[table].write.mode("overwrite").parquet(location)
+            locations[table] = location
+    spark.createDataFrame(sorted(locations.items()), MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        f"{base}/manifest")
+    return spark.createDataFrame(summary, "job string, commands long, changed_tables array<string>")

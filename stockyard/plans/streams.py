@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.commands import distinct_commands
-from stockyard.operators.workflow import apply_command_batch
+from stockyard.operators.workflow import apply_command_batch, read_snapshot
+from stockyard.schemas import ALL_TABLES
 from stockyard.session import scratch_path
 from stockyard.sources.tables import Tables
 from stockyard.streaming import commands as command_streams
@@ -44,11 +45,15 @@ def throttle_logins_stream(spark: SparkSession, path: str) -> DataFrame:
     return throttle_stream.read_throttle(spark, f"{work}/out")
 
 
+def _stored(path: str) -> dict[str, str]:
+    return {name: f"{path.rstrip('/')}/{name}.parquet" for name in ALL_TABLES}
+
+
 def apply_command_batch_job(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the whole command log as one batch; returns per-job report sizes."""
+    """Apply the whole command log as one batch; returns what each phase did."""
     work = scratch_path(spark, "command-batch")
     t = Tables(spark, path)
-    return apply_command_batch(spark, t, distinct_commands(t.command_log), work, 0)
+    return apply_command_batch(spark, t, distinct_commands(t.command_log), work, 0, _stored(path))
 
 
 def apply_command_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -65,10 +70,13 @@ def apply_command_stream(spark: SparkSession, path: str) -> DataFrame:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            tables = base
+            tables, stored = base, _stored(path)
         else:
-            tables = Tables(spark, f"{work}/out/batch_id={batch_id - 1}/tables")
-        summary = apply_command_batch(spark, tables, batch, f"{work}/out", batch_id)
+            previous = f"{work}/out/batch_id={batch_id - 1}"
+            tables = read_snapshot(spark, previous)
+            stored = {r.table_name: r.location for r in
+                      spark.read.json(f"{previous}/manifest").collect()}
+        summary = apply_command_batch(spark, tables, batch, f"{work}/out", batch_id, stored)
         summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{work}/summary/batch_id={batch_id}")
         summaries.append(batch_id)

@@ -1,8 +1,8 @@
 """Spark session settings the jobs are tuned for, and the shared checkpoint folder."""
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,20 +44,19 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset (a local
-    run or a test) does this pick a fresh local folder and record it in the session.
+    A cluster names it in ``spark.checkpoint.dir``, which the SparkContext picks up;
+    only when no checkpoint folder is set (a local run or a test) does this create
+    a local one and register it with ``setCheckpointDir``.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="stockyard-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = sc.getConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="stockyard-ckpt-")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one job's intermediate output."""
-    base = checkpoint_dir(spark)
-    sub = os.path.basename(tempfile.mkdtemp(prefix=f"{name}-", dir=base)) if base.startswith("/") \
-        else f"{name}-{os.urandom(6).hex()}"
-    return f"{base.rstrip('/')}/{sub}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
