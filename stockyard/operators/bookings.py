@@ -27,32 +27,39 @@ ADMISSION_SCHEMA = StructType([
 ])
 
 
-def _admit(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit one model's booking requests in order against its available count.
+def _admit_sorted(batches):
+    """Admit booking requests arriving sorted by (model, ts, seq, command_id).
 
-    A request is admitted when its quantity fits in what remains; a refused request
-    consumes nothing, so this is a fold, not a running sum.
+    A request is admitted when its quantity fits in what remains of the model's
+    available count; a refused request consumes nothing, so this is a fold, not a
+    running sum. State (the model and what remains) is carried across Arrow batches,
+    so memory stays at one batch however many requests a model gets.
     """
-    pdf = pdf.sort_values(["ts", "seq", "command_id"])
-    remaining = int(pdf["available"].iloc[0]) if pd.notna(pdf["available"].iloc[0]) else 0
-    qty = pdf["quantity"].to_numpy()
-    accepted = np.zeros(len(pdf), dtype=bool)
-    after = np.zeros(len(pdf), dtype=np.int64)
-    for i, q in enumerate(qty):
-        if q <= remaining:
-            remaining -= int(q)
-            accepted[i] = True
-        after[i] = remaining
-    return pd.DataFrame({"command_id": pdf["command_id"].to_numpy(), "accepted": accepted,
-                         "remaining_after": after.astype("int32")})
+    model, remaining = None, 0
+    for pdf in batches:
+        models = pdf["equipment_id"].to_numpy()
+        avail = pdf["available"].to_numpy()
+        qty = pdf["quantity"].to_numpy()
+        accepted = np.zeros(len(pdf), dtype=bool)
+        after = np.zeros(len(pdf), dtype=np.int64)
+        for i in range(len(pdf)):
+            if models[i] != model:
+                model = models[i]
+                remaining = 0 if pd.isna(avail[i]) else int(avail[i])
+            if qty[i] <= remaining:
+                remaining -= int(qty[i])
+                accepted[i] = True
+            after[i] = remaining
+        yield pd.DataFrame({"command_id": pdf["command_id"].to_numpy(), "accepted": accepted,
+                            "remaining_after": after.astype("int32")})
 
 
 def create_bookings(t: Tables) -> JobResult:
     """Admit cart bookings: resolve the borrower, check the model and its capacity.
 
     Borrower and model checks are joins. Capacity admission is an ordered fold per
-    model, run as a grouped pandas function over the model's commands only (the
-    commands that passed both checks, with three numeric columns).
+    model over the commands that passed both checks: hash-partitioned by model,
+    sorted within each partition and folded in one streaming pass per partition.
     """
     cmds = commands(t.command_log, ["create_booking"]).select(
         "command_id", "ts", "seq", id_field("$.user_id").alias("given_user"), field("$.user_email").alias("user_email"),
@@ -69,7 +76,8 @@ def create_bookings(t: Tables) -> JobResult:
                      .when(F.col("_eq").isNull(), "unknown_equipment")))
     checked = j.filter(F.col("reason").isNull())
     admitted = (checked.select("equipment_id", "command_id", "ts", "seq", "quantity", "available")
-                .groupBy("equipment_id").applyInPandas(_admit, ADMISSION_SCHEMA))
+                .repartition("equipment_id").sortWithinPartitions("equipment_id", "ts", "seq", "command_id")
+                .mapInPandas(_admit_sorted, ADMISSION_SCHEMA))
     report = (j.join(admitted, "command_id", "left")
               .select("command_id", "user_id", "equipment_id", "quantity",
                       F.coalesce("accepted", F.lit(False)).alias("accepted"),

@@ -8,9 +8,10 @@ it is computed as an ordered fold.
 
 To keep the fold parallel, each address's timeline is cut wherever two consecutive
 attempts are at least ``window`` apart: the state is certainly empty after such a
-gap, so the pieces are independent. The cut points are found from a per-minute
-summary (earliest and latest attempt per address and window-sized bucket), and
-only the pieces are folded, each in its own group.
+gap, so the pieces (segments) are independent and may be folded in different
+tasks. The cut points are found from a per-window-bucket summary (earliest and
+latest attempt per address and window-sized bucket), so no step sorts an
+address's raw attempts in one task except the fold of a single segment.
 """
 from __future__ import annotations
 
@@ -48,12 +49,34 @@ def fold_throttle(ts_micros: np.ndarray, success: np.ndarray, limit: int, window
     return blocked
 
 
-def _fold_group(limit: int, window_micros: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "id"])
-        flags = fold_throttle(pdf["t"].to_numpy(), pdf["success"].fillna(False).to_numpy(dtype=bool),
-                              limit, window_micros)
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), "blocked": flags})
+def _fold_sorted(limit: int, window_micros: int):
+    """Fold attempts arriving sorted by (ip, segment, t, id) across Arrow batches.
+
+    State is carried from one batch to the next, so memory is one batch however
+    many attempts a segment has; a new (ip, segment) starts from empty state.
+    """
+    def run(batches):
+        key, count, reset_at = None, 0, None
+        for pdf in batches:
+            ips, segs = pdf["ip"].to_numpy(), pdf["segment"].to_numpy()
+            ts_ = pdf["t"].to_numpy()
+            ok = pdf["success"].fillna(False).to_numpy(dtype=bool)
+            blocked = np.zeros(len(pdf), dtype=bool)
+            for i in range(len(pdf)):
+                k = (ips[i], segs[i])
+                if k != key:
+                    key, count, reset_at = k, 0, None
+                t = ts_[i]
+                if reset_at is not None and t < reset_at:
+                    if count >= limit:
+                        blocked[i] = True
+                        continue
+                    count += 1
+                else:
+                    count, reset_at = 1, t + window_micros
+                if ok[i]:
+                    count, reset_at = 0, None
+            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "blocked": blocked})
     return run
 
 
@@ -77,10 +100,18 @@ def throttle_segments(attempts: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def throttle_logins(access_log: DataFrame, limit: int = 10, window_seconds: int = 60) -> DataFrame:
-    """Each login attempt with whether the throttle blocks it."""
+    """Each login attempt with whether the throttle blocks it.
+
+    A segment with at most ``limit`` attempts can never block, so only longer
+    segments are folded: they are hash-partitioned by (ip, segment), sorted within
+    each partition and folded in one streaming pass per partition.
+    """
     attempts = login_attempts(access_log)
     seg = throttle_segments(attempts, window_seconds)
-    flags = (seg.select("ip", "segment", "id", "t", "success")
-             .groupBy("ip", "segment")
-             .applyInPandas(_fold_group(limit, window_seconds * 1_000_000), BLOCK_SCHEMA))
-    return attempts.join(flags, "id").select("id", "ip", "ts", "blocked")
+    sizes = seg.groupBy("ip", "segment").agg(F.count("*").alias("_n"))
+    seg = seg.join(sizes, ["ip", "segment"])
+    short = seg.filter(F.col("_n") <= limit).select("id", F.lit(False).alias("blocked"))
+    folded = (seg.filter(F.col("_n") > limit).select("ip", "segment", "id", "t", "success")
+              .repartition("ip", "segment").sortWithinPartitions("ip", "segment", "t", "id")
+              .mapInPandas(_fold_sorted(limit, window_seconds * 1_000_000), BLOCK_SCHEMA))
+    return attempts.join(short.unionByName(folded), "id").select("id", "ip", "ts", "blocked")
