@@ -1,11 +1,13 @@
 """Damage risk: the chance each unit is reported damaged at its next return.
 
-Trained on past completion results: every result names a unit (and its model)
-and a condition. The score is an empirical-Bayes rate: a unit's own damage rate
-shrunk toward its model's rate, which is itself shrunk toward the overall rate,
-with ``prior_weight`` pseudo-returns at each level. Units with no history get
-their model's rate; models with no history the overall rate. Everything is a
-grouped count joined back, so it scales with the number of results.
+Trained on past completion results: every result names a unit (and so its model)
+and a condition. The score is an empirical-Bayes rate in two levels: each model's
+damage rate is shrunk toward the overall rate, and each unit's rate toward its
+model's. How strongly each level shrinks is estimated from the data (method of
+moments for a beta-binomial): when rates differ between models (or between units
+of a model) no more than chance explains, that level collapses onto its parent.
+Everything is grouped counts joined back plus two one-row aggregates, so the work
+scales with the number of results.
 """
 from __future__ import annotations
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from stockyard.functions.commands import commands
 from stockyard.sources.tables import Tables
 
+NO_SPREAD = 1e12  # prior strength used when a level shows no real spread
+
 
 def inspection_results(t: Tables) -> DataFrame:
     """One row per (complete command, unit): the unit's first result in that command."""
@@ -30,27 +34,56 @@ def inspection_results(t: Tables) -> DataFrame:
             .agg(F.min_by("condition", "pos").alias("condition"), F.first("ts").alias("ts")))
 
 
-def damage_risk(results: DataFrame, units: DataFrame, prior_weight: float = 5.0) -> DataFrame:
+def _strength(groups: DataFrame, parent_rate: str) -> float:
+    """Beta prior strength for groups (n, d) around ``parent_rate`` (a column).
+
+    With S = sum n (p - parent)^2 and its expectation under no spread
+    E = sum parent (1 - parent) (1 - n / n_parent), the between-group variance is
+    (S - E) / (N - sum n^2 / n_parent); the strength is p(1-p) / variance - 1.
+    """
+    g = groups.withColumn("p", F.col("d") / F.col("n"))
+    row = g.agg(
+        F.sum(F.col("n") * (F.col("p") - F.col(parent_rate)) ** 2).alias("s"),
+        F.sum(F.col(parent_rate) * (1 - F.col(parent_rate)) * (1 - F.col("n") / F.col("n_parent"))).alias("e"),
+        F.sum("n").alias("total"), F.sum(F.col("n") ** 2 / F.col("n_parent")).alias("q"),
+        (F.sum("d") / F.sum("n")).alias("pbar")).collect()[0]
+    if row.total is None or row.total - row.q <= 0:
+        return NO_SPREAD
+    spread = (row.s - row.e) / (row.total - row.q)
+    if spread <= 0:
+        return NO_SPREAD
+    return max(row.pbar * (1 - row.pbar) / spread - 1, 0.0)
+
+
+def damage_risk(results: DataFrame, units: DataFrame) -> DataFrame:
     """Score every unit in ``units`` from ``results`` (unit_id, condition)."""
     unit_model = units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
     r = (results.join(unit_model, "unit_id")
          .withColumn("damaged", (F.col("condition") == "damaged").cast("int")))
-    overall = r.agg(((F.sum("damaged") + F.lit(1.0)) / (F.count("*") + F.lit(2.0))).alias("p")).select("p").scalar()
-    per_model = (r.groupBy("equipment_id")
-                 .agg(F.count("*").alias("model_returns"), F.sum("damaged").alias("model_damaged"))
-                 .withColumn("model_rate", (F.col("model_damaged") + prior_weight * overall)
-                             / (F.col("model_returns") + prior_weight)))
-    per_unit = r.groupBy("unit_id").agg(F.count("*").alias("returns"), F.sum("damaged").alias("damaged"))
-    return (unit_model.join(per_unit, "unit_id", "left").join(per_model, "equipment_id", "left")
+    totals = r.agg(F.count("*").alias("n"), F.sum("damaged").alias("d")).collect()[0]
+    overall = (totals.d or 0) / totals.n if totals.n else 0.0
+    per_model = r.groupBy("equipment_id").agg(F.count("*").alias("n"), F.sum("damaged").alias("d"))
+    k_model = _strength(per_model.withColumn("parent", F.lit(overall)).withColumn("n_parent", F.lit(totals.n or 1)),
+                        "parent")
+    per_model = per_model.withColumn("model_rate", (F.col("d") + k_model * overall) / (F.col("n") + k_model))
+    per_unit = r.groupBy("unit_id", "equipment_id").agg(F.count("*").alias("n"), F.sum("damaged").alias("d"))
+    raw_model = per_model.select("equipment_id", (F.col("d") / F.col("n")).alias("parent"),
+                                 F.col("n").alias("n_parent"))
+    k_unit = _strength(per_unit.join(raw_model, "equipment_id"), "parent")
+    pm = per_model.select("equipment_id", F.col("n").alias("model_returns"), F.col("d").alias("model_damaged"),
+                          "model_rate")
+    pu = per_unit.select("unit_id", F.col("n").alias("returns"), F.col("d").alias("damaged"))
+    base = F.coalesce(F.col("model_rate"), F.lit(overall))
+    return (unit_model.join(pu, "unit_id", "left").join(pm, "equipment_id", "left")
             .select("unit_id", "equipment_id",
                     F.coalesce("returns", F.lit(0)).cast("bigint").alias("returns"),
                     F.coalesce("damaged", F.lit(0)).cast("bigint").alias("damaged"),
                     F.coalesce("model_returns", F.lit(0)).cast("bigint").alias("model_returns"),
                     F.coalesce("model_damaged", F.lit(0)).cast("bigint").alias("model_damaged"),
-                    ((F.coalesce("damaged", F.lit(0)) + prior_weight * F.coalesce("model_rate", overall))
-                     / (F.coalesce("returns", F.lit(0)) + prior_weight)).alias("risk")))
+                    ((F.coalesce("damaged", F.lit(0)) + k_unit * base)
+                     / (F.coalesce("returns", F.lit(0)) + k_unit)).alias("risk")))
 
 
-def return_damage_risk(t: Tables, prior_weight: float = 5.0) -> DataFrame:
+def return_damage_risk(t: Tables) -> DataFrame:
     """Damage risk of every unit, trained on all completion results in the log."""
-    return damage_risk(inspection_results(t), t.equipment_units, prior_weight)
+    return damage_risk(inspection_results(t), t.equipment_units)
