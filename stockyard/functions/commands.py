@@ -39,13 +39,14 @@ def parse_payload(df: DataFrame) -> DataFrame:
 def distinct_commands(command_log: DataFrame, actions=None) -> DataFrame:
     """Commands of the given actions, one row per ``command_id``.
 
-    The action filter is pushed into the scan; re-deliveries are exact copies, so
-    any one of them stands for the command.
+    The action filter is pushed into the scan. Re-deliveries are exact copies of
+    the whole row, so a full-row ``distinct`` keeps one per command id; unlike
+    keeping the first row per id, it runs as a hash aggregate (no sort).
     """
     df = command_log
     if actions is not None:
         df = df.filter(F.col("action").isin(list(actions)))
-    return df.dropDuplicates(["command_id"])
+    return df.distinct()
 
 
 def commands(command_log: DataFrame, actions, objects_only: bool = True) -> DataFrame:

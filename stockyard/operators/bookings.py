@@ -169,7 +169,7 @@ def open_returns(t: Tables) -> JobResult:
     cmds = commands(t.command_log, ["open_return"]).select(
         "command_id", "ts", "seq", id_field("$.booking_id").alias("booking_id"),
         id_field("$.returned_by").alias("returned_by"), field("$.notes").alias("notes"))
-    known = t.bookings.select(F.col("id").alias("booking_id"), F.lit(True).alias("_known")).dropDuplicates(["booking_id"])
+    known = t.bookings.select(F.col("id").alias("booking_id"), F.lit(True).alias("_known"))
     j = cmds.join(known, "booking_id", "left")
     ok = F.col("_known").isNotNull()
     report = j.select("command_id", "booking_id", ok.alias("accepted"),

@@ -26,12 +26,12 @@ def line_units(items: DataFrame) -> DataFrame:
             .select(F.col("id").alias("line_id"), "request_id", "item_type",
                     F.size("unit_ids").alias("list_size"),
                     F.explode(F.array_distinct("unit_ids")).alias("unit_id"))
-            .dropDuplicates(["line_id", "unit_id"]))
+            .distinct())
 
 
 def unit_assignments(t: Tables) -> DataFrame:
     """Line-to-unit pairs for known units, with the unit's model."""
-    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
     return (line_units(t.user_request_items)
             .join(units, "unit_id")
             .select("line_id", "unit_id", "request_id", "equipment_id"))
@@ -188,7 +188,7 @@ def request_documents(t: Tables) -> DataFrame:
     then lines per request (sorted by created_at, then id), so each level's
     ``collect_list`` only ever holds one line's units or one request's lines.
     """
-    items = t.user_request_items.dropDuplicates(["id"])
+    items = t.user_request_items.distinct()
     unit_rows = t.equipment_units.select(
         F.col("id").alias("unit_id"), F.col("unit_code"), "serial_number", "unit_no",
         "dimension", "weight")
@@ -231,8 +231,7 @@ def request_documents(t: Tables) -> DataFrame:
 
 def requisitions_with_items(t: Tables) -> DataFrame:
     """Supply requests (stock requisitions) with requester and lines in creation order."""
-    items = (t.user_request_items.dropDuplicates(["id"])
-             .filter(F.col("item_type") == "supply"))
+    items = t.user_request_items.filter(F.col("item_type") == "supply").distinct()
     st = t.stock_items.select(F.col("id").alias("stock_item_id"), F.col("name").alias("stock_name"),
                               F.col("code").alias("stock_code"), F.col("unit").alias("stock_unit"))
     lines = (items.join(st, "stock_item_id", "left")

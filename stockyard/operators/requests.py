@@ -143,7 +143,7 @@ def assign_backload_numbers(t: Tables) -> JobResult:
 
 def _freed_units(t: Tables, request_ids: DataFrame) -> DataFrame:
     """Distinct existing units listed on the lines of the given requests: (request_id, unit_id, equipment_id)."""
-    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
     return (line_units(t.user_request_items).join(request_ids, "request_id", "left_semi")
             .select("request_id", "unit_id").distinct().join(units, "unit_id"))
 
@@ -286,7 +286,7 @@ def fulfill_equipment(t: Tables) -> JobResult:
     report = (applying.groupBy("line_id")
               .agg(F.max_by(F.struct("request_id", "unit_ids"), F.struct("ts", "seq", "pos")).alias("l"))
               .select("line_id", "l.request_id", "l.unit_ids", F.size("l.unit_ids").cast("int").alias("fulfilled_quantity")))
-    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
     reserved = (applying.select(F.explode("unit_ids").alias("unit_id")).filter(F.col("unit_id").isNotNull())
                 .distinct().join(units, "unit_id"))
     next_units = set_unit_status(t, reserved.select("unit_id", F.lit("reserved").alias("status")))
@@ -314,8 +314,7 @@ def receive_requests(t: Tables) -> JobResult:
     """Hand over requests: one 30-day active booking per equipment line with units."""
     cmds = request_commands(t, ["receive"]).select("command_id", "request_id", "ts", "seq")
     lines = (t.user_request_items.filter((F.col("item_type") == "equipment") & (F.size("unit_ids") > 0))
-             .dropDuplicates(["id"])
-             .select(F.col("id").alias("line_id"), "request_id", "equipment_id", "unit_ids"))
+             .select(F.col("id").alias("line_id"), "request_id", "equipment_id", "unit_ids").distinct())
     r = t.user_requests.select(F.col("id").alias("request_id"), "user_id", "purpose", "type",
                                F.col("fulfilled_by").alias("approved_by"))
     report = (cmds.join(lines, "request_id").join(r, "request_id")
@@ -328,7 +327,7 @@ def receive_requests(t: Tables) -> JobResult:
                              "user_id", "quantity", "start_date", "end_date", "purpose", "status", "booking_source",
                              "approved_by", F.col("ts").alias("approved_at"), F.col("ts").alias("created_at"),
                              F.col("ts").alias("updated_at"))
-    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
     booked = report.select(F.explode(F.array_distinct("unit_ids")).alias("unit_id")).distinct().join(units, "unit_id")
     next_units = set_unit_status(t, booked.select("unit_id", F.lit("booked").alias("status")))
     last_booking = (report.groupBy("line_id").agg(F.max_by(_new_id(F.lit("bookings"), "command_id", "line_id"),
@@ -362,7 +361,7 @@ def complete_requests(t: Tables) -> JobResult:
     first_result = (results.filter(F.col("unit_id").isNotNull()).groupBy("command_id", "unit_id")
                     .agg(F.min_by("condition", "pos").alias("condition")))
     eq_lines = t.user_request_items.filter(F.col("item_type") == "equipment")
-    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
     listed = line_units(eq_lines).select("request_id", "unit_id").distinct().join(units, "unit_id")
     decided = (cmds.select("command_id", "request_id", "ts", "seq").join(listed, "request_id")
                .join(first_result, ["command_id", "unit_id"], "left")
@@ -497,7 +496,7 @@ def create_direct_manifests(t: Tables) -> JobResult:
                .select("*", F.when(F.col("u.unit_id").rlike("^[0-9]+$"), F.col("u.unit_id").cast("bigint"))
                        .alias("given_id"), F.col("u.unit_code").alias("given_code")).drop("u"))
     units = t.equipment_units.select(F.col("id").alias("given_id"), F.col("equipment_id").alias("_unit_model"),
-                                     F.lit(True).alias("_is_unit")).dropDuplicates(["given_id"])
+                                     F.lit(True).alias("_is_unit"))
     models = t.equipment.select(F.col("id").alias("given_id"), F.lit(True).alias("_is_model"),
                                 F.col("code").alias("_model_code"), F.col("dimensions").alias("_dim"),
                                 F.col("weight").alias("_w"))

@@ -57,7 +57,7 @@ def _strength(groups: DataFrame, parent_rate: str) -> float:
 
 def damage_risk(results: DataFrame, units: DataFrame) -> DataFrame:
     """Score every unit in ``units`` from ``results`` (unit_id, condition)."""
-    unit_model = units.select(F.col("id").alias("unit_id"), "equipment_id").dropDuplicates(["unit_id"])
+    unit_model = units.select(F.col("id").alias("unit_id"), "equipment_id")
     r = (results.join(unit_model, "unit_id")
          .withColumn("damaged", (F.col("condition") == "damaged").cast("int")))
     totals = r.agg(F.count("*").alias("n"), F.sum("damaged").alias("d")).collect()[0]

@@ -209,7 +209,7 @@ def remove_units(t: Tables) -> JobResult:
 def delete_stock_items(t: Tables, ids: DataFrame) -> JobResult:
     """Delete stock items unless a request line still uses them."""
     ids = ids.select(F.col("id").cast("bigint")).filter(F.col("id").isNotNull()).distinct()
-    known = t.stock_items.select("id", F.lit(True).alias("_known")).dropDuplicates(["id"])
+    known = t.stock_items.select("id", F.lit(True).alias("_known"))
     used = (t.user_request_items.filter(F.col("stock_item_id").isNotNull())
             .select(F.col("stock_item_id").alias("id")).distinct().withColumn("_used", F.lit(True)))
     report = (ids.join(known, "id", "left").join(used, "id", "left")
@@ -230,7 +230,7 @@ USER_REFERENCES = [
 def delete_users(t: Tables, ids: DataFrame) -> JobResult:
     """Delete users, cascading their bookings and requests, unless they are referenced."""
     ids = ids.select(F.col("id").cast("bigint")).filter(F.col("id").isNotNull()).distinct()
-    known = t.users.select("id", F.lit(True).alias("_known")).dropDuplicates(["id"])
+    known = t.users.select("id", F.lit(True).alias("_known"))
     refs = None
     for table, column in USER_REFERENCES:
         r = t[table].filter(F.col(column).isNotNull()).select(F.col(column).alias("id"))
@@ -264,7 +264,7 @@ def delete_equipment(t: Tables, ids: DataFrame) -> JobResult:
     """Delete models and their units; bookings, work orders and lines keep their rows
     with the model key set to NULL."""
     ids = ids.select(F.col("id").cast("bigint")).filter(F.col("id").isNotNull()).distinct()
-    known = t.equipment.select("id", F.lit(True).alias("_known")).dropDuplicates(["id"])
+    known = t.equipment.select("id", F.lit(True).alias("_known"))
 
     def count_by(table, name):
         return t[table].groupBy(F.col("equipment_id").alias("id")).agg(F.count("*").alias(name))

@@ -82,8 +82,7 @@ def _fold_sorted(limit: int, window_micros: int):
 
 def login_attempts(access_log: DataFrame) -> DataFrame:
     """Login attempts, one per distinct id."""
-    return (access_log.filter(F.col("kind") == "login").dropDuplicates(["id"])
-            .select("id", "ip", "ts", "success"))
+    return (access_log.filter(F.col("kind") == "login").select("id", "ip", "ts", "success").distinct())
 
 
 def throttle_segments(attempts: DataFrame, window_seconds: int) -> DataFrame:

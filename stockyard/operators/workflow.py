@@ -70,7 +70,7 @@ def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: Dat
     the job, the commands it consumed and the tables it changed.
     """
     base = f"{out_dir.rstrip('/')}/batch_id={batch_id}"
-    batch_commands.dropDuplicates(["command_id"]).write.mode("overwrite").parquet(f"{base}/commands")
+    batch_commands.distinct().write.mode("overwrite").parquet(f"{base}/commands")
     batch_commands = spark.read.schema(ALL_TABLES["command_log"]).parquet(f"{base}/commands")
     counts = {r.action: r.n for r in batch_commands.groupBy("action").agg(F.count("*").alias("n")).collect()}
     current = tables.replace(command_log=batch_commands)
