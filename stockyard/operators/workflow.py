@@ -15,6 +15,8 @@ interrupted part-way is never read.
 """
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -50,6 +52,18 @@ PHASES = [
     ("delete_requests", requests.delete_requests, ["delete_request"]),
 ]
 
+# Tables written at once within a phase: their writes are independent Spark jobs.
+WRITE_THREADS = 4
+
+
+def _write_all(frames: dict[str, DataFrame], locations: dict[str, str]) -> None:
+    """Write each frame to its location, submitting the independent jobs concurrently."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(df.write.mode("overwrite").parquet, locations[name]) for name, df in frames.items()]
+        for f in futures:
+            f.result()
+
+
 MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()), StructField("location", StringType())])
 
 
@@ -85,18 +99,16 @@ def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: Dat
         for table, df in result.appends.items():
             if table in ALL_TABLES:
                 changed[table] = current[table].unionByName(df, allowMissingColumns=True)
-        for table, df in changed.items():
-            location = f"{base}/phase={step:02d}/{table}.parquet"
-            df.write.mode("overwrite").parquet(location)
+        written = {table: f"{base}/phase={step:02d}/{table}.parquet" for table in changed}
+        _write_all(changed, written)
+        for table, location in written.items():
             locations[table] = location
             changed[table] = spark.read.schema(ALL_TABLES[table]).parquet(location)
         summary.append((name, int(consumed), sorted(changed)))
         current = current.replace(**changed)
-    for table in ALL_TABLES:
-        if table not in locations and table != "command_log":
-            location = f"{base}/initial/{table}.parquet"
-            current[table].write.mode("overwrite").parquet(location)
-            locations[table] = location
+    missing = {t: f"{base}/initial/{t}.parquet" for t in ALL_TABLES if t not in locations and t != "command_log"}
+    _write_all({t: current[t] for t in missing}, missing)
+    locations.update(missing)
     spark.createDataFrame(sorted(locations.items()), MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{base}/manifest")
     return spark.createDataFrame(summary, "job string, commands long, changed_tables array<string>")

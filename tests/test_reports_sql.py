@@ -1,7 +1,7 @@
-"""Report jobs agree with their plain-SQL statements on DuckDB."""
+"""Report and table jobs agree with their plain-SQL statements on DuckDB."""
 import pytest
 
-from stockyard.plans import reports
+from stockyard.plans import jobs, reports
 from stockyard.plans import sql as report_sql
 from tests.compare import assert_same_rows, duck_connection
 
@@ -11,5 +11,6 @@ from tests.compare import assert_same_rows, duck_connection
 def test_report_matches_sql(spark, data_root, dataset, name):
     path = f"{data_root}/{dataset}"
     con = duck_connection(path)
-    df = getattr(reports, name)(spark, path)
+    df = getattr(reports, name, None) or getattr(jobs, name)
+    df = df(spark, path)
     assert_same_rows(df, con, report_sql.load(name))
