@@ -54,6 +54,14 @@ def _admit_sorted(batches):
                             "remaining_after": after.astype("int32")})
 
 
+def resolve_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``user_id``: ``given_user`` when it is an id, else the smallest id of the user
+    whose email equals ``user_email`` exactly, else NULL."""
+    by_email = users.groupBy(F.col("email").alias("user_email")).agg(F.min("id").alias("_email_user"))
+    return (rows.join(by_email, "user_email", "left")
+            .withColumn("user_id", F.coalesce("given_user", "_email_user")).drop("_email_user"))
+
+
 def create_bookings(t: Tables) -> JobResult:
     """Admit cart bookings: resolve the borrower, check the model and its capacity.
 
@@ -67,11 +75,9 @@ def create_bookings(t: Tables) -> JobResult:
         F.coalesce(field("$.quantity", "int"), F.lit(1)).alias("quantity"),
         field("$.start_date", "timestamp").alias("start_date"), field("$.end_date", "timestamp").alias("end_date"),
         field("$.purpose").alias("purpose"))
-    by_email = t.users.groupBy(F.col("email").alias("user_email")).agg(F.min("id").alias("email_user"))
     eq = t.equipment.select(F.col("id").alias("equipment_id"), F.col("available_quantity").alias("available"))
     eq = eq.withColumn("_eq", F.lit(True))
-    j = (cmds.join(by_email, "user_email", "left").join(eq, "equipment_id", "left")
-         .withColumn("user_id", F.coalesce("given_user", "email_user"))
+    j = (resolve_users(cmds, t.users).join(eq, "equipment_id", "left")
          .withColumn("reason", F.when(F.col("user_id").isNull(), "unknown_user")
                      .when(F.col("_eq").isNull(), "unknown_equipment")))
     checked = j.filter(F.col("reason").isNull())

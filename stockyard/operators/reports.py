@@ -376,3 +376,23 @@ def recounted_equipment(t: Tables, only_models: DataFrame | None = None) -> Data
         (F.when(F.col("_eid").isNotNull(), F.col("_" + n[0])).otherwise(F.col(n)).alias(n)
          if n in ("quantity", "available_quantity") else F.col(n))
         for n in e.columns])
+
+
+def lookup(df: DataFrame, keys: DataFrame, by: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``by`` value is among ``keys``, and the keys that matched nothing.
+
+    Both are semi/anti joins on the key, so no key list passes through the driver.
+    """
+    k = keys.select(F.col(by)).distinct()
+    return df.join(k, by, "left_semi"), k.join(df.select(by), by, "left_anti")
+
+
+def list_master(entries: DataFrame, list_name: str, category: str | None = None) -> DataFrame:
+    """One pick list (as built by the pick-list job), sorted by name (then category).
+
+    Subcategories can be narrowed to one category.
+    """
+    df = entries.filter(F.col("list") == list_name)
+    if category is not None:
+        df = df.filter(F.col("category") == category)
+    return df.orderBy(F.col("category").asc_nulls_first(), F.col("name").asc())

@@ -293,3 +293,19 @@ def delete_equipment(t: Tables, ids: DataFrame) -> JobResult:
         "maintenance_records": detach("maintenance_records"),
         "user_request_items": detach("user_request_items"),
     })
+
+
+def assign_stock_codes(t: Tables, new_items: DataFrame, order_col: str = "created_at") -> DataFrame:
+    """Give new stock items codes after the highest numeric ``ST`` code, in ``order_col`` order.
+
+    Codes are ``ST`` plus the number padded to at least three digits (never cut);
+    numbering is dense and continues from the stored maximum, computed per day of
+    ``order_col`` in parallel with per-day offsets.
+    """
+    from stockyard.functions.columns import padded
+    from stockyard.operators.reports import next_stock_code
+    top = next_stock_code(t).select("max_number").scalar()
+    ranked = ordered_rank(new_items, [], [F.col(order_col), F.col("name")],
+                          F.unix_date(F.to_date(F.col(order_col))))
+    return ranked.withColumn("code", F.concat(F.lit("ST"), padded(F.coalesce(top, F.lit(0)) + F.col("rank"), 3))) \
+                 .drop("rank")

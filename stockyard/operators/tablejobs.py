@@ -189,3 +189,28 @@ def patch_records(t: Tables, table: str, patches: DataFrame) -> JobResult:
                            F.col("_ts").alias("updated_at"))
     unknown = patches.join(known, "id", "left_anti").select("id", "ts", "seq", F.lit("unknown_id").alias("reason"))
     return JobResult(report, tables={table: nxt}, rejects=unknown)
+
+
+def upsert(df: DataFrame, rows: DataFrame, key: list[str], mode: str, order_col: str = "updated_at") -> DataFrame:
+    """Merge ``rows`` into ``df`` on ``key``.
+
+    ``mode='insert_if_absent'``: keys already present keep their row (and id); new
+    keys take their earliest row in ``order_col`` order. ``mode='last_wins'``: each
+    key takes the latest row among the existing one and the new ones.
+    """
+    rows = rows.select(*df.columns)
+    if mode == "insert_if_absent":
+        first = rows.groupBy(*key).agg(F.min_by(F.struct(*[c for c in df.columns]), F.col(order_col)).alias("_r"))
+        new = first.select("_r.*").join(df.select(*key), key, "left_anti")
+        return df.unionByName(new)
+    if mode == "last_wins":
+        both = df.unionByName(rows)
+        latest = both.groupBy(*key).agg(F.max_by(F.struct(*[c for c in df.columns]), F.col(order_col)).alias("_r"))
+        return latest.select("_r.*")
+    raise ValueError(f"unknown upsert mode: {mode}")
+
+
+def delete_rows(df: DataFrame, ids: DataFrame, by: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The next table without rows whose ``by`` is in ``ids``, and the ids that matched nothing."""
+    k = ids.select(F.col(by)).distinct()
+    return df.join(k, by, "left_anti"), k.join(df.select(by), by, "left_anti")
