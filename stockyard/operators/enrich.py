@@ -17,16 +17,17 @@ from stockyard.sources.tables import Tables
 def line_units(items: DataFrame) -> DataFrame:
     """(line_id, request_id, unit_id, list_size) for every distinct id on each line.
 
-    NULL and empty lists yield nothing; a repeated id in one list yields one pair;
-    copies of a line row (same id) collapse into one. ``list_size`` keeps the
-    original element count, repeats included.
+    NULL and empty lists yield nothing; a repeated id in one list yields one pair.
+    Copies of a line row (same id) give the same pairs again: callers that need
+    distinct pairs de-duplicate, the others (latest-row maxima, distinct outputs)
+    absorb them without an extra shuffle of this, the largest intermediate.
+    ``list_size`` keeps the original element count, repeats included.
     """
     return (items
             .filter(F.size("unit_ids") > 0)
             .select(F.col("id").alias("line_id"), "request_id", "item_type",
                     F.size("unit_ids").alias("list_size"),
-                    F.explode(F.array_distinct("unit_ids")).alias("unit_id"))
-            .distinct())
+                    F.explode(F.array_distinct("unit_ids")).alias("unit_id")))
 
 
 def unit_assignments(t: Tables) -> DataFrame:
@@ -34,7 +35,8 @@ def unit_assignments(t: Tables) -> DataFrame:
     units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
     return (line_units(t.user_request_items)
             .join(units, "unit_id")
-            .select("line_id", "unit_id", "request_id", "equipment_id"))
+            .select("line_id", "unit_id", "request_id", "equipment_id")
+            .distinct())
 
 
 def held_units(t: Tables, request_cols=()) -> DataFrame:
