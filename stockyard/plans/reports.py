@@ -123,15 +123,15 @@ def next_stock_code(spark: SparkSession, path: str) -> DataFrame:
     return reports.next_stock_code(Tables(spark, path))
 
 
-def search_equipment(spark: SparkSession, path: str, search: str | None = "pump",
+def search_equipment(spark: SparkSession, path: str, search: str | None = None,
                      category: str | None = None, status: str | None = None) -> DataFrame:
-    """Equipment search; by default every model whose name, code or category mentions 'pump'."""
+    """Equipment search; with no terms given, every model."""
     return reports.search_equipment(Tables(spark, path), search, category, status)
 
 
-def search_stock(spark: SparkSession, path: str, search: str | None = "st0",
+def search_stock(spark: SparkSession, path: str, search: str | None = None,
                  category: str | None = None) -> DataFrame:
-    """Stock search; by default every item whose name, code or category contains 'st0'."""
+    """Stock search; with no terms given, every item."""
     return reports.search_stock(Tables(spark, path), search, category)
 
 

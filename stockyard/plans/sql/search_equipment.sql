@@ -1,4 +1,3 @@
--- Equipment whose name, code or category contains 'pump', any case.
+-- Equipment search with no terms: every model.
 SELECT id, name, code, category, status, quantity, available_quantity, created_at
 FROM equipment
-WHERE name ILIKE '%pump%' OR code ILIKE '%pump%' OR category ILIKE '%pump%'

@@ -1,4 +1,3 @@
--- Stock items whose name, code or category contains 'st0', any case.
+-- Stock search with no terms: every item.
 SELECT id, name, code, category, unit, quantity, min_quantity, is_active
 FROM stock_items
-WHERE name ILIKE '%st0%' OR code ILIKE '%st0%' OR category ILIKE '%st0%'

@@ -163,3 +163,19 @@ def test_damage_risk_beats_overall_rate_on_later_returns(spark, sf001):
     model = sum(loss(r.risk, r.y) for r in joined) / len(joined)
     baseline = sum(loss(overall, r.y) for r in joined) / len(joined)
     assert model <= baseline * 1.02
+
+
+def test_search_ignores_case_and_treats_wildcards(spark):
+    t = tables(spark, equipment=[{"id": 1, "name": "Water Pump", "code": "P-1", "category": "Pumps", "status": "available"},
+                                 {"id": 2, "name": "Drill", "code": "D_1", "category": "all", "status": "broken"},
+                                 {"id": 3, "name": "ปั๊มน้ำ", "code": "DX1", "category": "Pumps", "status": "available"}],
+               stock_items=[{"id": 1, "name": "Tape", "code": "ST001", "category": "all"},
+                            {"id": 2, "name": "Glue", "code": "ST002", "category": "Misc"}])
+    ids = lambda df: sorted(r.id for r in df.collect())
+    assert ids(reports.search_equipment(t, "PUMP")) == ids(reports.search_equipment(t, "pump")) == [1]
+    assert ids(reports.search_equipment(t, "d_1")) == [2, 3]
+    assert ids(reports.search_equipment(t, "ปั๊ม")) == [3]
+    assert ids(reports.search_equipment(t, None, "all", "available")) == [1, 3]
+    assert ids(reports.search_equipment(t, "", "Pumps", "all")) == [1, 3]
+    assert ids(reports.search_stock(t, None, "all")) == [1]
+    assert ids(reports.search_stock(t, "st00%")) == [1, 2]
