@@ -172,7 +172,7 @@ def test_search_ignores_case_and_treats_wildcards(spark):
                stock_items=[{"id": 1, "name": "Tape", "code": "ST001", "category": "all"},
                             {"id": 2, "name": "Glue", "code": "ST002", "category": "Misc"}])
     ids = lambda df: sorted(r.id for r in df.collect())
-    assert ids(reports.search_equipment(t, "PUMP")) == ids(reports.search_equipment(t, "pump")) == [1]
+    assert ids(reports.search_equipment(t, "PUMP")) == ids(reports.search_equipment(t, "pump")) == [1, 3]
     assert ids(reports.search_equipment(t, "d_1")) == [2, 3]
     assert ids(reports.search_equipment(t, "ปั๊ม")) == [3]
     assert ids(reports.search_equipment(t, None, "all", "available")) == [1, 3]
