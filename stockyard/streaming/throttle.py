@@ -1,12 +1,14 @@
 """The login throttle as a stream, with a bound on lateness.
 
-Per address, the state holds the throttle state as of the watermark (count and
-window end) plus the attempts not yet behind the watermark. Each micro-batch folds
-the buffered attempts in (ts, id) order from that state and emits a decision for
-each of them: decisions for attempts behind the watermark are final (no earlier
-attempt can still arrive) and those attempts leave the buffer; later ones are
-emitted again when they are re-decided. The output keeps each attempt's latest
-decision, so after the input is exhausted it equals the batch throttle.
+Addresses are hashed into a fixed number of state groups. A group's state holds,
+per address, the throttle state as of the watermark (count and window end) and the
+attempts not yet behind the watermark. Each micro-batch folds a group's buffered
+attempts per address in (ts, id) order from that state and emits a decision for
+each: decisions for attempts behind the watermark are final (no earlier attempt
+can still arrive) and those attempts leave the buffer; later ones are emitted
+again when re-decided. Addresses whose window ended before the watermark leave the
+state. The output keeps each attempt's latest decision, so after the input is
+exhausted it equals the batch throttle.
 """
 from __future__ import annotations
 
@@ -32,57 +34,64 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OUTPUT_SCHEMA = StructType([StructField("id", LongType()), StructField("ip", StringType()),
                             StructField("t", LongType()), StructField("blocked", BooleanType())])
 STATE_SCHEMA = StructType([
-    StructField("count", LongType()), StructField("reset_at", LongType()),
-    StructField("buf_t", ArrayType(LongType())), StructField("buf_id", ArrayType(LongType())),
-    StructField("buf_ok", ArrayType(BooleanType())),
+    StructField("ips", ArrayType(StringType())), StructField("counts", ArrayType(LongType())),
+    StructField("resets", ArrayType(LongType())),
+    StructField("buf_ip", ArrayType(StringType())), StructField("buf_t", ArrayType(LongType())),
+    StructField("buf_id", ArrayType(LongType())), StructField("buf_ok", ArrayType(BooleanType())),
 ])
-
-
-def _step(count, reset_at, t, success, limit, window_micros):
-    """One attempt through the throttle: returns (count, reset_at, blocked)."""
-    if reset_at is not None and t < reset_at:
-        if count >= limit:
-            return count, reset_at, True
-        count += 1
-    else:
-        count, reset_at = 1, t + window_micros
-    if success:
-        count, reset_at = 0, None
-    return count, reset_at, False
+# Addresses are kept in this many state groups; each micro-batch calls the state
+# function once per group instead of once per address.
+STATE_BUCKETS = 64
 
 
 def _state_fn(limit: int, window_micros: int, lateness_micros: int):
     def run(key, pdfs, state):
-        ip = key[0]
         if state.exists:
-            count, reset_at, bt, bi, bo = state.get
-            buf_t, buf_id, buf_ok = list(bt), list(bi), list(bo)
+            ips, counts, resets, b_ip, b_t, b_id, b_ok = state.get
+            known = {ip: (int(c), None if r is None else int(r)) for ip, c, r in zip(ips, counts, resets)}
+            buf = list(zip(b_ip, (int(x) for x in b_t), (int(x) for x in b_id), b_ok))
         else:
-            count, reset_at, buf_t, buf_id, buf_ok = 0, None, [], [], []
+            known, buf = {}, []
         for pdf in pdfs:
-            buf_t.extend(int(x) for x in pdf["t"])
-            buf_id.extend(int(x) for x in pdf["id"])
-            buf_ok.extend(bool(x) if x is not None and x == x else False for x in pdf["success"])
-        order = sorted(range(len(buf_t)), key=lambda i: (buf_t[i], buf_id[i]))
+            ok = pdf["success"].fillna(False).astype(bool)
+            buf.extend(zip(pdf["ip"], pdf["t"].astype("int64"), pdf["id"].astype("int64"), ok))
+        buf.sort(key=lambda r: (r[0], r[1], r[2]))
         wm = state.getCurrentWatermarkMs() * 1000
-        ids, ts, flags, keep = [], [], [], []
-        c, r = count, reset_at
-        final_c, final_r = count, reset_at
-        for i in order:
-            c, r, b = _step(c, r, buf_t[i], buf_ok[i], limit, window_micros)
-            ids.append(buf_id[i]); ts.append(buf_t[i]); flags.append(b)
-            if buf_t[i] < wm and not keep:
-                final_c, final_r = c, r
+        out_ip, out_t, out_id, out_b = [], [], [], []
+        keep = []
+        final = dict(known)
+        current_ip, count, reset_at, finalising = None, 0, None, True
+        for ip, t, i, success in buf:
+            if ip != current_ip:
+                current_ip, finalising = ip, True
+                count, reset_at = known.get(ip, (0, None))
+            if reset_at is not None and t < reset_at:
+                if count >= limit:
+                    blocked = True
+                else:
+                    count, blocked = count + 1, False
+            else:
+                count, reset_at, blocked = 1, t + window_micros, False
+            if not blocked and success:
+                count, reset_at = 0, None
+            out_ip.append(ip); out_t.append(t); out_id.append(i); out_b.append(blocked)
+            if finalising and t < wm:
+                final[ip] = (count, reset_at)
             else:
-                keep.append(i)
-        if keep:
-            state.update((final_c, final_r, [buf_t[i] for i in keep], [buf_id[i] for i in keep],
-                          [buf_ok[i] for i in keep]))
-            state.setTimeoutTimestamp(max(buf_t[i] for i in keep) // 1000 + lateness_micros // 1000 + 1)
+                finalising = False
+                keep.append((ip, t, i, success))
+        # An address whose window ends before the watermark has no effect on later attempts.
+        final = {ip: cr for ip, cr in final.items()
+                 if cr[1] is not None and cr[1] > wm or any(k[0] == ip for k in keep)}
+        if final or keep:
+            state.update(([*final], [c for c, _ in final.values()], [r for _, r in final.values()],
+                          [k[0] for k in keep], [k[1] for k in keep], [k[2] for k in keep], [k[3] for k in keep]))
+            horizon = max([k[1] for k in keep] + [r for _, r in final.values() if r is not None] + [wm])
+            state.setTimeoutTimestamp(horizon // 1000 + lateness_micros // 1000 + 1)
         else:
-            state.update((final_c, final_r, [], [], []))
-        if ids:
-            yield pd.DataFrame({"id": ids, "ip": ip, "t": ts, "blocked": flags})
+            state.remove()
+        if out_id:
+            yield pd.DataFrame({"id": out_id, "ip": out_ip, "t": out_t, "blocked": out_b})
     return run
 
 
@@ -96,8 +105,9 @@ def start_throttle_stream(spark: SparkSession, source: str, out: str, checkpoint
     attempts = (reader.parquet(source).filter(F.col("kind") == "login")
                 .withWatermark("ts", f"{lateness_seconds} seconds")
                 .dropDuplicatesWithinWatermark(["id"])
-                .select("ip", "id", "ts", F.unix_micros("ts").alias("t"), "success"))
-    decided = attempts.groupBy("ip").applyInPandasWithState(
+                .select(F.pmod(F.xxhash64("ip"), F.lit(STATE_BUCKETS)).alias("bucket"),
+                        "ip", "id", "ts", F.unix_micros("ts").alias("t"), "success"))
+    decided = attempts.groupBy("bucket").applyInPandasWithState(
         _state_fn(limit, window_seconds * 1_000_000, lateness_seconds * 1_000_000),
         OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 

@@ -115,3 +115,25 @@ def test_ingest_stream_survives_restart(spark, sf001, checkpoint_root):
     assert got.count() == got.select("command_id").distinct().count()
     cols = ["command_id", "status"]
     assert _rows(got, cols) == _rows(intake.ingest_commands(Tables(spark, sf001)).report, cols)
+
+
+def test_throttle_stream_over_several_batches_equals_batch(spark, sf001, checkpoint_root):
+    """Four time-ordered files, one per micro-batch: state crosses batches and the watermark moves."""
+    from stockyard.streaming import throttle as ts_
+    src = os.path.join(checkpoint_root, "access")
+    log = Tables(spark, sf001).access_log
+    edges = log.select(F.percentile_approx(F.unix_micros("ts"), [0.25, 0.5, 0.75])).collect()[0][0]
+    bounds = [None, *edges, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = log
+        if lo is not None:
+            part = part.filter(F.unix_micros("ts") >= lo)
+        if hi is not None:
+            part = part.filter(F.unix_micros("ts") < hi)
+        part.coalesce(1).write.mode("append").parquet(src)
+    out, ck = os.path.join(checkpoint_root, "throttle-out"), os.path.join(checkpoint_root, "throttle-ck")
+    ts_.start_throttle_stream(spark, src, out, ck, max_files=1).awaitTermination()
+    batches = spark.read.parquet(out).select("batch_id").distinct().count()
+    assert batches >= 4
+    cols = ["id", "ip", "ts", "blocked"]
+    assert _rows(ts_.read_throttle(spark, out), cols) == _rows(jobs.throttle_logins(spark, sf001), cols)
