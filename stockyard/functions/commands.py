@@ -36,21 +36,27 @@ def parse_payload(df: DataFrame) -> DataFrame:
               .withColumn("is_object", is_json_object()))
 
 
-def distinct_commands(command_log: DataFrame, actions=None) -> DataFrame:
+def distinct_commands(command_log, actions=None) -> DataFrame:
     """Commands of the given actions, one row per ``command_id``.
 
-    The action filter is pushed into the scan. Re-deliveries are exact copies of
-    the whole row, so a full-row ``distinct`` keeps one per command id; unlike
-    keeping the first row per id, it runs as a hash aggregate (no sort).
+    ``command_log`` is a DataFrame or a table set. The action filter is pushed into
+    the scan. Re-deliveries are exact copies of the whole row, so a full-row
+    ``distinct`` keeps one per command id; unlike keeping the first row per id, it
+    runs as a hash aggregate (no sort). A table set whose log is known to be
+    distinct already skips that shuffle.
     """
-    df = command_log
+    already = getattr(command_log, "commands_distinct", False)
+    df = command_log.command_log if hasattr(command_log, "commands_distinct") else command_log
     if actions is not None:
         df = df.filter(F.col("action").isin(list(actions)))
-    return df.distinct()
+    return df if already else df.distinct()
 
 
-def commands(command_log: DataFrame, actions, objects_only: bool = True) -> DataFrame:
-    """Distinct, parsed commands of ``actions``; by default only JSON-object payloads."""
+def commands(command_log, actions, objects_only: bool = True) -> DataFrame:
+    """Distinct, parsed commands of ``actions``; by default only JSON-object payloads.
+
+    ``command_log`` is a DataFrame or a table set (see :func:`distinct_commands`).
+    """
     df = parse_payload(distinct_commands(command_log, actions))
     if objects_only:
         df = df.filter(F.col("is_object"))

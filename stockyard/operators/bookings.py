@@ -69,7 +69,7 @@ def create_bookings(t: Tables) -> JobResult:
     model over the commands that passed both checks: hash-partitioned by model,
     sorted within each partition and folded in one streaming pass per partition.
     """
-    cmds = commands(t.command_log, ["create_booking"]).select(
+    cmds = commands(t, ["create_booking"]).select(
         "command_id", "ts", "seq", id_field("$.user_id").alias("given_user"), field("$.user_email").alias("user_email"),
         id_field("$.equipment_id").alias("equipment_id"),
         F.coalesce(field("$.quantity", "int"), F.lit(1)).alias("quantity"),
@@ -115,7 +115,7 @@ def decide_bookings(t: Tables) -> JobResult:
     window over its (few) commands, not a fold.
     """
     a = F.col("action")
-    cmds = commands(t.command_log, ["approve_booking", "reject_booking", "cancel_booking"]).select(
+    cmds = commands(t, ["approve_booking", "reject_booking", "cancel_booking"]).select(
         "command_id", "action", "ts", "seq", id_field("$.booking_id").alias("booking_id"),
         id_field("$.approved_by").alias("p_by"), field("$.reason").alias("p_reason"))
     b = t.bookings.select(F.col("id").alias("booking_id"), F.col("status").alias("initial"),
@@ -172,7 +172,7 @@ def decide_bookings(t: Tables) -> JobResult:
 
 def open_returns(t: Tables) -> JobResult:
     """Open a pending inspection per returned booking; the booking becomes returning."""
-    cmds = commands(t.command_log, ["open_return"]).select(
+    cmds = commands(t, ["open_return"]).select(
         "command_id", "ts", "seq", id_field("$.booking_id").alias("booking_id"),
         id_field("$.returned_by").alias("returned_by"), field("$.notes").alias("notes"))
     known = t.bookings.select(F.col("id").alias("booking_id"), F.lit(True).alias("_known"))
@@ -196,7 +196,7 @@ def open_returns(t: Tables) -> JobResult:
 
 def inspect_returns(t: Tables) -> JobResult:
     """Record inspection results on each booking's latest inspection; bookings complete."""
-    cmds = commands(t.command_log, ["inspect_return"]).select(
+    cmds = commands(t, ["inspect_return"]).select(
         "command_id", "ts", "seq", id_field("$.booking_id").alias("booking_id"), field("$.status").alias("p_status"),
         field("$.notes").alias("p_notes"), id_field("$.checked_by").alias("p_by"))
     latest = (t.booking_return_inspections.groupBy("booking_id")
@@ -235,7 +235,7 @@ def inspect_returns(t: Tables) -> JobResult:
 def progress_maintenance(t: Tables) -> JobResult:
     """Start and complete work orders; completion frees the unit and the model."""
     a = F.col("action")
-    cmds = commands(t.command_log, ["start_maintenance", "complete_maintenance"]).select(
+    cmds = commands(t, ["start_maintenance", "complete_maintenance"]).select(
         "command_id", "action", "ts", "seq", id_field("$.maintenance_id").alias("id"),
         field("$.notes").alias("p_notes"), field("$.cost", "decimal(10,2)").alias("p_cost"))
     m = t.maintenance_records.select("id", "notes", "cost", "completed_date", "unit_id", "equipment_id",

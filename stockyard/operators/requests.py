@@ -28,7 +28,7 @@ def to_ntz(ts="ts") -> Column:
 def request_commands(t: Tables, actions) -> DataFrame:
     """Distinct JSON-object commands of ``actions`` whose request_id names a request."""
     ids = t.user_requests.select(F.col("id").alias("request_id"))
-    return commands(t.command_log, actions).join(ids, "request_id", "left_semi")
+    return commands(t, actions).join(ids, "request_id", "left_semi")
 
 
 def _apply_updates(base: DataFrame, updates: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -177,7 +177,7 @@ def _per_request_order(df: DataFrame) -> DataFrame:
 
 def cancel_requests(t: Tables) -> JobResult:
     """Cancel requests unless closed or backloaded; their units become available."""
-    cmds = commands(t.command_log, ["cancel_request"]).select("command_id", "request_id", "ts", "seq")
+    cmds = commands(t, ["cancel_request"]).select("command_id", "request_id", "ts", "seq")
     r = t.user_requests.select(F.col("id").alias("request_id"), "status", "backload_doc_no", F.lit(True).alias("_known"))
     j = _per_request_order(cmds.join(r, "request_id", "left"))
     eligible = (~F.col("status").isin("cancelled", "completed")
@@ -201,7 +201,7 @@ def cancel_requests(t: Tables) -> JobResult:
 
 def delete_requests(t: Tables) -> JobResult:
     """Delete requests never backloaded, with their lines; free units unless cancelled."""
-    cmds = commands(t.command_log, ["delete_request"]).select("command_id", "request_id", "ts", "seq")
+    cmds = commands(t, ["delete_request"]).select("command_id", "request_id", "ts", "seq")
     r = t.user_requests.select(F.col("id").alias("request_id"), "status", "backload_doc_no", F.lit(True).alias("_known"))
     j = _per_request_order(cmds.join(r, "request_id", "left"))
     backloaded = F.col("backload_doc_no").isNotNull() & (F.col("backload_doc_no") != "")
@@ -231,7 +231,7 @@ def _blank_to_null(c: Column) -> Column:
 
 def create_requests(t: Tables) -> JobResult:
     """Split create-request commands into pending headers and their lines."""
-    cmds = commands(t.command_log, ["create_request"], objects_only=False)
+    cmds = commands(t, ["create_request"], objects_only=False)
     typ, purpose = field("$.type"), field("$.purpose")
     cmds = cmds.withColumn("reason", F.when(~F.col("is_object"), "bad_payload")
                            .when(~F.coalesce(typ.isin("equipment", "supply"), F.lit(False)), "bad_type")
@@ -484,7 +484,7 @@ def create_direct_manifests(t: Tables) -> JobResult:
     given), dimensions and weight, and reserved; any other id is kept as given.
     The report has one row per listed unit entry.
     """
-    cmds = commands(t.command_log, ["direct_manifest"]).withColumn(
+    cmds = commands(t, ["direct_manifest"]).withColumn(
         "request_id", _new_id(F.lit("user_requests"), F.col("command_id")))
     item_t = "array<struct<equipment_id:string,units:array<struct<unit_id:string,unit_code:string>>>>"
     entries = (cmds.select("command_id", "request_id", "ts", "seq",

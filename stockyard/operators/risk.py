@@ -23,7 +23,7 @@ NO_SPREAD = 1e12  # prior strength used when a level shows no real spread
 def inspection_results(t: Tables) -> DataFrame:
     """One row per (complete command, unit): the unit's first result in that command."""
     res_t = "array<struct<unit_id:string,equipment_id:string,condition:string>>"
-    cmds = commands(t.command_log, ["complete"]).select(
+    cmds = commands(t, ["complete"]).select(
         "command_id", "ts", "seq",
         F.posexplode(F.try_variant_get(F.col("pv"), "$.results", res_t)).alias("pos", "r"))
     rows = cmds.select("command_id", "ts", "seq", "pos",

@@ -24,7 +24,7 @@ def _new_id(*parts) -> F.Column:
 def restock_commands(t: Tables) -> DataFrame:
     """add_stock commands with their target item, quantity and whether they apply."""
     items = t.stock_items.select(F.col("id").alias("stock_item_id"), F.lit(True).alias("_known"))
-    cmds = (commands(t.command_log, ["add_stock"])
+    cmds = (commands(t, ["add_stock"])
             .select("command_id", "ts", "seq", "actor_id",
                     id_field("$.stock_item_id").alias("stock_item_id"),
                     F.when(is_integer("$.quantity"), field("$.quantity", "int")).alias("quantity"),
@@ -66,7 +66,7 @@ def supply_draws(t: Tables) -> DataFrame:
     A draw needs the fulfilment's line to belong to the command's request, be a
     supply line with a known stock item, and have a positive quantity.
     """
-    cmds = (commands(t.command_log, ["fulfill"])
+    cmds = (commands(t, ["fulfill"])
             .filter(F.col("request_id").isNotNull())
             .select("command_id", "ts", "seq", "request_id", "actor_id",
                     F.posexplode(F.try_variant_get(F.col("pv"), "$.fulfillments",
@@ -148,7 +148,7 @@ def stock_balance_replay(t: Tables) -> DataFrame:
 def add_units(t: Tables) -> JobResult:
     """Add serial units: numbered after the model's highest unit_no, counters raised."""
     models = t.equipment.select(F.col("id").alias("equipment_id"), F.lit(True).alias("_known"))
-    cmds = (commands(t.command_log, ["add_unit"])
+    cmds = (commands(t, ["add_unit"])
             .select("command_id", "ts", "seq", id_field("$.equipment_id").alias("equipment_id"),
                     field("$.unit_code").alias("unit_code"), field("$.serial_number").alias("serial_number"))
             .join(models, "equipment_id", "left"))
@@ -183,7 +183,7 @@ def add_units(t: Tables) -> JobResult:
 
 def remove_units(t: Tables) -> JobResult:
     """Remove named units; each model's counters fall by what it lost, never below zero."""
-    named = (commands(t.command_log, ["remove_unit"])
+    named = (commands(t, ["remove_unit"])
              .select(id_field("$.unit_id").alias("id")).filter(F.col("id").isNotNull()).distinct())
     u = t.equipment_units
     removed = u.join(named, "id", "left_semi")

@@ -87,7 +87,7 @@ def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: Dat
     batch_commands.distinct().write.mode("overwrite").parquet(f"{base}/commands")
     batch_commands = spark.read.schema(ALL_TABLES["command_log"]).parquet(f"{base}/commands")
     counts = {r.action: r.n for r in batch_commands.groupBy("action").agg(F.count("*").alias("n")).collect()}
-    current = tables.replace(command_log=batch_commands)
+    current = tables.replace(command_log=batch_commands, commands_distinct=True)
     locations = dict(source_locations or {})
     summary = []
     for step, (name, job, actions) in enumerate(PHASES):

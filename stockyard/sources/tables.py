@@ -45,9 +45,12 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, path: str | None, fmt: str = "parquet",
-                 overrides: dict | None = None):
+                 overrides: dict | None = None, commands_distinct: bool = False):
         self.spark, self.path, self.fmt = spark, path, fmt
         self._frames = dict(overrides or {})
+        # True when the command log holds one row per command id already (as in a
+        # batch folder), so jobs can skip de-duplicating it again.
+        self.commands_distinct = commands_distinct
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -62,10 +65,12 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
-    def replace(self, **frames: DataFrame) -> "Tables":
+    def replace(self, commands_distinct: bool | None = None, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update({k: conform(v, ALL_TABLES[k]) if k in ALL_TABLES else v for k, v in frames.items()})
-        return Tables(self.spark, self.path, self.fmt, merged)
+        if commands_distinct is None:
+            commands_distinct = self.commands_distinct and "command_log" not in frames
+        return Tables(self.spark, self.path, self.fmt, merged, commands_distinct)
 
 
 def write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> dict[str, str]:
