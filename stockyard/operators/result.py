@@ -14,12 +14,15 @@ class JobResult:
     ``tables``: next snapshots of changed tables (full replacement).
     ``appends``: rows to append to tables (new records only).
     ``rejects``: commands that were not applied, with a ``reason``.
+    ``partition_by``: partition columns for tables written as one folder per value
+    (for example typed commands per action, or one pick list per list name).
     """
 
     report: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appends: dict[str, DataFrame] = field(default_factory=dict)
     rejects: DataFrame | None = None
+    partition_by: dict[str, list[str]] = field(default_factory=dict)
 
     def write(self, out_dir: str) -> dict[str, str]:
         """Write everything under ``out_dir``: report, next tables, appends, rejects.
@@ -31,4 +34,4 @@ class JobResult:
         frames.update({f"append_{k}": v for k, v in self.appends.items()})
         if self.rejects is not None:
             frames["rejects"] = self.rejects
-        return write_tables(frames, out_dir)
+        return write_tables(frames, out_dir, partition_by=self.partition_by)

@@ -73,11 +73,19 @@ class Tables:
         return Tables(self.spark, self.path, self.fmt, merged, commands_distinct)
 
 
-def write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write each DataFrame to ``out_dir/<name>.parquet``; returns the written paths."""
+def write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str = "overwrite",
+                 partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Write each DataFrame to ``out_dir/<name>.parquet``; returns the written paths.
+
+    Tables named in ``partition_by`` are written with one folder per value of
+    those columns.
+    """
     written = {}
     for name, df in frames.items():
         location = f"{out_dir.rstrip('/')}/{name}.parquet"
-        df.write.mode(mode).parquet(location)
+        writer = df.write.mode(mode)
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(location)
         written[name] = location
     return written

@@ -57,3 +57,15 @@ def test_delete_rows_reports_missing_ids(spark):
     df = spark.createDataFrame([(1,), (2,)], "id long")
     left, missing = tablejobs.delete_rows(df, spark.createDataFrame([(2,), (3,)], "id long"))
     assert [r.id for r in left.collect()] == [1] and [r.id for r in missing.collect()] == [3]
+
+
+def test_job_outputs_are_written_partitioned(spark, sf001):
+    import os
+    import tempfile
+    from stockyard.operators import intake
+    from stockyard.sources.tables import Tables
+    out = tempfile.mkdtemp(prefix="stockyard-write-test-")
+    intake.ingest_commands(Tables(spark, sf001)).write(out)
+    folders = os.listdir(os.path.join(out, "commands.parquet"))
+    assert "action=fulfill" in folders and "action=ping" not in folders
+    assert spark.read.parquet(os.path.join(out, "rejects.parquet")).filter("status = 'ok'").count() == 0
