@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockyard.operators import bookings, intake, requests, stock
 from stockyard.schemas import ALL_TABLES
-from stockyard.sources.tables import Tables
+from stockyard.sources.tables import Tables, read_location
 
 # Jobs in the order they are applied within a batch, with the actions each consumes.
 PHASES = [
@@ -70,7 +70,7 @@ MANIFEST_SCHEMA = StructType([StructField("table_name", StringType()), StructFie
 def read_snapshot(spark: SparkSession, batch_dir: str) -> Tables:
     """The tables as a batch left them, through its manifest (one row per table)."""
     rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{batch_dir.rstrip('/')}/manifest").collect()
-    frames = {r.table_name: spark.read.schema(ALL_TABLES[r.table_name]).parquet(r.location) for r in rows}
+    frames = {r.table_name: read_location(spark, r.location, r.table_name) for r in rows}
     return Tables(spark, None, overrides=frames)
 
 

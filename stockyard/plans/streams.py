@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.commands import distinct_commands
-from stockyard.operators.workflow import apply_command_batch, read_snapshot
+from stockyard.operators.workflow import apply_command_batch
 from stockyard.schemas import ALL_TABLES
 from stockyard.session import scratch_path
 from stockyard.sources.tables import Tables
@@ -57,33 +57,11 @@ def apply_command_batch_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_command_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the workflow continuously: every micro-batch of new commands is applied
-    to the latest table snapshot and written as the next batch folder.
-
-    Re-deliveries are dropped with checkpointed state. Each batch writes under its
-    own id, so a replayed batch rewrites the same folder; the snapshot a batch
-    starts from is the folder of the batch before it.
-    """
+    """Apply the workflow continuously from the command log read as a stream; returns
+    what each job did in each micro-batch."""
+    from stockyard.streaming.workflow import start_workflow_stream
     work = scratch_path(spark, "command-stream")
-    base = Tables(spark, path)
-    summaries = []
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            tables, stored = base, _stored(path)
-        else:
-            previous = f"{work}/out/batch_id={batch_id - 1}"
-            tables = read_snapshot(spark, previous)
-            stored = {r.table_name: r.location for r in
-                      spark.read.json(f"{previous}/manifest").collect()}
-        summary = apply_command_batch(spark, tables, batch, f"{work}/out", batch_id, stored)
-        summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{work}/summary/batch_id={batch_id}")
-        summaries.append(batch_id)
-
-    stream = (command_streams.command_stream(spark, source_location(path, "command_log"))
-              .dropDuplicates(["command_id"]))
-    q = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(availableNow=True).start())
+    q = start_workflow_stream(spark, Tables(spark, path), _stored(path), source_location(path, "command_log"),
+                              f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/summary")
+    return spark.read.parquet(f"{work}/out/summary")

@@ -17,8 +17,12 @@ from stockyard.schemas import ALL_TABLES
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``path/name.<fmt>`` with its declared schema."""
+    return read_location(spark, f"{path.rstrip('/')}/{name}.{fmt}", name, fmt)
+
+
+def read_location(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` stored at ``location``; a location that does not exist reads as empty."""
     schema = ALL_TABLES[name]
-    location = f"{path.rstrip('/')}/{name}.{fmt}"
     try:
         df = spark.read.schema(schema).format(fmt).load(location)
     except AnalysisException as exc:
