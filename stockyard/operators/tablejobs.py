@@ -91,7 +91,7 @@ def load_domain_tables(spark: SparkSession, source: str, target: str, fmt: str =
     for name in DOMAIN_TABLES:
         df = read_table(spark, source, name, fmt)
         location = f"{target.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(location)
+        df.write.mode("errorifexists").parquet(location)
         counts.append(spark.read.schema(ALL_TABLES[name]).parquet(location)
                       .select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
     out = counts[0]

@@ -11,7 +11,9 @@ lineage so the batch stays a sequence of short plans.
 The batch ends by writing a manifest: for every table, the location of its latest
 snapshot (a phase output of this batch, or the snapshot the batch started from).
 Readers open a batch only through its manifest, which is written last, so a batch
-interrupted part-way is never read.
+interrupted part-way is never read. All folders are derived from the batch id;
+running a batch id again (a replayed micro-batch) replaces only what that batch
+wrote before.
 """
 from __future__ import annotations
 

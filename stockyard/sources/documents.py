@@ -47,4 +47,4 @@ def to_camel_json(df: DataFrame, key: str, key_alias: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, out_dir: str) -> None:
     """Write one JSON document per line (the ``document`` column as text)."""
-    df.select("document").write.mode("overwrite").text(out_dir)
+    df.select("document").write.mode("errorifexists").text(out_dir)

@@ -77,12 +77,13 @@ class Tables:
         return Tables(self.spark, self.path, self.fmt, merged, commands_distinct)
 
 
-def write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str = "overwrite",
+def write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists",
                  partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write each DataFrame to ``out_dir/<name>.parquet``; returns the written paths.
 
     Tables named in ``partition_by`` are written with one folder per value of
-    those columns.
+    those columns. By default an existing table location is an error: nothing
+    already stored is replaced unless the caller asks for ``mode='overwrite'``.
     """
     written = {}
     for name, df in frames.items():

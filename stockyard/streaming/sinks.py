@@ -1,8 +1,10 @@
-"""Idempotent micro-batch output: each batch overwrites its own ``batch_id=N`` folder.
+"""Idempotent micro-batch output: each batch owns one ``batch_id=N`` folder.
 
-A micro-batch that is replayed after a failure (same id, same input offsets) writes
-the same folder again, so the output holds every batch exactly once. Readers take
-the union of batch folders, or the latest batch per key for update-mode outputs.
+A micro-batch that is replayed after a failure (same id, same input offsets)
+replaces the folder its own earlier attempt wrote, so the output holds every batch
+exactly once. These folders are derived by the stream from its output location and
+batch id; nothing else is ever replaced. Readers take the union of batch folders,
+or the latest batch per key for update-mode outputs.
 """
 from __future__ import annotations
 

@@ -44,6 +44,7 @@ def test_add_stock_sums_integer_quantities_without_floor(spark):
                      command("b", 2, "2024-01-01 11:00", "add_stock", None, {"stock_item_id": "1", "quantity": 1}),
                      command("c", 3, "2024-01-01 12:00", "add_stock", None, {"stock_item_id": 1, "quantity": "7"}),
                      command("d", 4, "2024-01-01 13:00", "add_stock", None, {"stock_item_id": 9, "quantity": 1}),
+                     # made up for the test: a payload cut off in transit
                      command("e", 5, "2024-01-01 14:00", "add_stock", None, raw='{"stock_item_id":1,"quan')])
     result = stock.add_stock(t)
     [row] = result.report.collect()
