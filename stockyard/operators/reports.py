@@ -370,12 +370,14 @@ def recounted_equipment(t: Tables, only_models: DataFrame | None = None) -> Data
     if only_models is not None:
         counts = counts.join(only_models.select("equipment_id").distinct(), "equipment_id", "left_semi")
     e = t.equipment
-    c = counts.withColumnsRenamed({"equipment_id": "_eid", "quantity": "_q", "available_quantity": "_a"})
-    out = e.join(c, e["id"] == c["_eid"], "left")
-    return out.select(*[
-        (F.when(F.col("_eid").isNotNull(), F.col("_" + n[0])).otherwise(F.col(n)).alias(n)
-         if n in ("quantity", "available_quantity") else F.col(n))
-        for n in e.columns])
+    c = counts.withColumnsRenamed({"equipment_id": "_eid", "quantity": "_new_quantity",
+                                   "available_quantity": "_new_available_quantity"})
+    recounted = F.col("_eid").isNotNull()
+    return (e.join(c, e["id"] == c["_eid"], "left")
+            .withColumn("quantity", F.when(recounted, F.col("_new_quantity")).otherwise(F.col("quantity")))
+            .withColumn("available_quantity", F.when(recounted, F.col("_new_available_quantity"))
+                        .otherwise(F.col("available_quantity")))
+            .select(*e.columns))
 
 
 def lookup(df: DataFrame, keys: DataFrame, by: str = "id") -> tuple[DataFrame, DataFrame]:

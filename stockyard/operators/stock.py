@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.commands import commands, field, id_field, is_integer, order_key
+from stockyard.functions.commands import commands, field, id_field, is_integer
 from stockyard.functions.scan import day_bucket, ordered_rank, running_sum_min
 from stockyard.operators.result import JobResult
 from stockyard.sources.tables import Tables

@@ -7,7 +7,6 @@ checkpoints go to a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockyard.functions.commands import distinct_commands
 from stockyard.operators.workflow import apply_command_batch

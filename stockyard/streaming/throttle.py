@@ -14,15 +14,13 @@ from __future__ import annotations
 
 import sys
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from stockyard.schemas import ACCESS_LOG
 from stockyard.streaming.sinks import latest_per_key, read_batches, write_batch

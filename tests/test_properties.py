@@ -9,7 +9,6 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stockyard.operators import bookings, stock
 from stockyard.operators.throttle import throttle_logins

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import enrich, intake, reports, risk, tablejobs
 from stockyard.sources.tables import Tables
-from tests.helpers import command, ntz, rows_by, tables, ts
+from tests.helpers import ntz, rows_by, tables
 
 
 def test_latest_holding_request_skips_pending_and_rejected(spark):

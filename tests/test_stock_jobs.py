@@ -1,6 +1,6 @@
 """Restocks, draws and their replay, units added and removed, deletions."""
 from stockyard.operators import stock
-from tests.helpers import command, rows_by, tables, ts
+from tests.helpers import command, rows_by, tables
 
 
 def test_replay_floors_draws_but_not_restocks(spark):
