@@ -398,3 +398,31 @@ def list_master(entries: DataFrame, list_name: str, category: str | None = None)
     if category is not None:
         df = df.filter(F.col("category") == category)
     return df.orderBy(F.col("category").asc_nulls_first(), F.col("name").asc())
+
+
+# Booking statuses that hold units.
+HOLDING_BOOKINGS = ["pending", "approved", "active"]
+
+
+def overbooked_days(t: Tables) -> DataFrame:
+    """Days on which a model's holding bookings ask for more units than it has.
+
+    Each booking that holds units (pending, approved or active) covers the UTC days
+    from its start date to its end date (none when the end precedes the start).
+    Per model and day the held quantity is summed and compared with the model's
+    unit count. Bookings are expanded over their own days and summed per (model,
+    day), so the work grows with booked days, never with pairs of bookings.
+    """
+    from stockyard.functions.columns import utc_date
+    days = (t.bookings.filter(F.col("status").isin(HOLDING_BOOKINGS) & F.col("equipment_id").isNotNull())
+            .select("equipment_id", "quantity", utc_date("start_date").alias("d0"), utc_date("end_date").alias("d1"))
+            .filter(F.col("d1") >= F.col("d0"))
+            .select("equipment_id", "quantity", F.explode(F.sequence("d0", "d1")).alias("day")))
+    held = days.groupBy("equipment_id", "day").agg(F.sum("quantity").alias("booked_quantity"),
+                                                   F.count("*").alias("bookings"))
+    units = t.equipment_units.groupBy("equipment_id").agg(F.count("*").alias("units"))
+    return (held.join(units, "equipment_id", "left")
+            .withColumn("units", F.coalesce("units", F.lit(0)))
+            .filter(F.col("booked_quantity") > F.col("units"))
+            .select("equipment_id", "day", F.col("booked_quantity").cast("bigint").alias("booked_quantity"),
+                    "bookings", "units", (F.col("booked_quantity") - F.col("units")).cast("bigint").alias("over_by")))

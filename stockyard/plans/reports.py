@@ -194,3 +194,8 @@ def load_domain_tables(spark: SparkSession, path: str, out_dir: str | None = Non
     from stockyard.operators.tablejobs import load_domain_tables as load
     from stockyard.session import scratch_path
     return load(spark, path, out_dir or scratch_path(spark, "typed-tables"))
+
+
+def overbooked_days(spark: SparkSession, path: str) -> DataFrame:
+    """Days on which a model's holding bookings exceed its units."""
+    return reports.overbooked_days(Tables(spark, path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import enrich, intake, reports, risk, tablejobs
 from stockyard.sources.tables import Tables
-from tests.helpers import ntz, rows_by, tables
+from tests.helpers import ntz, rows_by, tables, ts
 
 
 def test_latest_holding_request_skips_pending_and_rejected(spark):
@@ -179,3 +179,19 @@ def test_search_ignores_case_and_treats_wildcards(spark):
     assert ids(reports.search_equipment(t, "", "Pumps", "all")) == [1, 3]
     assert ids(reports.search_stock(t, None, "all")) == [1]
     assert ids(reports.search_stock(t, "st00%")) == [1, 2]
+
+
+def test_overbooked_days_counts_holding_bookings_per_day(spark):
+    t = tables(
+        spark,
+        equipment_units=[{"id": 1, "equipment_id": 9, "unit_no": 1, "status": "available"}],
+        bookings=[{"id": 1, "equipment_id": 9, "user_id": 1, "quantity": 1, "status": "approved",
+                   "start_date": ts("2024-01-01 10:00"), "end_date": ts("2024-01-03 09:00")},
+                  {"id": 2, "equipment_id": 9, "user_id": 1, "quantity": 1, "status": "pending",
+                   "start_date": ts("2024-01-03 08:00"), "end_date": ts("2024-01-04 08:00")},
+                  {"id": 3, "equipment_id": 9, "user_id": 1, "quantity": 5, "status": "cancelled",
+                   "start_date": ts("2024-01-01 08:00"), "end_date": ts("2024-01-09 08:00")},
+                  {"id": 4, "equipment_id": 7, "user_id": 1, "quantity": 1, "status": "active",
+                   "start_date": ts("2024-01-05 08:00"), "end_date": ts("2024-01-04 08:00")}])
+    rows = [(str(r.day), r.booked_quantity, r.units, r.over_by) for r in reports.overbooked_days(t).collect()]
+    assert rows == [("2024-01-03", 2, 1, 1)]
