@@ -37,8 +37,10 @@ STATE_SCHEMA = StructType([
     StructField("buf_ip", ArrayType(StringType())), StructField("buf_t", ArrayType(LongType())),
     StructField("buf_id", ArrayType(LongType())), StructField("buf_ok", ArrayType(BooleanType())),
 ])
-# Addresses are kept in this many state groups; each micro-batch calls the state
-# function once per group instead of once per address.
+# Default number of state groups addresses are hashed into. Each micro-batch calls
+# the state function once per group instead of once per address, and a group's
+# state holds the addresses active within the lateness bound; on a cluster, size it
+# so a group holds a few thousand active addresses (for example 4096).
 STATE_BUCKETS = 64
 
 
@@ -95,15 +97,19 @@ def _state_fn(limit: int, window_micros: int, lateness_micros: int):
 
 def start_throttle_stream(spark: SparkSession, source: str, out: str, checkpoint: str, limit: int = 10,
                           window_seconds: int = 60, lateness_seconds: int = 600, available_now: bool = True,
-                          max_files: int | None = None) -> StreamingQuery:
-    """Start the streaming throttle over login attempts in the access log."""
+                          max_files: int | None = None, state_buckets: int = STATE_BUCKETS) -> StreamingQuery:
+    """Start the streaming throttle over login attempts in the access log.
+
+    ``state_buckets`` is fixed for the life of a checkpoint: changing it moves
+    addresses between state groups, so start a new checkpoint when changing it.
+    """
     reader = spark.readStream.schema(ACCESS_LOG)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     attempts = (reader.parquet(source).filter(F.col("kind") == "login")
                 .withWatermark("ts", f"{lateness_seconds} seconds")
                 .dropDuplicatesWithinWatermark(["id"])
-                .select(F.pmod(F.xxhash64("ip"), F.lit(STATE_BUCKETS)).alias("bucket"),
+                .select(F.pmod(F.xxhash64("ip"), F.lit(state_buckets)).alias("bucket"),
                         "ip", "id", "ts", F.unix_micros("ts").alias("t"), "success"))
     decided = attempts.groupBy("bucket").applyInPandasWithState(
         _state_fn(limit, window_seconds * 1_000_000, lateness_seconds * 1_000_000),
