@@ -426,3 +426,34 @@ def overbooked_days(t: Tables) -> DataFrame:
             .filter(F.col("booked_quantity") > F.col("units"))
             .select("equipment_id", "day", F.col("booked_quantity").cast("bigint").alias("booked_quantity"),
                     "bookings", "units", (F.col("booked_quantity") - F.col("units")).cast("bigint").alias("over_by")))
+
+
+def unit_utilisation_monthly(t: Tables) -> DataFrame:
+    """Per model and month: unit-days out on requests against unit-days owned.
+
+    A unit is out from its request's start date to its end date, inclusive, for
+    each request past approval that lists it (a unit on two overlapping requests
+    counts twice, as it was promised twice). Only requests with both dates and an
+    end not before the start count. Each (unit, request) is expanded over the
+    months its dates touch, clipped to the month, so work grows with unit-months.
+    Owned unit-days are the model's current unit count times the days in the month.
+    """
+    from stockyard.operators.enrich import held_units
+    held = (held_units(t, ["start_date", "end_date"])
+            .filter(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                    & (F.col("end_date") >= F.col("start_date")))
+            .select("unit_id", "request_id", "start_date", "end_date").distinct())
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id")
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    spans = (held.join(units, "unit_id")
+             .select("equipment_id", "start_date", "end_date", F.explode(months).alias("month_start"))
+             .withColumn("month_end", F.last_day("month_start"))
+             .withColumn("days", F.datediff(F.least("end_date", "month_end"),
+                                            F.greatest("start_date", "month_start")) + 1))
+    out = spans.groupBy("equipment_id", "month_start").agg(F.sum("days").alias("unit_days_out"))
+    owned = t.equipment_units.groupBy("equipment_id").agg(F.count("*").alias("units"))
+    return (out.join(owned, "equipment_id")
+            .select("equipment_id", F.date_format("month_start", "yyyy-MM").alias("month"),
+                    F.col("unit_days_out").cast("bigint").alias("unit_days_out"),
+                    (F.col("units") * F.dayofmonth(F.last_day("month_start"))).cast("bigint").alias("unit_days_owned"))
+            .withColumn("utilisation", F.col("unit_days_out") / F.col("unit_days_owned")))

@@ -199,3 +199,8 @@ def load_domain_tables(spark: SparkSession, path: str, out_dir: str | None = Non
 def overbooked_days(spark: SparkSession, path: str) -> DataFrame:
     """Days on which a model's holding bookings exceed its units."""
     return reports.overbooked_days(Tables(spark, path))
+
+
+def unit_utilisation_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Per model and month: unit-days out on requests against unit-days owned."""
+    return reports.unit_utilisation_monthly(Tables(spark, path))
