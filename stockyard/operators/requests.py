@@ -310,6 +310,10 @@ def fulfill_equipment(t: Tables) -> JobResult:
                                      "user_requests": reqs})
 
 
+# Length of the booking opened when a request is handed over, in days of 24 hours.
+LOAN_DAYS = 30
+
+
 def receive_requests(t: Tables) -> JobResult:
     """Hand over requests: one 30-day active booking per equipment line with units."""
     cmds = request_commands(t, ["receive"]).select("command_id", "request_id", "ts", "seq")
@@ -320,7 +324,7 @@ def receive_requests(t: Tables) -> JobResult:
     report = (cmds.join(lines, "request_id").join(r, "request_id")
               .select("command_id", "line_id", "request_id", "equipment_id", "user_id", "purpose", "approved_by",
                       F.size("unit_ids").cast("int").alias("quantity"), F.col("ts").alias("start_date"),
-                      (F.col("ts") + F.expr("INTERVAL 30 DAYS")).alias("end_date"),
+                      F.timestamp_micros(F.unix_micros("ts") + LOAN_DAYS * 86_400_000_000).alias("end_date"),
                       F.lit("active").alias("status"), F.lit("user_request").alias("booking_source"),
                       "unit_ids", "ts", "seq"))
     bookings = report.select(_new_id(F.lit("bookings"), "command_id", "line_id").alias("id"), "equipment_id",

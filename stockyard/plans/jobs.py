@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions.columns import utc_date
 from stockyard.functions.commands import commands, field, json_kind
 from stockyard.operators import bookings, intake, requests, risk, stock, tablejobs, throttle
 from stockyard.plans.defaults import AS_OF
@@ -227,7 +228,7 @@ def patch_records(spark: SparkSession, path: str) -> DataFrame:
     fields = F.array_compact(F.array(F.lit("status"), F.lit("completed_date"),
                                      F.when(named("notes"), F.lit("notes")), F.when(named("cost"), F.lit("cost"))))
     patches = c.select(field("$.maintenance_id", "bigint").alias("id"), "ts", "seq", fields.alias("set_fields"),
-                       F.lit("completed").alias("status"), F.to_date(F.col("ts")).alias("completed_date"),
+                       F.lit("completed").alias("status"), utc_date("ts").alias("completed_date"),
                        field("$.notes").alias("notes"), field("$.cost", "decimal(10,2)").alias("cost"))
     return tablejobs.patch_records(t, "maintenance_records", patches).report
 
