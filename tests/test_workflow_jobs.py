@@ -190,3 +190,75 @@ def test_advance_requests_last_command_wins_per_field(spark):
     assert (row.status, row.approved_by, row.rejected_reason, row.commands) == ("pending_return", 5, "budget", 3)
     assert str(row.approved_at) == "2024-01-01 10:00:00"
     assert row.return_notes.replace(" ", "") == '{"n":1}'
+
+
+def test_direct_manifest_resolves_units_models_and_unknown_ids(spark):
+    t = tables(
+        spark,
+        equipment=[{"id": 9, "code": "E9", "name": "Lift", "quantity": 1, "available_quantity": 1,
+                    "dimensions": "2x1", "weight": "80kg"}],
+        equipment_units=[{"id": 91, "equipment_id": 9, "unit_no": 4, "status": "available"}],
+        user_requests=[_request(1, manifest_seq_no=10)],
+        command_log=[command("a", 1, "2024-03-05 10:00", "direct_manifest", None, {
+            "user_id": 7, "manifest": {"to": "Pier"},
+            "items": [{"equipment_id": 9, "units": [{"unit_id": 91}, {"unit_id": 9}, {"unit_id": 9, "unit_code": "X"},
+                                                     {"unit_id": 555}]}]})])
+    result = requests.create_direct_manifests(t)
+    rep = {r.unit_position: r for r in result.report.collect()}
+    assert [rep[i].resolution for i in (1, 2, 3, 4)] == ["unit", "new_unit", "new_unit", "unknown"]
+    assert rep[1].unit_id == 91 and rep[4].unit_id == 555 and rep[1].manifest_seq_no == 11
+    assert rep[1].manifest_doc_no == "EQ.2024-0011"
+    units = {r.id: r for r in result.tables["equipment_units"].collect()}
+    assert units[91].status == "reserved"
+    new = sorted((r.unit_no, r.unit_code, r.dimension, r.status) for r in units.values() if r.id != 91)
+    assert new == [(5, "E9", "2x1", "reserved"), (6, "X", "2x1", "reserved")]
+    [eq] = result.tables["equipment"].collect()
+    assert (eq.quantity, eq.available_quantity) == (3, 0)
+    [header] = result.appends["user_requests"].collect()
+    assert (header.status, header.manifest_to, header.user_id) == ("waiting_pickup", "Pier", 7)
+    [line] = result.appends["user_request_items"].collect()
+    assert line.quantity == 4 and line.unit_ids[0] == 91 and line.unit_ids[3] == 555
+
+
+def test_fulfil_equipment_last_applying_command_wins(spark):
+    t = tables(
+        spark,
+        equipment=[{"id": 9, "code": "E9", "name": "Lift", "quantity": 3, "available_quantity": 3}],
+        equipment_units=[{"id": i, "equipment_id": 9, "unit_no": i, "status": "available"} for i in (1, 2, 3)],
+        user_requests=[_request(100, status="approved")],
+        user_request_items=[{"id": 5, "request_id": 100, "item_type": "equipment", "unit_ids": None},
+                            {"id": 6, "request_id": 100, "item_type": "supply", "unit_ids": None},
+                            {"id": 7, "request_id": 200, "item_type": "equipment", "unit_ids": None}],
+        command_log=[
+            command("a", 1, "2024-01-01 10:00", "fulfill", 100, {"fulfilled_by": 4, "fulfillments": [
+                {"item_id": 5, "unit_ids": [1, 2]}, {"item_id": 6, "unit_ids": [3]}, {"item_id": 7, "unit_ids": [3]}],
+                "manifest": {"to": "A", "truck": "T1"}}),
+            command("b", 2, "2024-01-02 10:00", "fulfill", 100, {"fulfilled_by": 5, "fulfillments": [
+                {"item_id": 5, "unit_ids": [2, 2, 99]}, {"item_id": 5, "unit_ids": []}], "manifest": {"to": "B"}})])
+    result = requests.fulfill_equipment(t)
+    [row] = result.report.collect()
+    assert (row.line_id, row.unit_ids, row.fulfilled_quantity) == (5, [2, 2, 99], 3)
+    assert {r.id: r.status for r in result.tables["equipment_units"].collect()} == {
+        1: "reserved", 2: "reserved", 3: "available"}
+    assert result.tables["equipment"].collect()[0].available_quantity == 1
+    [req] = result.tables["user_requests"].collect()
+    assert (req.status, req.fulfilled_by, req.manifest_to, req.manifest_truck) == ("waiting_pickup", 5, "B", None)
+
+
+def test_backload_location_moves_models_last_non_empty_wins(spark):
+    t = tables(
+        spark,
+        equipment=[{"id": 9, "code": "E9", "name": "Lift", "location": "Depot"},
+                   {"id": 8, "code": "E8", "name": "Saw", "location": "Depot"}],
+        user_requests=[_request(100), _request(101)],
+        user_request_items=[{"id": 5, "request_id": 100, "item_type": "equipment", "equipment_id": 9},
+                            {"id": 6, "request_id": 101, "item_type": "equipment", "equipment_id": 9},
+                            {"id": 7, "request_id": 101, "item_type": "equipment", "equipment_id": None}],
+        command_log=[command("a", 1, "2024-01-01 10:00", "record_backload", 100, {"backload": {"location": "Yard"}}),
+                     command("b", 2, "2024-01-02 10:00", "record_backload", 101, {"backload": {"location": "Site"}}),
+                     command("c", 3, "2024-01-03 10:00", "record_backload", 100, {"backload": {"location": ""}})])
+    result = requests.record_backloads(t)
+    locations = {r.id: r.location for r in result.tables["equipment"].collect()}
+    assert locations == {9: "Site", 8: "Depot"}
+    rep = {r.request_id: r.backload_location for r in result.report.collect()}
+    assert rep == {100: "", 101: "Site"}
