@@ -262,3 +262,31 @@ def test_backload_location_moves_models_last_non_empty_wins(spark):
     assert locations == {9: "Site", 8: "Depot"}
     rep = {r.request_id: r.backload_location for r in result.report.collect()}
     assert rep == {100: "", 101: "Site"}
+
+
+def test_delete_requests_outcomes_units_and_lines(spark):
+    t = tables(
+        spark,
+        equipment=[{"id": 9, "code": "E9", "name": "Lift", "quantity": 3, "available_quantity": 0}],
+        equipment_units=[{"id": i, "equipment_id": 9, "unit_no": i, "status": "reserved"} for i in (1, 2, 3)],
+        user_requests=[_request(100), _request(101, backload_doc_no="EQ.BL/2024-0001"), _request(102, status="cancelled")],
+        user_request_items=[{"id": 5, "request_id": 100, "item_type": "equipment", "unit_ids": [1, 2]},
+                            {"id": 5, "request_id": 100, "item_type": "equipment", "unit_ids": [1, 2]},
+                            {"id": 6, "request_id": 101, "item_type": "equipment", "unit_ids": [3]},
+                            {"id": 7, "request_id": 102, "item_type": "equipment", "unit_ids": [3]}],
+        command_log=[command("a", 1, "2024-02-01 10:00", "delete_request", 100, {}),
+                     command("b", 2, "2024-02-01 11:00", "delete_request", 100, {}),
+                     command("c", 3, "2024-02-01 12:00", "delete_request", 101, {}),
+                     command("d", 4, "2024-02-01 13:00", "delete_request", 102, {}),
+                     command("e", 5, "2024-02-01 14:00", "delete_request", 999, {})])
+    result = requests.delete_requests(t)
+    rep = rows_by(result.report, "command_id")
+    assert {k: v["outcome"] for k, v in rep.items()} == {
+        "a": "deleted", "b": "unknown_request", "c": "refused", "d": "deleted", "e": "unknown_request"}
+    assert (rep["a"]["units_freed"], rep["a"]["lines_removed"]) == (2, 2)
+    assert (rep["d"]["units_freed"], rep["d"]["lines_removed"]) == (0, 1)
+    assert sorted(r.id for r in result.tables["user_requests"].collect()) == [101]
+    assert sorted(r.id for r in result.tables["user_request_items"].collect()) == [6]
+    assert {r.id: r.status for r in result.tables["equipment_units"].collect()} == {
+        1: "available", 2: "available", 3: "reserved"}
+    assert result.tables["equipment"].collect()[0].available_quantity == 2
