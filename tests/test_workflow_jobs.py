@@ -290,3 +290,26 @@ def test_delete_requests_outcomes_units_and_lines(spark):
     assert {r.id: r.status for r in result.tables["equipment_units"].collect()} == {
         1: "available", 2: "available", 3: "reserved"}
     assert result.tables["equipment"].collect()[0].available_quantity == 2
+
+
+def test_progress_maintenance_frees_unit_and_model_without_recount(spark):
+    import datetime as dt
+    t = tables(
+        spark,
+        equipment=[{"id": 9, "code": "E9", "name": "Lift", "status": "maintenance", "quantity": 1,
+                    "available_quantity": 0}],
+        equipment_units=[{"id": 1, "equipment_id": 9, "unit_no": 1, "status": "maintenance"}],
+        maintenance_records=[{"id": 40, "equipment_id": 9, "unit_id": 1, "status": "scheduled", "notes": "old",
+                              "cost": None, "scheduled_date": dt.date(2024, 1, 1)}],
+        command_log=[command("a", 1, "2024-01-02 23:30", "complete_maintenance", None,
+                             {"maintenance_id": 40, "notes": None, "cost": 12.5}),
+                     command("b", 2, "2024-01-03 08:00", "start_maintenance", None, {"maintenance_id": 40}),
+                     command("c", 3, "2024-01-03 09:00", "start_maintenance", None, {"maintenance_id": 41})])
+    result = bookings.progress_maintenance(t)
+    [row] = result.report.collect()
+    assert (row.status, str(row.completed_date), row.notes, float(row.cost), row.commands) == (
+        "in-progress", "2024-01-02", "old", 12.5, 2)
+    assert result.tables["equipment_units"].collect()[0].status == "available"
+    [eq] = result.tables["equipment"].collect()
+    assert (eq.status, eq.available_quantity) == ("available", 0)
+    assert [r.command_id for r in result.rejects.collect()] == ["c"]
