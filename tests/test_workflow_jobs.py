@@ -313,3 +313,19 @@ def test_progress_maintenance_frees_unit_and_model_without_recount(spark):
     [eq] = result.tables["equipment"].collect()
     assert (eq.status, eq.available_quantity) == ("available", 0)
     assert [r.command_id for r in result.rejects.collect()] == ["c"]
+
+
+def test_open_returns_appends_pending_inspections(spark):
+    t = tables(spark,
+               bookings=[{"id": 1, "user_id": 5, "status": "active"}, {"id": 2, "user_id": 5, "status": "active"}],
+               command_log=[command("a", 1, "2024-01-03 10:00", "open_return", None, {"booking_id": 1, "returned_by": "5"}),
+                            command("b", 2, "2024-01-03 11:00", "open_return", None,
+                                    {"booking_id": 1, "notes": "strap torn", "returned_by": "x"}),
+                            command("c", 3, "2024-01-03 12:00", "open_return", None, {"booking_id": 3})])
+    result = bookings.open_returns(t)
+    rep = rows_by(result.report, "command_id")
+    assert (rep["a"]["notes"], rep["a"]["returned_by"], rep["a"]["status"]) == ("", 5, "pending")
+    assert (rep["b"]["notes"], rep["b"]["returned_by"]) == ("strap torn", None)
+    assert rep["c"]["accepted"] is False and rep["c"]["reason"] == "unknown_booking"
+    assert result.appends["booking_return_inspections"].count() == 2
+    assert {r.id: r.status for r in result.tables["bookings"].collect()} == {1: "returning", 2: "active"}
