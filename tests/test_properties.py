@@ -120,3 +120,21 @@ def test_throttle_equals_sequential_fold(spark, attempts):
         state[r["ip"]] = (count, reset_at)
         want[r["id"]] = False
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 6 * 1440)), min_size=2, max_size=60),
+       st.integers(0, 50))
+def test_manifest_numbers_are_dense_in_command_order(spark, fulfils, stored_max):
+    from stockyard.operators import requests
+    reqs = [{"id": r, "type": "equipment", "purpose": "p", "status": "approved", "manifest_seq_no": None}
+            for r in range(31)]
+    reqs.append({"id": 99, "type": "equipment", "purpose": "p", "status": "approved", "manifest_seq_no": stored_max})
+    cmds = [cmd_row(f"c{n}", n, minute - minute % 30, "fulfill", {}, request_id=r) for n, (r, minute) in enumerate(fulfils)]
+    t = tables(spark, user_requests=reqs, command_log=cmds)
+    got = {r.request_id: r.manifest_seq_no for r in requests.assign_manifest_numbers(t).report.collect()}
+    first = {}
+    for n, (r, minute) in sorted(enumerate(fulfils), key=lambda x: (x[1][1] - x[1][1] % 30, x[0])):
+        first.setdefault(r, None)
+    want = {r: stored_max + i + 1 for i, r in enumerate(first)}
+    assert got == want
