@@ -13,6 +13,7 @@ from stockyard.llm.mixture import mix_sources
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.packing import pack_documents
 from stockyard.llm.pii import KINDS, find_personal_data, span_list
+from stockyard.llm.repeated_passages import remove_repeated
 from stockyard.llm.sharding import shard_documents
 from stockyard.llm.token_pages import documents_of, read_token_pages, write_token_pages
 from stockyard.llm.tokens import tokenizer_path
@@ -78,3 +79,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 75% of their five-word shingles."""
     return near_duplicates(_documents(spark, sf_dir))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere too."""
+    return remove_repeated(_documents(spark, sf_dir)).drop("kept")
