@@ -9,14 +9,15 @@ Ranks are 64-bit fingerprints, so ranking a round means sorting them in Spark an
 those that meet an equal one. Most positions never enter a sort of their own:
 
 1. Every string belongs to the first anchor in it, a place chosen by the 16 bytes that follow
-   (one in 64 on average). Equal strings have the same anchor. If the 64 bytes at an anchor
-   are unique, so is every string that belongs to it.
+   (one in 64 on average, or one in 8 where there is none near its start). Equal strings have
+   the same anchor at the same distance. So strings whose first 256 bytes from the anchor on
+   (64 if it lies further in) are unique drop out, all that belong to the anchor at once.
 2. For the anchors left, the whole stretch that its strings cover is ranked. If it occurs
    twice, so does each of them.
-3. Where stretches share an anchor's 64 bytes but not the rest, one stretch of each kind has
-   all its strings ranked at full length.
+3. Where stretches share the bytes at their anchor but not the rest, one stretch of each kind
+   has all its strings ranked at full length.
 
-Strings without an anchor near their start are ranked at full length in the first round.
+A string without any anchor, as in a run of one letter, counts as its own.
 Texts are taken whole, as UTF-8; a null text is empty. Rows that repeat a doc_id count as
 documents of their own. Texts shorter than ``length`` stay as they are.
 """
@@ -34,7 +35,7 @@ from stockyard.llm.shingles import mix
 from stockyard.llm.tables import materialise, shuffle_partitions
 
 SLICE = 1 << 20                     # strings handled at once in a very long text
-GRAM, CORE = 16, 64
+GRAM = 16
 _BASE = np.uint64(0xA0761D6478BD642F)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(77).integers(0, 1 << 64, 256, np.uint64)
@@ -64,22 +65,30 @@ class Fingerprints:
 
 
 def slices(text: bytes, length: int) -> Iterator[tuple[int, Fingerprints, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk through a text: offset, fingerprints, anchors with the first and last start that belong to each, and starts without one.
+    """Walk through a text: offset, fingerprints, and the stretches of starts that share an anchor.
 
-    All places are relative to the offset.
+    A stretch is given by its anchor, the number of bytes from there that all its strings
+    hold, and its first and last start. All places are relative to the offset.
     """
-    data, reach = np.frombuffer(text, np.uint8), length - CORE
+    data = np.frombuffer(text, np.uint8)
+    near, far = length * 16 // 25, length * 4 // 25
     for offset in range(0, len(data) - length + 1, SLICE):
         part = data[offset:offset + SLICE + length - 1]
-        starts = len(part) - length + 1
+        starts = np.arange(len(part) - length + 1)
         prints = Fingerprints(part)
-        anchors = np.flatnonzero(prints.grams(min(starts + reach, len(part) - GRAM + 1)) >> np.uint64(58) == 0)
-        after = np.concatenate([[0], anchors + 1])
-        first = np.maximum(after[:-1], anchors - reach)
-        last = np.minimum(anchors, starts - 1)
-        lonely = [np.arange(a, min(b, starts)) for a, b in zip(after[:-1][first > after[:-1]], first[first > after[:-1]])] + [np.arange(after[-1], starts)]
-        good = first <= last
-        yield offset, prints, anchors[good], first[good], last[good], np.concatenate(lonely)
+        grams = prints.grams(len(starts) + length - far)
+        anchor, held = starts, np.zeros(len(starts), np.int64)
+        for bits in (6, 3):
+            places = np.where(grams >> np.uint64(64 - bits) == 0, np.arange(len(grams)), 1 << 40)
+            found = np.minimum.accumulate(places[::-1])[::-1][:len(starts)]
+            common = np.where(found - starts <= length - near, near, np.where(found - starts <= length - far, far, 0))
+            anchor, held = np.where(held == 0, np.where(common > 0, found, starts), anchor), np.where(held == 0, common, held)
+            if held.all():
+                break
+        held = np.where(held == 0, length, held)
+        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (held[1:] != held[:-1])])
+        first = np.flatnonzero(new)
+        yield offset, prints, anchor[first], held[first], first, np.concatenate([first[1:], [len(starts)]]) - 1
 
 
 def meeting_equals(ranks: DataFrame) -> DataFrame:
@@ -124,12 +133,11 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, t in zip(batch["doc"].tolist(), batch["text"]):
-                for offset, prints, anchors, first, _, lonely in slices(t.encode("utf-8", "surrogatepass"), length):
-                    rows.append({"rank": prints.at(anchors, CORE), "doc": doc, "place": first + offset})
-                    rows.append({"rank": prints.at(lonely, length), "doc": doc, "place": ~(lonely + offset)})
+                for offset, prints, anchor, held, first, _ in slices(t.encode("utf-8", "surrogatepass"), length):
+                    rows.append({"rank": prints.at(anchor, held), "doc": doc, "place": first + offset})
             yield _frame(rows, ["rank", "doc", "place"])
 
-    # ``place`` is the first start of an anchor, or the complement of a start without one.
+    # ``place`` is the first start of a stretch.
     ranks = base.where(F.octet_length("text") >= length).select("doc", "text").mapInPandas(first_round, "rank long, doc long, place long")
     left = materialise(meeting_equals(ranks), "repeated-anchors")
     by_doc = left.groupBy("doc").agg(F.collect_set("place").alias("places"))
@@ -140,10 +148,10 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
             rows = []
             for doc, t, places in zip(batch["doc"].tolist(), batch["text"], batch["places"]):
                 places = np.asarray(places, np.int64)
-                for offset, prints, anchors, first, last, _ in slices(t.encode("utf-8", "surrogatepass"), length):
-                    own = np.isin(first + offset, places[places >= 0])
-                    a, b, c = anchors[own], first[own], last[own]
-                    rows.append({"core": prints.at(a, CORE), "stretch": prints.at(b, c - b + length) ^ (a - b), "doc": doc, "first": b + offset, "last": c + offset})
+                for offset, prints, anchor, held, first, last in slices(t.encode("utf-8", "surrogatepass"), length):
+                    own = np.isin(first + offset, places)
+                    a, b, c = anchor[own], first[own], last[own]
+                    rows.append({"core": prints.at(a, held[own]), "stretch": prints.at(b, c - b + length) ^ (a - b), "doc": doc, "first": b + offset, "last": c + offset})
             yield _frame(rows, ["core", "stretch", "doc", "first", "last"])
 
     stretches = materialise(texts.mapInPandas(second_round, "core long, stretch long, doc long, first long, last long"), "stretches")
@@ -157,7 +165,7 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, t, places in zip(batch["doc"].tolist(), batch["text"], batch["asked"]):
-                for offset, prints, _, first, last, _ in slices(t.encode("utf-8", "surrogatepass"), length):
+                for offset, prints, _, _, first, last in slices(t.encode("utf-8", "surrogatepass"), length):
                     own = np.isin(first + offset, np.asarray(places, np.int64))
                     sizes = (last - first + 1)[own]
                     at = np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -167,8 +175,6 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     # Repeated rows have equal texts, which are never unique; one of them asks.
     asking = texts.select("doc", "text").join(materialise(asked, "asked"), "doc").dropDuplicates(["doc"])
     single = meeting_equals(asking.mapInPandas(last_round, "rank long, doc long, place long")).select("doc", F.col("place").alias("first"), F.col("place").alias("last"))
-    lonely = left.where("place < 0").select("doc", F.expr("~place").alias("first"), F.expr("~place").alias("last"))
-    starts = materialise(whole.unionByName(single).unionByName(lonely), "repeated-starts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,7 +190,7 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
                 rows.append((doc, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["doc", "n_removed", "n_spans", "sha", "kept"])
 
-    spans = starts.distinct().groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("s")).select("doc", "s.first", "s.last")
+    spans = whole.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("s")).select("doc", "s.first", "s.last")
     changed = materialise(texts.select("doc", "text").join(materialise(spans, "repeated-spans"), "doc").dropDuplicates(["doc"]).mapInPandas(
         cut, "doc long, n_removed long, n_spans long, sha string, kept binary"), "changed")
     whole_texts = base.select("doc_id", "doc", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("all"))
