@@ -91,14 +91,30 @@ def slices(text: bytes, length: int) -> Iterator[tuple[int, Fingerprints, np.nda
         yield offset, prints, anchor[first], held[first], first, np.concatenate([first[1:], [len(starts)]]) - 1
 
 
+def spread_equals(ranks: pd.DataFrame) -> pd.DataFrame:
+    """Prepare (rank, doc, place) rows for ``meeting_equals``.
+
+    Rows that meet an equal rank here already are marked by a complemented place. All but
+    one of them get a rank of their own, so that a very common one does not fill one task.
+    """
+    known, repeat = ranks["rank"].duplicated(keep=False).to_numpy(), ranks["rank"].duplicated().to_numpy()
+    own = mix(ranks["doc"].to_numpy().view(np.uint64) + mix(ranks["place"].to_numpy().view(np.uint64))).view(np.int64)
+    return ranks.assign(rank=np.where(repeat, own, ranks["rank"]), place=np.where(known, ~ranks["place"], ranks["place"]))
+
+
 def meeting_equals(ranks: DataFrame) -> DataFrame:
-    """The rows of ``ranks`` (rank and other columns) whose rank another row has too.
+    """The doc and place of all rows of ``ranks`` (rank, doc, place) whose rank another row has too.
 
     Rows are sorted by rank over the cluster and compared with their neighbours as they
     stream by, so a very common rank takes no memory.
     """
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, equal = None, False   # the last row so far, and whether the one before it had its rank
+
+        def chosen(rows: pd.DataFrame, met: np.ndarray) -> pd.DataFrame:
+            place = rows["place"].to_numpy()
+            return pd.DataFrame({"doc": rows["doc"], "place": np.where(place < 0, ~place, place)})[met | (place < 0)]
+
         for batch in batches:
             if not len(batch):
                 continue
@@ -106,12 +122,12 @@ def meeting_equals(ranks: DataFrame) -> DataFrame:
             rank = rows["rank"].to_numpy()
             same = rank[1:] == rank[:-1]
             before = np.concatenate([[equal], same])
-            yield rows[:-1][before[:-1] | same]
+            yield chosen(rows[:-1], before[:-1] | same)
             held, equal = rows[-1:], bool(before[-1])
-        if held is not None and equal:
-            yield held
+        if held is not None:
+            yield chosen(held, np.array([equal]))
 
-    return ranks.repartition(shuffle_partitions(ranks), "rank").sortWithinPartitions("rank").mapInPandas(keep, ranks.schema)
+    return ranks.repartition(shuffle_partitions(ranks), "rank").sortWithinPartitions("rank").mapInPandas(keep, "doc long, place long")
 
 
 def _frame(rows: list[dict[str, np.ndarray | int]], columns: list[str]) -> pd.DataFrame:
@@ -135,7 +151,7 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
             for doc, t in zip(batch["doc"].tolist(), batch["text"]):
                 for offset, prints, anchor, held, first, _ in slices(t.encode("utf-8", "surrogatepass"), length):
                     rows.append({"rank": prints.at(anchor, held), "doc": doc, "place": first + offset})
-            yield _frame(rows, ["rank", "doc", "place"])
+            yield spread_equals(_frame(rows, ["rank", "doc", "place"]))
 
     # ``place`` is the first start of a stretch.
     ranks = base.where(F.octet_length("text") >= length).select("doc", "text").mapInPandas(first_round, "rank long, doc long, place long")
@@ -170,7 +186,7 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
                     sizes = (last - first + 1)[own]
                     at = np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                     rows.append({"rank": prints.at(at, length), "doc": doc, "place": at + offset})
-            yield _frame(rows, ["rank", "doc", "place"])
+            yield spread_equals(_frame(rows, ["rank", "doc", "place"]))
 
     # Repeated rows have equal texts, which are never unique; one of them asks.
     asking = texts.select("doc", "text").join(materialise(asked, "asked"), "doc").dropDuplicates(["doc"])
