@@ -39,8 +39,8 @@ def padded(n, width: int) -> Column:
 
 
 def contains_like(search: str, *cols) -> Column:
-    """``col ILIKE '%search%'`` for any of ``cols``; '%' and '_' in ``search`` are wildcards."""
-    pattern = f"%{search}%"
+    """``col ILIKE '%search%'`` for any of ``cols``; '%' and '_' in ``search`` are wildcards, a backslash is not."""
+    pattern = "%" + search.replace("\\", "\\\\") + "%"
     cond = None
     for c in cols:
         term = F.coalesce(col(c).ilike(pattern), F.lit(False))

@@ -384,7 +384,7 @@ def complete_requests(t: Tables) -> JobResult:
     final = decided.groupBy("unit_id").agg(F.max_by("status", F.struct("ts", "seq")).alias("status"),
                                            F.first("equipment_id").alias("equipment_id"))
     next_units = set_unit_status(t, final)
-    booking_ids = (eq_lines.join(cmds.select("request_id"), "request_id", "left_semi")
+    booking_ids = (t.user_request_items.join(cmds.select("request_id"), "request_id", "left_semi")
                    .filter(F.col("booking_id").isNotNull()).select(F.col("booking_id").alias("_bid")).distinct())
     b = t.bookings
     next_bookings = (b.join(booking_ids, b["id"] == booking_ids["_bid"], "left")

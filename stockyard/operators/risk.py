@@ -80,8 +80,9 @@ def damage_risk(results: DataFrame, units: DataFrame) -> DataFrame:
                     F.coalesce("damaged", F.lit(0)).cast("bigint").alias("damaged"),
                     F.coalesce("model_returns", F.lit(0)).cast("bigint").alias("model_returns"),
                     F.coalesce("model_damaged", F.lit(0)).cast("bigint").alias("model_damaged"),
-                    ((F.coalesce("damaged", F.lit(0)) + k_unit * base)
-                     / (F.coalesce("returns", F.lit(0)) + k_unit)).alias("risk")))
+                    # With no weight on the model and no returns of its own, a unit has its model's rate.
+                    F.coalesce(F.try_divide(F.coalesce("damaged", F.lit(0)) + k_unit * base,
+                                            F.coalesce("returns", F.lit(0)) + k_unit), base).alias("risk")))
 
 
 def return_damage_risk(t: Tables) -> DataFrame:

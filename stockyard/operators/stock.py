@@ -98,17 +98,19 @@ def fulfill_supplies(t: Tables) -> JobResult:
     upd = report.select(F.col("stock_item_id").alias("_id"), F.col("quantity").alias("_q"))
     nxt_stock = (s.join(upd, s["id"] == upd["_id"], "left")
                  .withColumn("quantity", F.coalesce("_q", "quantity")).select(*s.columns))
-    last_draw = (draws.groupBy("line_id").agg(F.max_by("quantity", F.struct("ts", "seq", "pos")).alias("_fq"))
+    req_id = _new_id(F.lit("requisition"), "command_id", "pos")
+    last_draw = (draws.groupBy("line_id")
+                 .agg(F.max_by(F.struct("quantity", req_id.alias("requisition")), F.struct("ts", "seq", "pos")).alias("_last"))
                  .withColumnRenamed("line_id", "_lid"))
     li = t.user_request_items
     nxt_lines = (li.join(last_draw, li["id"] == last_draw["_lid"], "left")
-                 .withColumn("fulfilled_quantity", F.coalesce("_fq", "fulfilled_quantity"))
-                 .withColumn("requisition_id", F.when(F.col("_lid").isNotNull(),
-                                                      _new_id(F.lit("requisition"), F.col("id")))
+                 .withColumn("fulfilled_quantity", F.coalesce("_last.quantity", "fulfilled_quantity"))
+                 .withColumn("requisition_id", F.when(F.col("_lid").isNotNull(), F.col("_last.requisition"))
                              .otherwise(F.col("requisition_id")))
                  .select(*li.columns))
-    req_id = _new_id(F.lit("requisition"), F.col("line_id"))
-    requisitions = draws.select(req_id.cast("string").alias("id"), F.col("actor_id").alias("user_id"),
+    requesters = t.user_requests.select(F.col("id").alias("request_id"), "user_id")
+    requisitions = draws.join(requesters, "request_id", "left").select(
+                                req_id.cast("string").alias("id"), "user_id",
                                 "request_id", F.lit("approved").alias("status"), F.lit(None).cast("string").alias("notes"),
                                 F.col("ts").alias("created_at"))
     requisition_items = draws.select(_new_id(F.lit("requisition_item"), "command_id", "pos").cast("string").alias("id"),

@@ -1,8 +1,9 @@
 """Table jobs: ``job(spark, path) -> DataFrame`` returning the job's report.
 
-Each function applies one job to the tables under ``path`` and returns its report
-lazily. To also persist the next table snapshots, call the operator and write its
-:class:`~stockyard.operators.result.JobResult` (see :func:`run_and_write`).
+Each function applies one job to the tables under ``path``: it writes the next snapshot
+of every table the job changes, new rows and rejected commands to a fresh folder on the
+shared storage, and returns the report as written there. To choose the folder, use
+:func:`run_and_write`.
 """
 from __future__ import annotations
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from stockyard.functions.columns import utc_date
 from stockyard.functions.commands import commands, field, json_kind
 from stockyard.operators import bookings, intake, requests, risk, stock, tablejobs, throttle
+from stockyard.operators.result import JobResult
 from stockyard.plans.defaults import AS_OF
+from stockyard.session import scratch_path
 from stockyard.sources.tables import Tables
 
 
@@ -21,19 +24,25 @@ def run_and_write(job, spark: SparkSession, path: str, out_dir: str, **params) -
     return job(Tables(spark, path), **params).write(out_dir)
 
 
+def apply(spark: SparkSession, result: JobResult) -> DataFrame:
+    """Write all outputs of a job to a fresh shared folder; return its report read back."""
+    written = result.write(scratch_path(spark, "job"))
+    return spark.read.schema(result.report.schema).parquet(written["report"])
+
+
 def ingest_commands(spark: SparkSession, path: str) -> DataFrame:
     """Typed, de-duplicated commands with their intake status."""
-    return intake.ingest_commands(Tables(spark, path)).report
+    return apply(spark, intake.ingest_commands(Tables(spark, path)))
 
 
 def current_settings(spark: SparkSession, path: str) -> DataFrame:
     """Settings after merging permission saves (latest wins)."""
-    return intake.current_settings(Tables(spark, path)).report
+    return apply(spark, intake.current_settings(Tables(spark, path)))
 
 
 def pick_lists(spark: SparkSession, path: str) -> DataFrame:
     """Master pick lists built from name upserts."""
-    return intake.pick_lists(Tables(spark, path)).report
+    return apply(spark, intake.pick_lists(Tables(spark, path)))
 
 
 def audit_page_access(spark: SparkSession, path: str) -> DataFrame:
@@ -48,12 +57,12 @@ def throttle_logins(spark: SparkSession, path: str, limit: int = 10, window_seco
 
 def add_stock(spark: SparkSession, path: str) -> DataFrame:
     """Restocks applied per stock item."""
-    return stock.add_stock(Tables(spark, path)).report
+    return apply(spark, stock.add_stock(Tables(spark, path)))
 
 
 def fulfill_supplies(spark: SparkSession, path: str) -> DataFrame:
     """Stock drawn per item by supply fulfilments."""
-    return stock.fulfill_supplies(Tables(spark, path)).report
+    return apply(spark, stock.fulfill_supplies(Tables(spark, path)))
 
 
 def stock_balance_replay(spark: SparkSession, path: str) -> DataFrame:
@@ -63,12 +72,12 @@ def stock_balance_replay(spark: SparkSession, path: str) -> DataFrame:
 
 def add_units(spark: SparkSession, path: str) -> DataFrame:
     """New units added by commands, numbered per model."""
-    return stock.add_units(Tables(spark, path)).report
+    return apply(spark, stock.add_units(Tables(spark, path)))
 
 
 def remove_units(spark: SparkSession, path: str) -> DataFrame:
     """Units removed by commands, per model, with lowered counters."""
-    return stock.remove_units(Tables(spark, path)).report
+    return apply(spark, stock.remove_units(Tables(spark, path)))
 
 
 def _ids_with_references(t: Tables, table: str, refs: list[tuple[str, str]]) -> DataFrame:
@@ -84,121 +93,121 @@ def delete_stock_items(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     ids = _ids_with_references(t, "stock_items", [("user_request_items", "stock_item_id"),
                                                   ("stock_additions", "stock_item_id")])
-    return stock.delete_stock_items(t, ids).report
+    return apply(spark, stock.delete_stock_items(t, ids))
 
 
 def delete_users(spark: SparkSession, path: str) -> DataFrame:
     """Deletion outcome for every user id in use anywhere."""
     t = Tables(spark, path)
     ids = _ids_with_references(t, "users", [("bookings", "user_id"), ("user_requests", "user_id")])
-    return stock.delete_users(t, ids).report
+    return apply(spark, stock.delete_users(t, ids))
 
 
 def delete_equipment(spark: SparkSession, path: str) -> DataFrame:
     """Deletion outcome for every equipment id in use anywhere."""
     t = Tables(spark, path)
     ids = _ids_with_references(t, "equipment", [("equipment_units", "equipment_id"), ("bookings", "equipment_id")])
-    return stock.delete_equipment(t, ids).report
+    return apply(spark, stock.delete_equipment(t, ids))
 
 
 def advance_requests(spark: SparkSession, path: str) -> DataFrame:
     """Requests after approve, reject and return commands."""
-    return requests.advance_requests(Tables(spark, path)).report
+    return apply(spark, requests.advance_requests(Tables(spark, path)))
 
 
 def assign_manifest_numbers(spark: SparkSession, path: str) -> DataFrame:
     """Manifest numbers of fulfilled requests."""
-    return requests.assign_manifest_numbers(Tables(spark, path)).report
+    return apply(spark, requests.assign_manifest_numbers(Tables(spark, path)))
 
 
 def assign_backload_numbers(spark: SparkSession, path: str) -> DataFrame:
     """Yearly backload numbers of backloaded requests."""
-    return requests.assign_backload_numbers(Tables(spark, path)).report
+    return apply(spark, requests.assign_backload_numbers(Tables(spark, path)))
 
 
 def cancel_requests(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every cancel command."""
-    return requests.cancel_requests(Tables(spark, path)).report
+    return apply(spark, requests.cancel_requests(Tables(spark, path)))
 
 
 def delete_requests(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every delete command."""
-    return requests.delete_requests(Tables(spark, path)).report
+    return apply(spark, requests.delete_requests(Tables(spark, path)))
 
 
 def create_requests(spark: SparkSession, path: str) -> DataFrame:
     """Request headers and lines from create commands."""
-    return requests.create_requests(Tables(spark, path)).report
+    return apply(spark, requests.create_requests(Tables(spark, path)))
 
 
 def fulfill_equipment(spark: SparkSession, path: str) -> DataFrame:
     """Equipment lines after unit assignment."""
-    return requests.fulfill_equipment(Tables(spark, path)).report
+    return apply(spark, requests.fulfill_equipment(Tables(spark, path)))
 
 
 def receive_requests(spark: SparkSession, path: str) -> DataFrame:
     """Bookings opened by hand-overs."""
-    return requests.receive_requests(Tables(spark, path)).report
+    return apply(spark, requests.receive_requests(Tables(spark, path)))
 
 
 def complete_requests(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every completion command."""
-    return requests.complete_requests(Tables(spark, path)).report
+    return apply(spark, requests.complete_requests(Tables(spark, path)))
 
 
 def revise_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Requests after manifest revisions."""
-    return requests.revise_manifests(Tables(spark, path)).report
+    return apply(spark, requests.revise_manifests(Tables(spark, path)))
 
 
 def record_backloads(spark: SparkSession, path: str) -> DataFrame:
     """Requests after backload records."""
-    return requests.record_backloads(Tables(spark, path)).report
+    return apply(spark, requests.record_backloads(Tables(spark, path)))
 
 
 def create_direct_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Unit entries of direct manifests with how each was resolved."""
-    return requests.create_direct_manifests(Tables(spark, path)).report
+    return apply(spark, requests.create_direct_manifests(Tables(spark, path)))
 
 
 def create_bookings(spark: SparkSession, path: str) -> DataFrame:
     """Admission outcome of every booking command."""
-    return bookings.create_bookings(Tables(spark, path)).report
+    return apply(spark, bookings.create_bookings(Tables(spark, path)))
 
 
 def decide_bookings(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every approve, reject and cancel booking command."""
-    return bookings.decide_bookings(Tables(spark, path)).report
+    return apply(spark, bookings.decide_bookings(Tables(spark, path)))
 
 
 def open_returns(spark: SparkSession, path: str) -> DataFrame:
     """Inspections opened by return commands."""
-    return bookings.open_returns(Tables(spark, path)).report
+    return apply(spark, bookings.open_returns(Tables(spark, path)))
 
 
 def inspect_returns(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every inspection command."""
-    return bookings.inspect_returns(Tables(spark, path)).report
+    return apply(spark, bookings.inspect_returns(Tables(spark, path)))
 
 
 def progress_maintenance(spark: SparkSession, path: str) -> DataFrame:
     """Work orders after start and complete commands."""
-    return bookings.progress_maintenance(Tables(spark, path)).report
+    return apply(spark, bookings.progress_maintenance(Tables(spark, path)))
 
 
 def remap_roles(spark: SparkSession, path: str, scheme: str = "app") -> DataFrame:
     """Users with roles rewritten under ``scheme``."""
-    return tablejobs.remap_roles(Tables(spark, path), scheme).report
+    return apply(spark, tablejobs.remap_roles(Tables(spark, path), scheme))
 
 
 def flag_overdue_maintenance(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
     """Work orders after the overdue sweep at ``as_of``."""
-    return tablejobs.flag_overdue_maintenance(Tables(spark, path), as_of).report
+    return apply(spark, tablejobs.flag_overdue_maintenance(Tables(spark, path), as_of))
 
 
 def validate_tables(spark: SparkSession, path: str) -> DataFrame:
     """Constraint violations per table, rule and column."""
-    return tablejobs.validate_tables(Tables(spark, path)).report
+    return apply(spark, tablejobs.validate_tables(Tables(spark, path)))
 
 
 def insert_rows(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
@@ -212,7 +221,7 @@ def insert_rows(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
     rows = (t.access_log.filter((F.col("kind") == "login") & F.col("email").isNotNull())
             .groupBy("email").agg(F.min("ts").alias("first_seen"))
             .select("email", F.substring_index("email", "@", 1).alias("name"), "first_seen"))
-    return tablejobs.insert_rows(t, "users", rows, "email", as_of).report
+    return apply(spark, tablejobs.insert_rows(t, "users", rows, "email", as_of))
 
 
 def patch_records(spark: SparkSession, path: str) -> DataFrame:
@@ -230,7 +239,7 @@ def patch_records(spark: SparkSession, path: str) -> DataFrame:
     patches = c.select(field("$.maintenance_id", "bigint").alias("id"), "ts", "seq", fields.alias("set_fields"),
                        F.lit("completed").alias("status"), utc_date("ts").alias("completed_date"),
                        field("$.notes").alias("notes"), field("$.cost", "decimal(10,2)").alias("cost"))
-    return tablejobs.patch_records(t, "maintenance_records", patches).report
+    return apply(spark, tablejobs.patch_records(t, "maintenance_records", patches))
 
 
 def return_damage_risk(spark: SparkSession, path: str) -> DataFrame:

@@ -176,16 +176,19 @@ def unit_double_assignment(spark: SparkSession, path: str) -> DataFrame:
 
 
 def recount_equipment(spark: SparkSession, path: str) -> DataFrame:
-    """Each model's counters recomputed from its units."""
-    return reports.recount_equipment(Tables(spark, path))
+    """Each model's counters recomputed from its units; also writes the corrected equipment table."""
+    from stockyard.operators.result import JobResult
+    from stockyard.plans.jobs import apply
+    t = Tables(spark, path)
+    return apply(spark, JobResult(reports.recount_equipment(t), tables={"equipment": reports.recounted_equipment(t)}))
 
 
 def export_request_documents_json(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Request documents as camel-cased JSON text; written as JSON lines when ``out_dir`` is given."""
+    """Request documents as camel-cased JSON text, also written as JSON lines (by default to a fresh shared folder)."""
+    from stockyard.session import scratch_path
     from stockyard.sources.documents import to_camel_json, write_json_lines
     docs = to_camel_json(enrich.request_documents(Tables(spark, path)), "id", "request_id")
-    if out_dir:
-        write_json_lines(docs, out_dir)
+    write_json_lines(docs, out_dir or scratch_path(spark, "request-documents"))
     return docs
 
 

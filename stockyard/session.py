@@ -52,7 +52,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if path:
         return path
-    path = sc.getConf().get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="stockyard-ckpt-")
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    path = path or tempfile.mkdtemp(prefix="stockyard-ckpt-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir()
 

@@ -2,7 +2,8 @@
 
 Each table is read with its declared schema: columns missing from an older file
 layout come back as typed NULLs, and a table that does not exist yet reads as an
-empty DataFrame. Filters and projections that jobs apply later are pushed into the
+empty DataFrame if jobs of this library create it (settings, requisitions, inspection
+images); any other missing table is an error. Filters and projections that jobs apply later are pushed into the
 Parquet scan by Catalyst, so jobs never select columns by hand for speed.
 """
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from stockyard.schemas import ALL_TABLES
+from stockyard.schemas import ALL_TABLES, DERIVED_TABLES
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -21,12 +22,12 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def read_location(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` stored at ``location``; a location that does not exist reads as empty."""
+    """Read table ``name`` stored at ``location``; a derived table that does not exist yet reads as empty."""
     schema = ALL_TABLES[name]
     try:
         df = spark.read.schema(schema).format(fmt).load(location)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if name in DERIVED_TABLES and ("PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)):
             return spark.createDataFrame([], schema)
         raise
     return df

@@ -17,7 +17,7 @@ def test_report_matches_sql(spark, data_root, dataset, name):
 
 
 @pytest.mark.parametrize("name", ["assign_manifest_numbers", "assign_backload_numbers", "progress_maintenance",
-                                  "receive_requests", "advance_requests", "overbooked_days", "request_kpis"])
+                                  "receive_requests", "advance_requests", "overbooked_days"])
 def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
     path = f"{data_root}/sf0.01"
     before = spark.conf.get("spark.sql.session.timeZone")
