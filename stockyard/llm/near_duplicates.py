@@ -8,8 +8,11 @@ used, and only documents that share such a prefix element under every one of the
    and common passages last.
 2. Documents with equal sets become one node. Under the first order, nodes that share a
    prefix element are joined into groups; most documents share none and are done.
-3. The rest are grouped under the second order too. Only nodes that are together in both
-   groupings are compared.
+3. The rest are compared under the second order too, which starts from the other end. With
+   a threshold t, two similar sets share at least t * (1 - t) * n prefix elements under the two
+   orders together, n being the size of either. Nodes that share fewer with all others are
+   done as well. That leaves further elements without a partner, so they are counted twice.
+   Only nodes that are together in the groupings of both orders meet.
 4. In each group all nodes are compared with the most typical one. Those similar to it are
    connected. Each of the others is compared with all nodes of its group, in blocks of
    bounded size. No link between two components can be missed, since at most one of its two
@@ -79,11 +82,12 @@ def rarity(sketch: np.ndarray) -> np.ndarray:
 
 
 def prefix(found: np.ndarray, classes: np.ndarray, order: int, threshold: int) -> np.ndarray:
-    """The elements of a set that a similar set must share one of: rare ones first, then by an order of their own."""
+    """The elements of a set that a similar set must share one of: rare ones first, then by hash (order 1) or against it (2)."""
     keep = len(found) - -(-threshold * len(found) // 100) + 1
     if keep >= len(found):
         return found
-    rank = (mix(found ^ np.uint64(order * 0x9E3779B9)) >> np.uint64(4)) | (classes[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] << np.uint64(60))
+    spread = mix(found)
+    rank = ((spread if order == 1 else ~spread) >> np.uint64(4)) | (classes[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] << np.uint64(60))
     return found[np.argpartition(rank, keep - 1)[:keep]]
 
 
@@ -92,33 +96,42 @@ def _node(found: np.ndarray) -> int:
     return int(mix(np.array([np.add.reduce(mix(found + np.uint64(1))) ^ np.uint64(len(found))]))[0].astype(np.int64))
 
 
-def _first_of_each(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct tokens, one node for each, and edges from the other nodes to that one as rows of two."""
+def _first_of_each(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """Distinct tokens, one node for each, and rows that say what the others have to do with it.
+
+    Rows of kind 1 are edges from the other nodes to that one, rows of kind 3 the number of
+    tokens that a node shares.
+    """
     by = np.lexsort((nodes, tokens))
     tokens, nodes = tokens[by], nodes[by]
-    new = np.concatenate([[True], tokens[1:] != tokens[:-1]]) if len(tokens) else np.zeros(0, bool)
-    leaders = nodes[new][np.cumsum(new) - 1] if len(tokens) else nodes
+    new = np.concatenate([[True], tokens[1:] != tokens[:-1]])[:len(tokens)]
+    leaders = nodes[new][np.cumsum(new) - 1]
     edges = np.stack([nodes, leaders], 1)[nodes != leaders]
-    return tokens[new], nodes[new], np.unique(edges, axis=0) if len(edges) else edges
+    edges = np.unique(edges, axis=0) if len(edges) else edges
+    common = ~new | ~np.concatenate([new[1:], [True]])[:len(new)]
+    sharing, counts = np.unique(nodes[common], return_counts=True)
+    rows = pd.DataFrame({"kind": np.repeat([1, 3], [len(edges), len(sharing)]), "a": np.concatenate([edges[:, 0], sharing]),
+                         "b": np.concatenate([edges[:, 1], np.zeros(len(sharing), np.int64)]), "n": np.concatenate([np.zeros(len(edges), np.int64), counts])})
+    return tokens[new], nodes[new], rows
 
 
 def _share_prefix(postings: DataFrame) -> DataFrame:
-    """Turn rows (kind, a, b, n, node) into edges: kind 0 is token a of node b, other kinds pass through.
+    """Turn rows (kind, a, b, n) into edges and counts: kind 0 is token a of node b, other kinds pass through.
 
-    Partitions are sorted by token, so only the current token's first node is remembered.
+    Partitions are sorted by token, so only the current token's first node is remembered. It
+    is counted once more with the next batch: counts may be too high, never too low.
     """
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.int64), np.zeros(0, np.int64))
         for batch in batches:
             own = batch[batch["kind"] == 0]
-            tokens, nodes, edges = _first_of_each(np.concatenate([last[0], own["a"].to_numpy(np.int64)]), np.concatenate([last[1], own["b"].to_numpy(np.int64)]))
+            tokens, nodes, rows = _first_of_each(np.concatenate([last[0], own["a"].to_numpy(np.int64)]), np.concatenate([last[1], own["b"].to_numpy(np.int64)]))
             last = (tokens[-1:], nodes[-1:])
-            rest = batch[batch["kind"] != 0]
-            yield rest
-            yield pd.DataFrame({"kind": 1, "a": edges[:, 0], "b": edges[:, 1], "n": 0, "node": 0})
+            yield batch[batch["kind"] != 0]
+            yield rows
 
     spread = postings.repartition(shuffle_partitions(postings), "a").sortWithinPartitions("kind", "a")
-    return spread.mapInPandas(join, postings.schema)
+    return spread.mapInPandas(join, "kind int, a long, b long, n int")
 
 
 def _compare(sets: list[np.ndarray], nodes: np.ndarray, ask: np.ndarray, threshold: int) -> np.ndarray:
@@ -165,22 +178,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
                     ids.append(doc_id), nodes.append(node), sizes.append(len(found))
                     if len(found) and node not in tokens:
                         tokens[node] = prefix(found, known, 1, threshold).view(np.int64)
-            yield pd.DataFrame({"kind": 2, "a": nodes, "b": ids, "n": sizes})
+            yield pd.DataFrame({"kind": 2, "a": ids, "b": nodes, "n": sizes})
             if tokens:
                 owner = np.repeat(np.fromiter(tokens, np.int64, len(tokens)), [len(x) for x in tokens.values()])
-                first, node, edges = _first_of_each(np.concatenate(list(tokens.values())), owner)
-                yield pd.DataFrame({"kind": 0, "a": first, "b": node, "n": 0})
-                yield pd.DataFrame({"kind": 1, "a": edges[:, 0], "b": edges[:, 1], "n": 0})
+                first, node, rows = _first_of_each(np.concatenate(list(tokens.values())), owner)
+                near = np.argsort(node, kind="stable")  # repeated nodes side by side compress well
+                yield pd.DataFrame({"kind": 0, "a": first[near], "b": node[near], "n": 0})
+                yield rows
 
     schema = "kind int, a long, b long, n int"
     # Rows of kind 2 say which document is which node; they need no shuffle of their own.
-    spread = docs.mapInPandas(first_order, schema).withColumn("key", F.when(F.col("kind") == 2, F.xxhash64("a", "b")).otherwise(F.col("a")))
-    result = materialise(_share_prefix(spread.select("kind", F.col("key").alias("a"), "b", "n", F.col("a").alias("node"))), "shingle-prefixes")
-    members = result.where("kind = 2").select(F.col("node"), F.col("b").alias("doc_id"), F.col("n").alias("n_shingles"))
+    result = materialise(_share_prefix(docs.mapInPandas(first_order, schema)), "shingle-prefixes")
+    members = result.where("kind = 2").select(F.col("b").alias("node"), F.col("a").alias("doc_id"), F.col("n").alias("n_shingles"))
+    count = lambda rows, name: rows.where("kind = 3").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias(name))
     groups = materialise(connected_components(result.where("kind = 1").select("a", "b")), "first-groups")
 
     # One document stands for each node that has company.
-    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node"), "chosen")
+    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node").join(count(result, "shared_one"), "node"), "chosen")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = classes.value.astype(np.uint64)
@@ -189,13 +203,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
                 found = shingle_sets(part["text"].tolist(), size)
                 common = [float(known[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].mean()) if len(s) else 0.0 for s in found]
                 same = [len(s) > 0 and _node(s) == node for s, node in zip(found, part["node"])]  # not another row with this doc_id
+                ends = [[prefix(s, known, order, threshold).view(np.int64) for order in (1, 2)] for s in found]
+                # Elements in both prefixes of a small set may be missing twice.
+                needed = [threshold * (100 - threshold) * len(s) // 10000 - len(np.intersect1d(*e)) for s, e in zip(found, ends)]
                 yield pd.DataFrame({"node": part["node"], "one": part["component"], "typical": common, "n": [len(s) for s in found],
-                                    "found": [s.tobytes() for s in found], "prefix": [prefix(s, known, 2, threshold).view(np.int64) for s in found]})[same]
-
-    texts = docs.join(chosen, "doc_id").select("node", "component", "text")
-    stored = materialise(texts.mapInPandas(sets, "node long, one long, typical double, n int, found binary, prefix array<long>"), "shingle-sets")
-    second = _share_prefix(stored.select(F.lit(0).alias("kind"), F.explode("prefix").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("node")))
-    both = stored.drop("prefix").join(connected_components(materialise(second, "second-prefixes").select("a", "b")).withColumnRenamed("component", "two"), "node")
+                                    "needed": needed, "shared_one": part["shared_one"],
+                                    "found": [s.tobytes() for s in found], "prefix": [e[1] for e in ends]})[same]
+
+    texts = docs.join(chosen, "doc_id").select("node", "component", "shared_one", "text")
+    stored = materialise(texts.mapInPandas(sets, "node long, one long, typical double, n int, needed long, shared_one long, found binary, prefix array<long>"), "shingle-sets")
+    alive = stored.select("node")
+    for again in (True, True, False):
+        postings = stored.select("node", "prefix").join(alive, "node").select(F.lit(0).alias("kind"), F.explode("prefix").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"))
+        second = materialise(_share_prefix(postings), "second-prefixes")
+        if again:
+            enough = F.col("shared_one") + F.col("shared_two") >= F.col("needed")
+            alive = materialise(stored.select("node", "needed", "shared_one").join(count(second, "shared_two"), "node").where(enough).select("node"), "alive")
+    both = stored.drop("prefix", "needed", "shared_one").join(
+        connected_components(second.where("kind = 1").select("a", "b")).withColumnRenamed("component", "two"), "node")
     both = materialise(both, "candidates")
 
     # Compare everything with the most typical node of its group.
