@@ -89,7 +89,7 @@ def load_domain_tables(spark: SparkSession, source: str, target: str, fmt: str =
     """
     counts = []
     for name in DOMAIN_TABLES:
-        df = read_table(spark, source, name, fmt)
+        df = read_table(spark, source, name, fmt, optional=True)  # older layouts lack some tables
         location = f"{target.rstrip('/')}/{name}.parquet"
         df.write.mode("errorifexists").parquet(location)
         counts.append(spark.read.schema(ALL_TABLES[name]).parquet(location)

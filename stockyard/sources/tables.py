@@ -16,18 +16,18 @@ from pyspark.errors import AnalysisException
 from stockyard.schemas import ALL_TABLES, DERIVED_TABLES
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", optional: bool = False) -> DataFrame:
     """Read table ``name`` from ``path/name.<fmt>`` with its declared schema."""
-    return read_location(spark, f"{path.rstrip('/')}/{name}.{fmt}", name, fmt)
+    return read_location(spark, f"{path.rstrip('/')}/{name}.{fmt}", name, fmt, optional)
 
 
-def read_location(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` stored at ``location``; a derived table that does not exist yet reads as empty."""
+def read_location(spark: SparkSession, location: str, name: str, fmt: str = "parquet", optional: bool = False) -> DataFrame:
+    """Read table ``name`` stored at ``location``; an ``optional`` or derived table that does not exist reads as empty."""
     schema = ALL_TABLES[name]
     try:
         df = spark.read.schema(schema).format(fmt).load(location)
     except AnalysisException as exc:
-        if name in DERIVED_TABLES and ("PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)):
+        if (optional or name in DERIVED_TABLES) and ("PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)):
             return spark.createDataFrame([], schema)
         raise
     return df
