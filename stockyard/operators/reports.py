@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import (
@@ -410,22 +410,29 @@ def overbooked_days(t: Tables) -> DataFrame:
     Each booking that holds units (pending, approved or active) covers the UTC days
     from its start date to its end date (none when the end precedes the start).
     Per model and day the held quantity is summed and compared with the model's
-    unit count. Bookings are expanded over their own days and summed per (model,
-    day), so the work grows with booked days, never with pairs of bookings.
+    unit count. A booking adds its quantity on its first day and takes it off after
+    its last, and a running sum over those days gives what is held. Only overbooked
+    stretches become one row per day, so a booking's length costs nothing by itself.
     """
     from stockyard.functions.columns import utc_date
-    days = (t.bookings.filter(F.col("status").isin(HOLDING_BOOKINGS) & F.col("equipment_id").isNotNull())
-            .select("equipment_id", "quantity", utc_date("start_date").alias("d0"), utc_date("end_date").alias("d1"))
-            .filter(F.col("d1") >= F.col("d0"))
-            .select("equipment_id", "quantity", F.explode(F.sequence("d0", "d1")).alias("day")))
-    held = days.groupBy("equipment_id", "day").agg(F.sum("quantity").alias("booked_quantity"),
-                                                   F.count("*").alias("bookings"))
+    held = (t.bookings.filter(F.col("status").isin(HOLDING_BOOKINGS) & F.col("equipment_id").isNotNull())
+            .select("equipment_id", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
+                    utc_date("start_date").alias("d0"), utc_date("end_date").alias("d1"))
+            .filter(F.col("d1") >= F.col("d0")))
+    changes = (held.select("equipment_id", F.explode(F.array(
+                   F.struct(F.col("d0").alias("day"), F.col("quantity").alias("quantity"), F.lit(1).alias("bookings")),
+                   F.struct(F.date_add("d1", 1).alias("day"), (-F.col("quantity")).alias("quantity"), F.lit(-1).alias("bookings")))).alias("c"))
+               .groupBy("equipment_id", "c.day").agg(F.sum("c.quantity").alias("quantity"), F.sum("c.bookings").alias("bookings")))
+    by_day = Window.partitionBy("equipment_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = changes.select("equipment_id", F.col("day").alias("first_day"), F.date_sub(F.lead("day").over(by_day), 1).alias("last_day"),
+                               F.sum("quantity").over(so_far).alias("booked_quantity"), F.sum("bookings").over(so_far).alias("bookings"))
     units = t.equipment_units.groupBy("equipment_id").agg(F.count("*").alias("units"))
-    return (held.join(units, "equipment_id", "left")
+    return (stretches.join(units, "equipment_id", "left")
             .withColumn("units", F.coalesce("units", F.lit(0)))
-            .filter(F.col("booked_quantity") > F.col("units"))
-            .select("equipment_id", "day", F.col("booked_quantity").cast("bigint").alias("booked_quantity"),
-                    "bookings", "units", (F.col("booked_quantity") - F.col("units")).cast("bigint").alias("over_by")))
+            .filter((F.col("booked_quantity") > F.col("units")) & (F.col("bookings") > 0))
+            .select("equipment_id", F.explode(F.sequence("first_day", "last_day")).alias("day"), "booked_quantity",
+                    "bookings", "units", (F.col("booked_quantity") - F.col("units")).alias("over_by")))
 
 
 def unit_utilisation_monthly(t: Tables) -> DataFrame:
