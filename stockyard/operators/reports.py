@@ -187,7 +187,6 @@ def most_used_equipment(t: Tables, k: int = 10) -> DataFrame:
     eq = t.equipment.select(F.col("id").alias("equipment_id"), "name")
     top = (counts.join(eq, "equipment_id")
            .orderBy(F.col("requests").desc(), F.col("equipment_id").asc()).limit(k))
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("requests").desc(), F.col("equipment_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "equipment_id", "name", "requests")
 
@@ -251,7 +250,6 @@ def paginate_equipment(t: Tables, page: int = 1, limit: int = 20) -> DataFrame:
     The page is a bounded top-(page*limit) per task plus a merge; positions are
     numbered only over those rows. The total is a scalar subquery.
     """
-    from pyspark.sql import Window
     order = [F.col("created_at").desc(), F.col("id").desc()]
     top = t.equipment.select("id", "name", "code", "category", "created_at").orderBy(*order).limit(page * limit)
     total = t.equipment.select(F.count("*")).scalar()
@@ -268,7 +266,6 @@ def stock_history(t: Tables, k: int = 50) -> DataFrame:
     per item in each task before the shuffle, so a busy item does not move its whole
     ledger.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("stock_item_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
     return (t.stock_additions.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
