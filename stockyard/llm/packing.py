@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.tables import materialise, running_total
-from stockyard.llm.tokens import WordTokenizer
+from stockyard.llm.tokens import word_tokenizer
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -39,7 +39,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = WordTokenizer(tokenizer)
+        coder = word_tokenizer(tokenizer)
         for batch in batches:
             ids = [x + end for x in coder.encode(batch["text"].tolist())]
             narrow = [np.frombuffer(x, "<u4") for x in ids]

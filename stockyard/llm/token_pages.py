@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.tables import shuffle_partitions
-from stockyard.llm.tokens import WordTokenizer
+from stockyard.llm.tokens import word_tokenizer
 
 # Ids per word, by selector; an id then has 60 // count bits. Selector 0 marks an escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -85,7 +85,7 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     is about 1 MB or one document. An empty table writes no pages.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, part, page = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        coder, part, page = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         waiting: list[tuple[int, bytes]] = []
 
