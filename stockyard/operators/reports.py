@@ -221,6 +221,21 @@ def next_stock_code(t: Tables) -> DataFrame:
                      .alias("next_code")))
 
 
+def next_document_numbers(t: Tables, as_of: dt.date) -> DataFrame:
+    """The backload and manifest numbers that a document of ``as_of`` would get; none is taken.
+
+    Backload numbers start anew each year, manifest numbers never do.
+    """
+    backload, manifest = f"EQ.BL/{as_of:%Y}-", f"EQ.{as_of:%Y}-"
+    suffix = F.regexp_extract("backload_doc_no", rf"^EQ\.BL/{as_of:%Y}-([0-9]+)$", 1)
+    after = lambda top: (F.coalesce(top, F.lit(0)) + 1).cast("bigint")
+    return (t.user_requests.agg(after(F.max(suffix.try_cast("decimal(38,0)"))).alias("backload_seq"),
+                                after(F.max("manifest_seq_no")).alias("manifest_seq"))
+            .select("backload_seq", F.concat(F.lit(backload), padded("backload_seq", 4)).alias("backload_doc_no"),
+                    "manifest_seq", F.concat(F.lit(manifest), padded("manifest_seq", 4)).alias("manifest_doc_no"),
+                    F.concat(F.lit("ON/"), padded("manifest_seq", 3), F.lit(f"-{as_of:%d/%m/%Y}")).alias("manifest_ref")))
+
+
 def search_equipment(t: Tables, search=None, category=None, status=None) -> DataFrame:
     """Equipment whose name, code or category contains ``search`` (any case; % and _ wild)."""
     df = t.equipment
@@ -308,6 +323,27 @@ def visible_request_counts(t: Tables) -> DataFrame:
                      .otherwise(F.coalesce(F.col("own"), F.lit(0))).cast("bigint").alias("visible_requests")))
 
 
+def row_access_report(t: Tables) -> DataFrame:
+    """For each user, how many bookings and work orders they may read and change.
+
+    Managers and admins handle all bookings; others read their own and change those still
+    pending. Technicians read all work orders and change their own; admins change all.
+    """
+    everything = lambda df: df.select(F.count("*")).scalar()
+    own = t.bookings.groupBy("user_id").agg(F.count("*").alias("own"), F.count_if(F.col("status") == "pending").alias("own_pending"))
+    assigned = t.maintenance_records.groupBy("technician_id").agg(F.count("*").alias("assigned"))
+    u = t.users.select(F.col("id").alias("viewer_id"), "role")
+    role, count = F.col("role"), lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    handles_bookings = role.isin("manager", "admin")
+    return (u.join(own, u["viewer_id"] == own["user_id"], "left").join(assigned, u["viewer_id"] == assigned["technician_id"], "left")
+            .select(u["viewer_id"].alias("user_id"), "role",
+                    count(F.when(handles_bookings, everything(t.bookings)).otherwise(F.col("own"))).alias("bookings_read"),
+                    count(F.when(handles_bookings, everything(t.bookings)).otherwise(F.col("own_pending"))).alias("bookings_change"),
+                    count(F.when(role.isin("technician", "admin"), everything(t.maintenance_records))).alias("work_orders_read"),
+                    count(F.when(role == "admin", everything(t.maintenance_records))
+                          .when(role == "technician", F.col("assigned"))).alias("work_orders_change")))
+
+
 def equipment_counter_drift(t: Tables) -> DataFrame:
     """Models whose cached counters differ from a count of their units."""
     actual = (t.equipment_units.groupBy("equipment_id")

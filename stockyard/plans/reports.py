@@ -1,9 +1,11 @@
 """Report jobs: ``job(spark, path) -> DataFrame`` over the tables under ``path``."""
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import enrich, reports
+from stockyard.operators import enrich, reports, timeline
 from stockyard.plans.defaults import AS_OF, AS_OF_NTZ
 from stockyard.sources.tables import Tables
 
@@ -123,6 +125,21 @@ def next_stock_code(spark: SparkSession, path: str) -> DataFrame:
     return reports.next_stock_code(Tables(spark, path))
 
 
+def next_document_numbers(spark: SparkSession, path: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """The next backload and manifest numbers, without taking them."""
+    return reports.next_document_numbers(Tables(spark, path), as_of)
+
+
+def row_access_report(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings and work orders each user may read and change."""
+    return reports.row_access_report(Tables(spark, path))
+
+
+def request_status_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Each request's status periods, rebuilt from the command log."""
+    return timeline.request_status_timeline(Tables(spark, path))
+
+
 def search_equipment(spark: SparkSession, path: str, search: str | None = None,
                      category: str | None = None, status: str | None = None) -> DataFrame:
     """Equipment search; with no terms given, every model."""
