@@ -180,7 +180,8 @@ def test_tokens_pages_and_packing_round_trip(spark, docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b", "a\n b", "a \n\n  b\n", " x", "x ", "it's\tfine\r\n", "\n\na", "a  b", "a\x1c b", "\0 a"])
+@pytest.mark.parametrize("text", ["a  b", "a\n b", "a \n\n  b\n", " x", "x ", "it's\tfine\r\n", "\n\na", "a  b", "a\x1c b", "\0 a",
+                                  "x1²é漢字٣ ՠա🙂!!", "a <|endoftext|>b", "they're 're", "\x7f\x80 ß\xad"])
 def test_words_are_cut_where_the_tokenizer_cuts(text):
     coder = tokens.WordTokenizer(tokens.tokenizer_path())
     ids = np.frombuffer(coder.encode([text])[0], "<u4").tolist()
