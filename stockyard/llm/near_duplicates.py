@@ -8,11 +8,12 @@ used, and only documents that share such a prefix element under every one of the
    and common passages last.
 2. Documents with equal sets become one node. Under the first order, nodes that share a
    prefix element are joined into groups; most documents share none and are done.
-3. The rest are compared under the second order too, which starts from the other end. With
-   a threshold t, two similar sets share at least t * (1 - t) * n prefix elements under the two
-   orders together, n being the size of either. Nodes that share fewer with all others are
-   done as well. That leaves further elements without a partner, so they are counted twice.
-   Only nodes that are together in the groupings of both orders meet.
+3. The rest are compared within their group under a second order, by longer prefixes. A prefix
+   with k further elements holds the first k + 1 common elements of two similar sets, whatever
+   the order: no more of a set's elements can precede them than the threshold lets differ. So
+   nodes that share fewer with all others of their group are done as well. That leaves further
+   elements without a partner, so they are counted twice. Only nodes that are together in the
+   groupings of both orders meet.
 4. In each group all nodes are compared with the most typical one. Those similar to it are
    connected. Each of the others is compared with all nodes of its group, in blocks of
    bounded size. No link between two components can be missed, since at most one of its two
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import connected_components
@@ -81,9 +82,18 @@ def rarity(sketch: np.ndarray) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(excess, 0.5)) + 1), 0, 15).astype(np.uint64)
 
 
-def prefix(found: np.ndarray, classes: np.ndarray, order: int, threshold: int) -> np.ndarray:
-    """The elements of a set that a similar set must share one of: rare ones first, then by hash (order 1) or against it (2)."""
-    keep = len(found) - -(-threshold * len(found) // 100) + 1
+def must_share(size: int) -> int:
+    """How many common elements the longer prefix of a set of this size is made for."""
+    return 1 + size // 4
+
+
+def prefix_length(size: int, threshold: int, shared: int = 1) -> int:
+    """How many first elements of a set hold the first ``shared`` that it has in common with any similar set."""
+    return min(size, size - -(-threshold * size // 100) + shared)
+
+
+def prefix(found: np.ndarray, classes: np.ndarray, order: int, keep: int) -> np.ndarray:
+    """The first ``keep`` elements of a set, themselves unordered: rare ones first, then by hash (order 1) or against it (2)."""
     if keep >= len(found):
         return found
     spread = mix(found)
@@ -177,7 +187,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
                     node = _node(found) if len(found) else 0
                     ids.append(doc_id), nodes.append(node), sizes.append(len(found))
                     if len(found) and node not in tokens:
-                        tokens[node] = prefix(found, known, 1, threshold).view(np.int64)
+                        tokens[node] = prefix(found, known, 1, prefix_length(len(found), threshold)).view(np.int64)
             yield pd.DataFrame({"kind": 2, "a": ids, "b": nodes, "n": sizes})
             if tokens:
                 owner = np.repeat(np.fromiter(tokens, np.int64, len(tokens)), [len(x) for x in tokens.values()])
@@ -188,13 +198,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
 
     schema = "kind int, a long, b long, n int"
     # Rows of kind 2 say which document is which node; they need no shuffle of their own.
-    result = materialise(_share_prefix(docs.mapInPandas(first_order, schema)), "shingle-prefixes")
+    result = materialise(_share_prefix(docs.mapInPandas(first_order, schema)).where("kind != 3"), "shingle-prefixes")
     members = result.where("kind = 2").select(F.col("b").alias("node"), F.col("a").alias("doc_id"), F.col("n").alias("n_shingles"))
-    count = lambda rows, name: rows.where("kind = 3").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias(name))
     groups = materialise(connected_components(result.where("kind = 1").select("a", "b")), "first-groups")
 
     # One document stands for each node that has company.
-    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node").join(count(result, "shared_one"), "node"), "chosen")
+    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node"), "chosen")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = classes.value.astype(np.uint64)
@@ -203,23 +212,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
                 found = shingle_sets(part["text"].tolist(), size)
                 common = [float(known[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].mean()) if len(s) else 0.0 for s in found]
                 same = [len(s) > 0 and _node(s) == node for s, node in zip(found, part["node"])]  # not another row with this doc_id
-                ends = [[prefix(s, known, order, threshold).view(np.int64) for order in (1, 2)] for s in found]
-                # Elements in both prefixes of a small set may be missing twice.
-                needed = [threshold * (100 - threshold) * len(s) // 10000 - len(np.intersect1d(*e)) for s, e in zip(found, ends)]
-                yield pd.DataFrame({"node": part["node"], "one": part["component"], "typical": common, "n": [len(s) for s in found],
-                                    "needed": needed, "shared_one": part["shared_one"],
-                                    "found": [s.tobytes() for s in found], "prefix": [e[1] for e in ends]})[same]
-
-    texts = docs.join(chosen, "doc_id").select("node", "component", "shared_one", "text")
-    stored = materialise(texts.mapInPandas(sets, "node long, one long, typical double, n int, needed long, shared_one long, found binary, prefix array<long>"), "shingle-sets")
+                longer = [prefix(s, known, 2, prefix_length(len(s), threshold, must_share(len(s)))) for s in found]
+                first = [prefix(s, known, 2, prefix_length(len(s), threshold)) for s in found]
+                # A similar set may be smaller, and its prefix made for fewer common elements.
+                needed = [must_share(-(-threshold * len(s) // 100)) for s in found]
+                yield pd.DataFrame({"node": part["node"], "one": part["component"], "typical": common, "n": [len(s) for s in found], "needed": needed,
+                                    "found": [s.tobytes() for s in found], "first": [x.view(np.int64) for x in first],
+                                    "further": [np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(longer, first)]})[same]
+
+    texts = docs.join(chosen, "doc_id").select("node", "component", "text")
+    stored = materialise(texts.mapInPandas(sets, "node long, one long, typical double, n int, needed long, found binary, first array<long>, further array<long>"), "shingle-sets")
+
+    def second_order(alive: DataFrame, elements: Column) -> DataFrame:
+        each = stored.join(alive, "node", "left_semi").select("one", "node", F.explode(elements).alias("token"))
+        return materialise(_share_prefix(each.select(F.lit(0).alias("kind"), F.xxhash64("one", "token").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"))), "second-prefixes")
+
     alive = stored.select("node")
-    for again in (True, True, False):
-        postings = stored.select("node", "prefix").join(alive, "node").select(F.lit(0).alias("kind"), F.explode("prefix").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"))
-        second = materialise(_share_prefix(postings), "second-prefixes")
-        if again:
-            enough = F.col("shared_one") + F.col("shared_two") >= F.col("needed")
-            alive = materialise(stored.select("node", "needed", "shared_one").join(count(second, "shared_two"), "node").where(enough).select("node"), "alive")
-    both = stored.drop("prefix", "needed", "shared_one").join(
+    for _ in range(2):
+        shared = second_order(alive, F.concat("first", "further")).where("kind = 3").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("shared"))
+        alive = materialise(stored.select("node", "needed").join(shared, "node").where("shared >= needed").select("node"), "alive")
+    second = second_order(alive, F.col("first"))
+    both = stored.drop("first", "further", "needed").join(
         connected_components(second.where("kind = 1").select("a", "b")).withColumnRenamed("component", "two"), "node")
     both = materialise(both, "candidates")
 

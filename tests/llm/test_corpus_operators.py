@@ -80,6 +80,20 @@ def test_near_duplicates_link_a_chain_whose_ends_differ(spark):
     assert found == similar_components(dict(rows)) and {c for _, c in found.values()} == {0}
 
 
+@pytest.mark.parametrize("family", [2, 40])
+def test_near_duplicates_find_extended_copies(spark, family):
+    # Made-up texts; each copy adds words of its own, up to the threshold and beyond.
+    rows = []
+    for f in range(6):
+        base = [f"w{f}x{i}" for i in range(304)]
+        for k in range(family):
+            added = [f"n{f}x{k}x{i}" for i in range(0 if k == 0 else [66, 80, 99, 101][(f + k) % 4])]
+            rows.append((len(rows), " ".join(base + added if k % 2 else added + base)))
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(data).collect()}
+    assert found == similar_components(dict(rows))
+
+
 def test_repeated_passages_are_cut_to_the_byte(docs, nothing):
     texts = {i: t.encode() for i, t in by_id(docs).items()}
     seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
