@@ -2,7 +2,9 @@
 
 Four kinds have fixed patterns: email, ip, card and phone. They also seed a bootstrap. Every
 identifier-like token (six or more characters, a digit among them) is an instance, and the
-two words before it are its pattern. Patterns and instances score each other in turn: a
+two words before it are its pattern. The start of the text and other such tokens count as
+words that are the same everywhere, so tokens in lists and dense records have patterns too.
+Patterns and instances score each other in turn: a
 pattern is as good as the instances seen after it, an instance as good as its patterns, and
 tokens inside a match of a fixed pattern always count as good. Tokens after patterns that
 end up with a high score and enough different seeds are reported as kind ``id``.
@@ -31,6 +33,11 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 TOKEN = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{6,}+"
+# Stand for the start of a text and for a neighbouring token in patterns.
+START, OTHER = "\x02", "\x1a"
+CONTEXT = 80    # characters of text looked at before a token, or between two
+_BLANKS = " \t\n\x0b\x0c\r"
+_LAST_WORDS = r"((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -53,6 +60,7 @@ def _valid(kind: Column, match: Column) -> Column:
 def _matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rows (row, doc_id), and one row per match with its place: row, kind, start, stop, match, before.
 
+    ``before`` is the text that leads up to a token, with neighbouring tokens replaced.
     Positions are in code points. The text is split at the matches; a match starts after all
     pieces and matches before it.
     """
@@ -64,14 +72,19 @@ def _matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     hits = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), *[
         F.when(needs.get(kind, numeric), F.regexp_extract_all("text", F.lit(p), F.lit(0))).alias(f"m_{kind}") for kind, p in patterns.items()])
     gaps = {k: F.when(F.size(f"m_{k}") > 0, F.transform(F.split("text", p, -1), lambda piece: F.struct(
-        F.length(piece).alias("gap"), F.substring(piece, -80, 80).alias("before")))) for k, p in patterns.items()}
+        F.length(piece).alias("gap"), F.substring(F.rtrim(piece, F.lit(_BLANKS)), -CONTEXT, CONTEXT).alias("before")))) for k, p in patterns.items()}
     found = materialise(hits.select("doc_id", "row", *[
         F.when(F.size(f"m_{k}") > 0, F.zip_with(f"m_{k}", gap, lambda m, g: F.struct(m.alias("match"), g["gap"].alias("gap"), (
             g["before"] if k == "token" else F.lit(None).cast("string")).alias("before")))).alias(k) for k, gap in gaps.items()]), "pii-found")
     by_kind = found.select("row", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("list")) for k in patterns])).alias("x"))
     each = by_kind.where("x.list is not null").select("row", "x.kind", F.posexplode("x.list").alias("i", "m")).where("m.match is not null")
-    so_far = F.sum(F.col("m.gap") + F.length("m.match")).over(Window.partitionBy("row", "kind").orderBy("i"))
-    placed = each.withColumn("stop", so_far).select("row", "kind", (F.col("stop") - F.length("m.match")).alias("start"), "stop", "m.match", "m.before")
+    in_order = Window.partitionBy("row", "kind").orderBy("i")
+    so_far = F.sum(F.col("m.gap") + F.length("m.match")).over(in_order)
+    # A piece that fills its space is not preceded by what stands before the piece.
+    lead = F.when(F.length("m.before") == CONTEXT, "").when(F.col("i") == 0, f"{START} ").otherwise(f" {OTHER} ")
+    each = each.withColumn("stop", so_far).withColumn("piece", F.concat(lead, "m.before"))
+    before = F.when(F.length("m.before") == CONTEXT, F.col("piece")).otherwise(F.concat(F.coalesce(F.lag("piece").over(in_order), F.lit("")), "piece"))
+    placed = each.withColumn("before", before).select("row", "kind", (F.col("stop") - F.length("m.match")).alias("start"), "stop", "m.match", "before")
     return found.select("row", "doc_id"), materialise(placed.where(_valid(F.col("kind"), F.col("match"))), "pii-matches")
 
 
@@ -109,8 +122,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.8, min_seeds: int =
     reach = F.max(F.when(F.col("kind") != "token", F.col("stop"))).over(Window.partitionBy("row").orderBy("line"))
     tokens = matches.withColumn("line", line).withColumn("reach", reach).where("kind = 'token'").select(
         "row", "start", "stop", F.coalesce(F.col("reach") > F.col("start"), F.lit(False)).alias("seed"),
-        F.lower("match").alias("value"), F.lower(F.regexp_extract("before", r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)).alias("pattern"))
-    tokens = materialise(tokens.where("pattern != ''"), "pii-tokens")
+        F.lower("match").alias("value"), F.lower(F.regexp_extract("before", _LAST_WORDS, 1)).alias("pattern"))
+    tokens = materialise(tokens, "pii-tokens")
     edges = materialise(tokens.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "pii-graph")
     trusted = materialise(score_patterns(edges, rounds).where((F.col("score") >= min_score) & (F.col("seeds") >= min_seeds)).select("pattern"), "pii-trusted")
     learnt = tokens.where("not seed").join(trusted, "pattern").select("row", F.lit("id").alias("kind"), "start", "stop", F.lit(len(KINDS) + 1).alias("order"))

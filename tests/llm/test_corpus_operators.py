@@ -160,6 +160,16 @@ def test_personal_data_patterns_and_learnt_identifiers(spark):
     assert found[103].base == "card:2:21,ip:26:33,phone:48:65,email:66:71,email:71:77"
 
 
+def test_identifiers_in_lists_and_at_the_start_are_learnt(spark):
+    # All identifiers here are made up for the test.
+    dense = [(i, f"mail u{i}x@mail.example or v{i}x@mail.example w{i}x@mail.example") for i in range(30)]
+    unseen = [(100, "mail KX-99812-Q"), (101, "mail u1x@mail.example or KX-99812-Q"), (102, "mail u1x@mail.example or v1x@mail.example KX-99812-Q"),
+              (103, "fax KX-99812-R")]
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(spark.createDataFrame(dense + unseen, "doc_id long, text string")).select(
+        "doc_id", pii.span_list(F.col("spans")).alias("spans")).collect()}
+    assert [found[i].split(",")[-1] for i in range(100, 104)] == ["id:5:15", "id:25:35", "id:42:52", ""]
+
+
 def test_language_filter_on_held_out_texts(spark):
     # Two invented languages with different letters in common words.
     rng = np.random.default_rng(5)
