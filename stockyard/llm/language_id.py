@@ -5,8 +5,8 @@ language's bit in a few slots; looking it up ANDs these slots and so returns eve
 that contains it. A text's n-grams are counted per language, the hits that the filter's
 fill lets through by chance are taken off, and the language with most of the rest wins.
 
-The filter has a fixed size, whatever the corpus. It is trained on a bounded number of
-labelled documents per language. An n-gram belongs to a language if it is not rare there
+The filter's size depends on the number of languages only, whatever the corpus. It is trained on a bounded number of
+labelled documents per language, and on all languages that have any. An n-gram belongs to a language if it is not rare there
 and at least a quarter as frequent as in the language that uses it most, so stray foreign
 words do not smear the filter.
 """
@@ -28,6 +28,8 @@ GRAM = 4            # characters per n-gram; words are padded with one blank on
 SLOTS = 1 << 20
 HASHES = 3
 SLICE = 1 << 20     # characters handled at once
+WORD_BITS = 64      # languages per mask; more languages take more masks per slot
+GRAMS_PER_REPEAT = 20_000   # n-grams a language must have for each time that one has to occur
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,21 +68,23 @@ def slots_of(hashes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """``slots``: a bitmask of ``languages`` (64 at most) per slot."""
+    """``slots``: bitmasks of ``languages``, one row of slots for every 64 of them."""
 
     languages: list[str]
     slots: np.ndarray
 
     def __post_init__(self) -> None:
-        bits = [(self.slots >> np.uint64(i)) & np.uint64(1) for i in range(len(self.languages))]
-        self.false_rate = np.array([b.mean() ** HASHES for b in bits])
+        self.false_rate = (self._per_language(self.slots) / SLOTS) ** HASHES
+
+    def _per_language(self, masks: np.ndarray) -> np.ndarray:
+        """How many masks have each language's bit."""
+        return np.array([np.count_nonzero(masks[i // WORD_BITS] & np.uint64(1 << i % WORD_BITS)) for i in range(len(self.languages))], float)
 
     def scores(self, text: str) -> tuple[np.ndarray, int]:
         """Corrected number of n-grams per language, and the number of n-grams."""
         hits, total = np.zeros(len(self.languages)), 0
         for hashes in grams(text):
-            mask = np.bitwise_and.reduce([self.slots[s] for s in slots_of(hashes)])
-            hits += [np.count_nonzero(mask & np.uint64(1 << i)) for i in range(len(self.languages))]
+            hits += self._per_language(np.bitwise_and.reduce([self.slots[:, s] for s in slots_of(hashes)]))
             total += len(hashes)
         return np.maximum(hits - self.false_rate * total, 0) / (1 - np.minimum(self.false_rate, 0.99)), total
 
@@ -101,14 +105,14 @@ def train(labelled: DataFrame, per_language: int = 2000, least: int = 5) -> Lang
     """Build the filter from ``labelled`` (doc_id, text, lang).
 
     About ``per_language`` documents of each language are used, chosen by a hash of their id.
-    Only n-grams that occur ``least`` times in a language are learnt for it. Rows without
-    text or language are ignored; the 64 languages with most documents are learnt.
+    Only n-grams that occur ``least`` times in a language are learnt for it, or fewer times
+    if it has little text. Rows without text or language are ignored.
     """
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageFilter([], np.zeros(SLOTS, np.uint64))
+        return LanguageFilter([], np.zeros((0, SLOTS), np.uint64))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))])
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < share[F.col("lang")])
 
@@ -126,17 +130,18 @@ def train(labelled: DataFrame, per_language: int = 2000, least: int = 5) -> Lang
     rates = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
     top = rates.groupBy("gram").agg(F.max("rate").alias("top"))
     number = F.create_map(*[F.lit(x) for i, lang in enumerate(languages) for x in (lang, i)])
-    # Bits of the n-grams of a bounded sample, merged per slot: at most SLOTS rows reach the driver.
-    typical = rates.where(F.col("n") >= least).join(top, "gram").where("rate >= top / 4").select("gram", F.expr("1L").alias("one"), number[F.col("lang")].alias("bit"))
+    # Bits of the n-grams of a bounded sample, merged per slot: at most SLOTS rows for every 64 languages reach the driver.
+    typical = rates.where(F.col("n") >= F.least(F.lit(least), F.col("total") / GRAMS_PER_REPEAT)).join(top, "gram").where("rate >= top / 4").select("gram", F.expr("1L").alias("one"), number[F.col("lang")].alias("bit"))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             where = slots_of(batch["gram"].to_numpy(np.int64).view(np.uint64))
-            yield pd.DataFrame({"slot": np.concatenate(where), "mask": np.tile(np.int64(1) << batch["bit"].to_numpy(np.int64), HASHES)})
+            word, bit = np.divmod(batch["bit"].to_numpy(np.int64), WORD_BITS)
+            yield pd.DataFrame({"word": np.tile(word, HASHES), "slot": np.concatenate(where), "mask": np.tile(np.int64(1) << bit, HASHES)})
 
-    merged = typical.mapInPandas(place, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
-    slots = np.zeros(SLOTS, np.uint64)
-    slots[merged["slot"].to_numpy(np.int64)] = merged["mask"].to_numpy(np.int64).view(np.uint64)
+    merged = typical.mapInPandas(place, "word long, slot long, mask long").groupBy("word", "slot").agg(F.bit_or("mask").alias("mask")).toPandas()
+    slots = np.zeros((-(-len(languages) // WORD_BITS), SLOTS), np.uint64)
+    slots[merged["word"].to_numpy(np.int64), merged["slot"].to_numpy(np.int64)] = merged["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilter(languages, slots)
 
 
@@ -146,7 +151,7 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     One row per input row. ``score`` is the winner's share of the evidence, ``known`` the
     share of the text's n-grams (``grams`` in all) that its language contains.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.slots))  # 8 MB, always
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.slots))  # 8 MB for every 64 languages
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ready = LanguageFilter(*shared.value)
@@ -167,8 +172,10 @@ def drop_unidentified(docs: DataFrame, model: LanguageFilter, least_known: float
 
     Dropped are texts without a letter, and those with ``enough`` n-grams of which less than
     ``least_known`` occur in the language they resemble most. Short texts get the benefit of
-    the doubt.
+    the doubt. A model without languages cannot judge, so all rows stay.
     """
+    if not model.languages:
+        return docs
     found = materialise(identify(docs, model), "languages")
     keep = found.where((F.col("lang_pred") != "und") & ((F.col("known") >= least_known) | (F.col("grams") < enough))).select(F.col("doc_id").alias("_id")).distinct()
     return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id")).join(keep, "_id", "left_semi").select("doc.*")

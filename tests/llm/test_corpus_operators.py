@@ -183,6 +183,20 @@ def test_language_filter_on_held_out_texts(spark):
     assert language_id.drop_unidentified(data, model).count() == 200
 
 
+def test_rare_languages_are_learnt_and_no_labels_drop_nothing(spark):
+    # Seventy invented languages, each with letters of its own; the last ones have two short texts.
+    def text(lang, n):
+        letters = [chr(0x4E00 + 40 * lang + i) for i in range(40)]
+        return " ".join("".join(letters[(7 * i + j * (n + 1)) % 40] for j in range(6)) for i in range(30))
+    rows = [(100 * lang + n, text(lang, n % 2), f"l{lang:02}") for lang in range(70) for n in range(6 if lang < 64 else 2)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(data)
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(data, model).collect()} == {i: lang for i, _, lang in rows}
+    assert language_id.drop_unidentified(data, model).count() == len(rows)
+    unlabelled = data.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.drop_unidentified(unlabelled, language_id.train(unlabelled)).count() == len(rows)
+
+
 def test_tokens_pages_and_packing_round_trip(spark, docs, nothing):
     path = tokens.tokenizer_path()
     library = Tokenizer.from_file(path)
