@@ -77,6 +77,6 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns, whatever these are called."""
-    kept = exact_duplicates(docs, index).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    kept = exact_duplicates(docs, index).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
     packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), text_digest(F.col("text")).alias("_digest"))
-    return packed.join(kept, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select("doc.*")
+    return packed.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi").dropDuplicates(["_digest"]).select("doc.*")

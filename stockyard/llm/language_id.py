@@ -22,8 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.tables import materialise
-
 GRAM = 4            # characters per n-gram; words are padded with one blank on each side
 SLOTS = 1 << 20
 HASHES = 3
@@ -176,6 +174,14 @@ def drop_unidentified(docs: DataFrame, model: LanguageFilter, least_known: float
     """
     if not model.languages:
         return docs
-    found = materialise(identify(docs, model), "languages")
-    keep = found.where((F.col("lang_pred") != "und") & ((F.col("known") >= least_known) | (F.col("grams") < enough))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id")).join(keep, "_id", "left_semi").select("doc.*")
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.slots))
+
+    # Each row is judged by its own text, so ids may be missing or repeated.
+    @F.pandas_udf("boolean")
+    def stays(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        ready = LanguageFilter(*shared.value)
+        for texts in batches:
+            found = [ready.predict(text) for text in texts]
+            yield pd.Series([lang != "und" and (known >= least_known or n < enough) for lang, _, known, n in found], dtype=bool)
+
+    return docs.where(stays("text"))

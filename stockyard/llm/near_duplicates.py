@@ -19,7 +19,8 @@ used, and only documents that share such a prefix element under every one of the
    bounded size. No link between two components can be missed, since at most one of its two
    ends was similar to the typical node and the other end has been compared with everything.
 
-Links decide components; a component's id is its smallest doc_id.
+Links decide components; a component's id is its smallest doc_id. Rows are told apart by a
+key made of id and text, since ids may be missing or repeated.
 """
 from __future__ import annotations
 
@@ -38,6 +39,7 @@ SKETCH_BITS = 20        # the sketch has 2^20 counters; raise it with the corpus
 CHUNKS = 64             # rows the sketch travels in
 BLOCK_SHINGLES = 1 << 19
 TEXTS = 512             # texts handled at once
+POSTING = "kind int, a long, b long, n int, id long"
 
 
 def _pieces(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -121,12 +123,12 @@ def _first_of_each(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, n
     common = ~new | ~np.concatenate([new[1:], [True]])[:len(new)]
     sharing, counts = np.unique(nodes[common], return_counts=True)
     rows = pd.DataFrame({"kind": np.repeat([1, 3], [len(edges), len(sharing)]), "a": np.concatenate([edges[:, 0], sharing]),
-                         "b": np.concatenate([edges[:, 1], np.zeros(len(sharing), np.int64)]), "n": np.concatenate([np.zeros(len(edges), np.int64), counts])})
+                         "b": np.concatenate([edges[:, 1], np.zeros(len(sharing), np.int64)]), "n": np.concatenate([np.zeros(len(edges), np.int64), counts]), "id": 0})
     return tokens[new], nodes[new], rows
 
 
 def _share_prefix(postings: DataFrame) -> DataFrame:
-    """Turn rows (kind, a, b, n) into edges and counts: kind 0 is token a of node b, other kinds pass through.
+    """Turn rows (kind, a, b, n, id) into edges and counts: kind 0 is token a of node b, other kinds pass through.
 
     Partitions are sorted by token, so only the current token's first node is remembered. It
     is counted once more with the next batch: counts may be too high, never too low.
@@ -141,7 +143,7 @@ def _share_prefix(postings: DataFrame) -> DataFrame:
             yield rows
 
     spread = postings.repartition(shuffle_partitions(postings), "a").sortWithinPartitions("kind", "a")
-    return spread.mapInPandas(join, "kind int, a long, b long, n int")
+    return spread.mapInPandas(join, POSTING)
 
 
 def _compare(sets: list[np.ndarray], nodes: np.ndarray, ask: np.ndarray, threshold: int) -> np.ndarray:
@@ -166,6 +168,11 @@ def _compare(sets: list[np.ndarray], nodes: np.ndarray, ask: np.ndarray, thresho
     return np.array(edges, np.int64).reshape(-1, 2)
 
 
+def _row_key() -> Column:
+    """Tells rows apart that differ in id or text; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> DataFrame:
     """Group ``docs`` (doc_id, text) by similarity: 100 * intersection >= threshold * union of shingles.
 
@@ -174,58 +181,65 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
     Equal sets are linked, so repeated rows share a component. An empty table gives an
     empty result.
     """
+    return _grouped(docs, size, threshold).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``row``, their key, and ``kept``, true for one key of each component."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row"))
+    # Missing ids travel as a kind of their own, as pandas has no missing integers.
+    numbered = docs.select("text", "row", F.coalesce("doc_id", F.lit(0)).alias("id"), F.when(F.col("doc_id").isNull(), 4).otherwise(2).alias("kind"))
     classes = spark.sparkContext.broadcast(rarity(shingle_sketch(docs, size)).astype(np.uint8))  # 1 MB
 
     def first_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = classes.value.astype(np.uint64)
         for batch in batches:
-            ids, nodes, sizes, tokens = [], [], [], {}
+            nodes, sizes, tokens = [], [], {}
             for part in _pieces(batch):
-                for doc_id, found in zip(part["doc_id"].tolist(), shingle_sets(part["text"].tolist(), size)):
+                for found in shingle_sets(part["text"].tolist(), size):
                     node = _node(found) if len(found) else 0
-                    ids.append(doc_id), nodes.append(node), sizes.append(len(found))
+                    nodes.append(node), sizes.append(len(found))
                     if len(found) and node not in tokens:
                         tokens[node] = prefix(found, known, 1, prefix_length(len(found), threshold)).view(np.int64)
-            yield pd.DataFrame({"kind": 2, "a": ids, "b": nodes, "n": sizes})
+            yield pd.DataFrame({"kind": batch["kind"].to_numpy(), "a": batch["row"].to_numpy(), "b": nodes, "n": sizes, "id": batch["id"].to_numpy()})
             if tokens:
                 owner = np.repeat(np.fromiter(tokens, np.int64, len(tokens)), [len(x) for x in tokens.values()])
                 first, node, rows = _first_of_each(np.concatenate(list(tokens.values())), owner)
                 near = np.argsort(node, kind="stable")  # repeated nodes side by side compress well
-                yield pd.DataFrame({"kind": 0, "a": first[near], "b": node[near], "n": 0})
+                yield pd.DataFrame({"kind": 0, "a": first[near], "b": node[near], "n": 0, "id": 0})
                 yield rows
 
-    schema = "kind int, a long, b long, n int"
-    # Rows of kind 2 say which document is which node; they need no shuffle of their own.
-    result = materialise(_share_prefix(docs.mapInPandas(first_order, schema)).where("kind != 3"), "shingle-prefixes")
-    members = result.where("kind = 2").select(F.col("b").alias("node"), F.col("a").alias("doc_id"), F.col("n").alias("n_shingles"))
+    # Rows of kinds 2 and 4 say which document is which node; they need no shuffle of their own.
+    result = materialise(_share_prefix(numbered.mapInPandas(first_order, POSTING)).where("kind != 3"), "shingle-prefixes")
+    members = result.where("kind in (2, 4)").select(F.col("b").alias("node"), F.col("a").alias("row"), F.when(F.col("kind") == 2, F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"))
     groups = materialise(connected_components(result.where("kind = 1").select("a", "b")), "first-groups")
 
     # One document stands for each node that has company.
-    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node"), "chosen")
+    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")).join(groups, "node"), "chosen")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = classes.value.astype(np.uint64)
+        known, done = classes.value.astype(np.uint64), set()
         for batch in batches:
+            batch = batch[~batch["node"].duplicated() & ~batch["node"].isin(done)]  # equal rows
+            done.update(batch["node"].tolist())
             for part in _pieces(batch):
                 found = shingle_sets(part["text"].tolist(), size)
                 common = [float(known[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].mean()) if len(s) else 0.0 for s in found]
-                same = [len(s) > 0 and _node(s) == node for s, node in zip(found, part["node"])]  # not another row with this doc_id
                 longer = [prefix(s, known, 2, prefix_length(len(s), threshold, must_share(len(s)))) for s in found]
                 first = [prefix(s, known, 2, prefix_length(len(s), threshold)) for s in found]
                 # A similar set may be smaller, and its prefix made for fewer common elements.
                 needed = [must_share(-(-threshold * len(s) // 100)) for s in found]
                 yield pd.DataFrame({"node": part["node"], "one": part["component"], "typical": common, "n": [len(s) for s in found], "needed": needed,
                                     "found": [s.tobytes() for s in found], "first": [x.view(np.int64) for x in first],
-                                    "further": [np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(longer, first)]})[same]
+                                    "further": [np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(longer, first)]})
 
-    texts = docs.join(chosen, "doc_id").select("node", "component", "text")
+    texts = docs.join(chosen, "row").select("node", "component", "text")
     stored = materialise(texts.mapInPandas(sets, "node long, one long, typical double, n int, needed long, found binary, first array<long>, further array<long>"), "shingle-sets")
 
     def second_order(alive: DataFrame, elements: Column) -> DataFrame:
         each = stored.join(alive, "node", "left_semi").select("one", "node", F.explode(elements).alias("token"))
-        return materialise(_share_prefix(each.select(F.lit(0).alias("kind"), F.xxhash64("one", "token").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"))), "second-prefixes")
+        return materialise(_share_prefix(each.select(F.lit(0).alias("kind"), F.xxhash64("one", "token").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"), F.lit(0).alias("id"))), "second-prefixes")
 
     alive = stored.select("node")
     for _ in range(2):
@@ -270,22 +284,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
 
     more = blocks.groupBy("one", "two", "r", "c").applyInPandas(compare, "a long, b long")
     final = materialise(connected_components(links.unionByName(more)), "components")
-    # The smallest doc_id of each component, and then of each node.
-    named = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least")).join(final, "node", "left").withColumn(
+    # The row with the smallest doc_id of each component, and then of each node.
+    named = members.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("least")).join(final, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     named = materialise(named, "named")
-    least = materialise(named.groupBy("component").agg(F.min("least").alias("component_id")), "least")
-    nodes = materialise(named.join(least, "component").select("node", "component_id"), "labels")
+    least = materialise(named.groupBy("component").agg(F.min("least").alias("least")), "least")
+    nodes = materialise(named.drop("least").join(least, "component").select("node", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("first")), "labels")
     return members.join(nodes, "node", "left").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
+        "row", ((F.col("n_shingles") == 0) | (F.col("row") == F.col("first"))).alias("kept"), "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> DataFrame:
     """One row of each group of similar ``docs``, that with the smallest doc_id, with all columns.
 
-    Documents without words stay. Of repeated rows with one doc_id, one stays.
+    Documents without words stay. Of rows with equal id and text, one stays.
     """
-    kept = near_duplicates(docs, size, threshold).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("_id"))
-    return packed.join(kept, "_id", "left_semi").dropDuplicates(["_id"]).select("doc.*")
+    kept = _grouped(docs, size, threshold).where("kept").select(F.col("row").alias("_row")).distinct()
+    packed = docs.select(F.struct("*").alias("doc"), _row_key().alias("_row"))
+    return packed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("doc.*")

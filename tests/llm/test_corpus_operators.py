@@ -94,6 +94,18 @@ def test_near_duplicates_find_extended_copies(spark, family):
     assert found == similar_components(dict(rows))
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    # Made-up texts without anything in common but two near copies.
+    text = lambda i: " ".join(f"{chr(97 + i)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60))
+    rows = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(3)), (7, text(4) + " more"), (8, text(4)), (2 ** 60 + 1, text(5))]
+    data = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    found = lambda kept: sorted((r.text, r.doc_id) for r in kept.collect())
+    expected = sorted((t, i) for i, t in rows)
+    assert found(language_id.drop_unidentified(data, language_id.train(data))) == expected
+    assert found(exact_dedup.drop_exact_duplicates(data.union(data))) == expected
+    assert found(near_duplicates.drop_near_duplicates(data.union(data))) == [x for x in expected if x[1] != 8]
+
+
 def test_repeated_passages_are_cut_to_the_byte(docs, nothing):
     texts = {i: t.encode() for i, t in by_id(docs).items()}
     seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
