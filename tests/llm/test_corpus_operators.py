@@ -135,6 +135,14 @@ def test_mixture_meets_its_targets_with_whole_copies(docs, nothing):
     assert mixture.mix_sources(nothing).count() == 0
 
 
+def test_mixture_answers_for_rows_with_one_or_no_id(spark):
+    n = 300_000
+    same = spark.range(n).select(F.lit(7).cast("long").alias("doc_id"), F.lit("a b").alias("text"), F.when(F.col("id") % 100 > 0, "x").otherwise("y").alias("source"))
+    assert mixture.mix_sources(same).count() == n
+    none = same.limit(1000).withColumn("doc_id", F.lit(None).cast("long"))
+    assert mixture.take_mix(none).count() == mixture.mix_sources(none).agg(F.sum("copies")).first()[0] > 0
+
+
 _texts = {}
 
 
