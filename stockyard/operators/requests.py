@@ -195,8 +195,9 @@ def cancel_requests(t: Tables) -> JobResult:
     reqs = _apply_updates(t.user_requests, done.select(F.col("request_id").alias("id"),
                           F.lit("cancelled").alias("status"), to_ntz("ts").alias("updated_at")),
                           "id", ["status", "updated_at"])
+    rejects = report.filter(F.col("outcome") != "cancelled").select("command_id", "request_id", F.col("outcome").alias("reason"))
     return JobResult(report, tables={"user_requests": reqs, "equipment_units": units,
-                                     "equipment": recount_available(t, units, freed)})
+                                     "equipment": recount_available(t, units, freed)}, rejects=rejects)
 
 
 def delete_requests(t: Tables) -> JobResult:
@@ -218,11 +219,12 @@ def delete_requests(t: Tables) -> JobResult:
                       F.when(is_del, F.coalesce("_l", F.lit(0))).otherwise(0).cast("bigint").alias("lines_removed")))
     units = set_unit_status(t, freed.select("unit_id", F.lit("available").alias("status")).distinct())
     gone = deleted.select(F.col("request_id").alias("id"))
+    rejects = report.filter(F.col("outcome") != "deleted").select("command_id", "request_id", F.col("outcome").alias("reason"))
     return JobResult(report, tables={
         "user_requests": t.user_requests.join(gone, "id", "left_anti"),
         "user_request_items": t.user_request_items.join(deleted.select("request_id"), "request_id", "left_anti"),
         "equipment_units": units,
-        "equipment": recount_available(t, units, freed)})
+        "equipment": recount_available(t, units, freed)}, rejects=rejects)
 
 
 def _blank_to_null(c: Column) -> Column:

@@ -6,7 +6,9 @@ fulfilled, fulfilled before received, received before returned and completed),
 and each job sees the tables as the previous phases left them. A phase whose
 actions do not occur in the batch is skipped. After every phase the tables it
 changed are written to the batch folder and read back, which cuts the plan
-lineage so the batch stays a sequence of short plans.
+lineage so the batch stays a sequence of short plans. Commands that a phase refuses are
+written beside its tables as ``rejects.parquet``, and those with an unknown action or a
+broken payload to a file of that name in the batch folder.
 
 The batch ends by writing a manifest: for every table, the location of its latest
 snapshot (a phase output of this batch, or the snapshot the batch started from).
@@ -32,6 +34,7 @@ PHASES = [
     ("create_requests", requests.create_requests, ["create_request"]),
     ("create_direct_manifests", requests.create_direct_manifests, ["direct_manifest"]),
     ("current_settings", intake.current_settings, ["save_permissions"]),
+    ("pick_lists", intake.pick_lists, ["upsert_name"]),
     ("add_stock", stock.add_stock, ["add_stock"]),
     ("add_units", stock.add_units, ["add_unit"]),
     ("remove_units", stock.remove_units, ["remove_unit"]),
@@ -90,6 +93,7 @@ def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: Dat
     batch_commands = spark.read.schema(ALL_TABLES["command_log"]).parquet(f"{base}/commands")
     counts = {r.action: r.n for r in batch_commands.groupBy("action").agg(F.count("*").alias("n")).collect()}
     current = tables.replace(command_log=batch_commands, commands_distinct=True)
+    intake.ingest_commands(current).rejects.write.mode("overwrite").parquet(f"{base}/rejects.parquet")
     locations = dict(source_locations or {})
     summary = []
     for step, (name, job, actions) in enumerate(PHASES):
@@ -102,7 +106,8 @@ def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: Dat
             if table in ALL_TABLES:
                 changed[table] = current[table].unionByName(df, allowMissingColumns=True)
         written = {table: f"{base}/phase={step:02d}/{table}.parquet" for table in changed}
-        _write_all(changed, written)
+        refused = {} if result.rejects is None else {"rejects": result.rejects}
+        _write_all(changed | refused, written | {"rejects": f"{base}/phase={step:02d}/rejects.parquet"})
         for table, location in written.items():
             locations[table] = location
             changed[table] = spark.read.schema(ALL_TABLES[table]).parquet(location)

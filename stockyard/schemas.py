@@ -103,6 +103,9 @@ INSPECTION_IMAGES = _schema(
     ("id", S), ("request_id", L), ("filename", S), ("mimetype", S), ("data", BinaryType()),
     ("created_at", TS))
 
+PICK_LISTS = _schema(
+    ("list", S), ("category", S), ("name", S), ("first_command_id", S), ("created_at", COMMAND_LOG["ts"].dataType))
+
 # The twelve tables every dataset carries, with their declared schemas.
 DOMAIN_TABLES = {
     "users": USERS,
@@ -125,6 +128,7 @@ DERIVED_TABLES = {
     "requisitions": REQUISITIONS,
     "requisition_items": REQUISITION_ITEMS,
     "inspection_images": INSPECTION_IMAGES,
+    "pick_lists": PICK_LISTS,
 }
 
 ALL_TABLES = {**DOMAIN_TABLES, **DERIVED_TABLES}

@@ -45,3 +45,18 @@ def test_request_lifecycle_in_one_batch(spark):
     assert snap.maintenance_records.count() == 1
     [eq] = snap.equipment.collect()
     assert eq.available_quantity == 1
+
+
+def test_pick_lists_are_kept_and_refused_commands_recorded(spark):
+    upsert = lambda cid, seq, name: command(cid, seq, "2024-01-02 09:00", "upsert_name", None, {"list": "brand", "name": name})
+    first = tables(spark, command_log=[
+        upsert("a", 1, "Acme"), command("b", 2, "2024-01-02 09:00", "add_stock", None, {"stock_item_id": 99, "quantity": 1}),
+        command("c", 3, "2024-01-02 09:00", "cancel_request", 77, {}), command("d", 4, "2024-01-02 09:00", "ping", None, {})])
+    out = tempfile.mkdtemp(prefix="stockyard-batch-test-")
+    apply_command_batch(spark, first, first.command_log, out, 0)
+    refused = {r.command_id for r in spark.read.parquet(f"{out}/batch_id=0/phase=*/rejects.parquet", f"{out}/batch_id=0/rejects.parquet").select("command_id").collect()}
+    assert refused == {"b", "c", "d"}
+    second = tables(spark, command_log=[upsert("e", 5, "Acme"), upsert("f", 6, "Bolt")])
+    apply_command_batch(spark, read_snapshot(spark, f"{out}/batch_id=0"), second.command_log, out, 1)
+    kept = read_snapshot(spark, f"{out}/batch_id=1").pick_lists.collect()
+    assert {(r.list, r.name, r.first_command_id) for r in kept} == {("brand", "Acme", "a"), ("brand", "Bolt", "f")}
