@@ -12,12 +12,15 @@ from stockyard.llm.language_id import held_out, identify, train
 from stockyard.llm.mixture import mix_sources
 from stockyard.llm.near_duplicates import near_duplicates
 from stockyard.llm.packing import pack_documents
+from stockyard.llm.periodic_runs import find_periodic_runs
 from stockyard.llm.pii import KINDS, find_personal_data, span_list
 from stockyard.llm.repeated_passages import remove_repeated
+from stockyard.llm.repeated_windows import remove_known_passages
 from stockyard.llm.sharding import shard_documents
 from stockyard.llm.token_pages import documents_of, read_token_pages, write_token_pages
 from stockyard.llm.tokens import tokenizer_path
 from stockyard.llm.vector_search import quantise, top_k
+from stockyard.llm.whitening import whiten
 from stockyard.session import scratch_path
 
 
@@ -83,4 +86,33 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur elsewhere too."""
-    return remove_repeated(_documents(spark, sf_dir)).drop("kept")
+    return remove_repeated(_documents(spark, sf_dir)).drop("kept").withColumn("has_repeats", F.col("n_removed") > 0)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all embeddings, each with unit variance."""
+    damaged = "embedding is null or exists(embedding, c -> c is null or isnan(c) or abs(c) = double('infinity'))"
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").where(f"not ({damaged})").select(
+        F.col("vec_id").alias("id"), F.expr("transform(embedding, c -> floor(64 * double(c)) + 1000000)").alias("v"))
+    white, fit = whiten(vectors, 32)
+    count, explained, error = (fit.n, fit.explained.tolist(), fit.identity_error) if fit else (0, [], 0.0)
+    return white.select(F.col("id").alias("vec_id"), F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place") + 1).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one with most repetitions, and digests of all runs and of the rest."""
+    more = "a.length * b.period - b.length * a.period"
+    order = f"case when {more} != 0 then int(sign(-({more}))) when a.start != b.start then int(sign(a.start - b.start)) else int(sign(a.period - b.period)) end"
+    found = find_periodic_runs(docs).withColumn("top", F.expr(f"try_element_at(array_sort(runs, (a, b) -> {order}), 1)"))
+    lines = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+                        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def known_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 or more words that earlier ones hold."""
+    found = remove_known_passages(_documents(spark, sf_dir))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256", (F.col("n_removed") > 0).alias("has_repeats"))

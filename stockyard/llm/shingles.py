@@ -10,8 +10,9 @@ import numpy as np
 
 SLICE = 1 << 20   # bytes hashed at once, to bound memory for very long texts
 _rng = np.random.default_rng(20240229)   # fixed, so that hashes agree between workers and runs
-_BYTE = _rng.integers(0, 1 << 64, 256, np.uint64)
-_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+EXACT = _rng.integers(0, 1 << 64, 256, np.uint64)   # a value for each byte
+FOLDED = EXACT.copy()                               # the same with A to Z as a to z
+FOLDED[ord("A"):ord("Z") + 1] = EXACT[ord("a"):ord("z") + 1]
 _SPACE = np.zeros(257, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -25,7 +26,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(data: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of each word of a byte array."""
     space = np.concatenate([[True], _SPACE[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
@@ -35,7 +36,7 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(data)) - np.repeat(np.concatenate([[0], starts[1:]]), np.diff(np.concatenate([[0], starts[1:], [len(data)]])))
     longest = int((ends - starts).max())
     powers = np.multiply.accumulate(np.full(longest, _BASE))
-    values = np.where(space[1:-1], np.uint64(0), _BYTE[data] * powers[np.clip(place, 0, longest - 1)])
+    values = np.where(space[1:-1], np.uint64(0), letters[data] * powers[np.clip(place, 0, longest - 1)])
     return mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64)), starts
 
 
@@ -60,25 +61,30 @@ def _slices(texts: list[bytes]):
         yield group
 
 
-def shingle_lists(texts: list[str | None], size: int = 5) -> list[np.ndarray]:
-    """The shingle hashes of each text in order, repeats included."""
+def word_hashes(texts: list[str | None], letters: np.ndarray = EXACT) -> list[np.ndarray]:
+    """The hash of each word of each text, in order."""
     words: list[list[np.ndarray]] = [[] for _ in texts]
     for group in _slices([(t or "").encode("utf-8", "surrogatepass") for t in texts]):
         data = np.frombuffer(b" ".join(t for _, t in group), np.uint8)
-        hashes, starts = _hash_words(data)
+        hashes, starts = _hash_words(data, letters)
         ends = np.cumsum([len(t) + 1 for _, t in group])
         for (i, _), part in zip(group, np.split(hashes, np.searchsorted(starts, ends[:-1]))):
             words[i].append(part)
-    result = []
-    for parts in words:
-        w = np.concatenate(parts) if len(parts) != 1 else parts[0]
-        k = min(size, len(w))
-        n = len(w) - k + 1 if k else 0
-        h = np.full(n, k, np.uint64)
-        for j in range(k if n else 0):
-            h += w[j:j + n] * _ORDER[j]
-        result.append(mix(h))
-    return result
+    return [np.concatenate(parts) if len(parts) != 1 else parts[0] for parts in words]
+
+
+def sequences(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` words that start at each word; none if there are fewer."""
+    n = max(0, len(words) - size + 1) if size else 0
+    h = np.full(n, size, np.uint64)
+    for j in range(size if n else 0):
+        h += words[j:j + n] * _ORDER[j]
+    return mix(h)
+
+
+def shingle_lists(texts: list[str | None], size: int = 5) -> list[np.ndarray]:
+    """The shingle hashes of each text in order, repeats included."""
+    return [sequences(w, min(size, len(w))) for w in word_hashes(texts, FOLDED)]
 
 
 def shingle_sets(texts: list[str | None], size: int = 5) -> list[np.ndarray]:
