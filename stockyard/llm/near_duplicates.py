@@ -1,20 +1,16 @@
 """Documents whose sets of word shingles have a Jaccard similarity above a threshold.
 
-Two such documents must share one of the first few elements of their sets under any order of
-all shingles, if "few" is the part that the threshold lets them differ in. Several orders are
-used, and only documents that share such a prefix element under every one of them meet:
-
-1. A sketch of fixed size counts all shingles, so that every order can put rare ones first
-   and common passages last.
-2. Documents with equal sets become one node. Under the first order, nodes that share a
-   prefix element are joined into groups; most documents share none and are done.
-3. The rest are compared within their group under a second order, by longer prefixes. A prefix
-   with k further elements holds the first k + 1 common elements of two similar sets, whatever
-   the order: no more of a set's elements can precede them than the threshold lets differ. So
-   nodes that share fewer with all others of their group are done as well. That leaves further
-   elements without a partner, so they are counted twice. Only nodes that are together in the
-   groupings of both orders meet.
-4. In each group all nodes are compared with the most typical one. Those similar to it are
+Documents with equal sets become one node. Of a set with a similar partner, at least the
+threshold's part occurs in other sets too. So the first step finds, for every node, how many of
+its shingles do (see ``packets``), and most nodes are done. The others meet by prefixes:
+
+1. How common each of their shingles is gives the first global order, rare ones first. Two
+   similar sets share one of the first few elements under any order of all shingles, if "few"
+   is the part that the threshold lets them differ in. Nodes that share such an element are
+   joined into groups.
+2. Within a group the same is done under a second global order. Only nodes that are together
+   in the groupings of both orders meet.
+3. In each group all nodes are compared with the most typical one. Those similar to it are
    connected. Each of the others is compared with all nodes of its group, in blocks of
    bounded size. No link between two components can be missed, since at most one of its two
    ends was similar to the typical node and the other end has been compared with everything.
@@ -32,128 +28,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.components import connected_components
-from stockyard.llm.shingles import mix, shingle_lists, shingle_sets
+from stockyard.llm.packets import NOBODY, PACKET, answers, bucket_of, meet, pieces, questions, repeated
+from stockyard.llm.shingles import mix, shingle_sets
 from stockyard.llm.tables import materialise, shuffle_partitions
 
-SKETCH_BITS = 20        # the sketch has 2^20 counters; raise it with the corpus
-CHUNKS = 64             # rows the sketch travels in
-BLOCK_SHINGLES = 1 << 19
-TEXTS = 512             # texts handled at once
-POSTING = "kind int, a long, b long, n int, id long"
+BLOCK_SHINGLES = 1 << 19    # shingles stored in one row, or compared at once
+CLASS_BITS = 58             # an element's place in the first order: 6 bits tell how common it is, the others are its hash
+_HASH = np.uint64((1 << CLASS_BITS) - 1)
 
 
-def _pieces(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    for i in range(0, len(batch), TEXTS):
-        yield batch[i:i + TEXTS]
-
-
-def shingle_sketch(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles fall on each of 2^SKETCH_BITS counters, over all documents."""
-    width = (1 << SKETCH_BITS) // CHUNKS
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            for part in _pieces(batch):
-                found = np.concatenate(shingle_lists(part["text"].tolist(), size))
-                total += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
-        if total.any():
-            yield pd.DataFrame({"chunk": range(CHUNKS), "counts": [total[i * width:(i + 1) * width].astype("<i8").tobytes() for i in range(CHUNKS)]})
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, counts in zip(batch["chunk"].tolist(), batch["counts"]):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, "<i8")
-        if sums:
-            yield pd.DataFrame({"chunk": list(sums), "counts": [x.tobytes() for x in sums.values()]})
-
-    schema = "chunk int, counts binary"
-    # Each task adds up what it reads, so the driver gets a few megabytes from a few tasks.
-    parts = docs.select("text").mapInPandas(count, schema).repartition(CHUNKS, "chunk").mapInPandas(add, schema).collect()
-    sketch = np.zeros(1 << SKETCH_BITS, np.int64)
-    for r in parts:
-        sketch[r["chunk"] * width:(r["chunk"] + 1) * width] = np.frombuffer(r["counts"], "<i8")
-    return sketch
-
-
-def rarity(sketch: np.ndarray) -> np.ndarray:
-    """A class per counter, 0 for those that show nothing but the usual load, higher for common shingles."""
-    load = np.median(sketch)
-    excess = (sketch - load) / (3 * np.sqrt(load) + 1)
-    return np.clip(np.ceil(np.log2(np.maximum(excess, 0.5)) + 1), 0, 15).astype(np.uint64)
-
-
-def must_share(size: int) -> int:
-    """How many common elements the longer prefix of a set of this size is made for."""
-    return 1 + size // 4
-
-
-def prefix_length(size: int, threshold: int, shared: int = 1) -> int:
-    """How many first elements of a set hold the first ``shared`` that it has in common with any similar set."""
-    return min(size, size - -(-threshold * size // 100) + shared)
-
-
-def prefix(found: np.ndarray, classes: np.ndarray, order: int, keep: int) -> np.ndarray:
-    """The first ``keep`` elements of a set, themselves unordered: rare ones first, then by hash (order 1) or against it (2)."""
-    if keep >= len(found):
-        return found
-    spread = mix(found)
-    rank = ((spread if order == 1 else ~spread) >> np.uint64(4)) | (classes[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] << np.uint64(60))
-    return found[np.argpartition(rank, keep - 1)[:keep]]
+def _node(found: np.ndarray) -> int:
+    """One number for a whole set, 0 for an empty one."""
+    return int(mix(np.array([np.add.reduce(mix(found + np.uint64(1))) ^ np.uint64(len(found))]))[0].astype(np.int64)) if len(found) else 0
 
 
-def _node(found: np.ndarray) -> int:
-    """One number for a whole set."""
-    return int(mix(np.array([np.add.reduce(mix(found + np.uint64(1))) ^ np.uint64(len(found))]))[0].astype(np.int64))
+def in_first_order(hashes: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Elements by rising frequency, in steps of a quarter, then by hash."""
+    level = np.minimum(np.round(3 * np.log2(frequency)), 63).astype(np.uint64)
+    return (level << np.uint64(CLASS_BITS)) | (hashes >> np.uint64(64 - CLASS_BITS))
 
 
-def _first_of_each(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
-    """Distinct tokens, one node for each, and rows that say what the others have to do with it.
+def in_second_order(elements: np.ndarray) -> np.ndarray:
+    """Elements by much coarser steps of frequency, then against their hash."""
+    return ((elements >> np.uint64(CLASS_BITS)) // np.uint64(6) << np.uint64(CLASS_BITS)) | (~elements & _HASH)
 
-    Rows of kind 1 are edges from the other nodes to that one, rows of kind 3 the number of
-    tokens that a node shares.
-    """
-    by = np.lexsort((nodes, tokens))
-    tokens, nodes = tokens[by], nodes[by]
-    new = np.concatenate([[True], tokens[1:] != tokens[:-1]])[:len(tokens)]
-    leaders = nodes[new][np.cumsum(new) - 1]
-    edges = np.stack([nodes, leaders], 1)[nodes != leaders]
-    edges = np.unique(edges, axis=0) if len(edges) else edges
-    common = ~new | ~np.concatenate([new[1:], [True]])[:len(new)]
-    sharing, counts = np.unique(nodes[common], return_counts=True)
-    rows = pd.DataFrame({"kind": np.repeat([1, 3], [len(edges), len(sharing)]), "a": np.concatenate([edges[:, 0], sharing]),
-                         "b": np.concatenate([edges[:, 1], np.zeros(len(sharing), np.int64)]), "n": np.concatenate([np.zeros(len(edges), np.int64), counts]), "id": 0})
-    return tokens[new], nodes[new], rows
-
-
-def _share_prefix(postings: DataFrame) -> DataFrame:
-    """Turn rows (kind, a, b, n, id) into edges and counts: kind 0 is token a of node b, other kinds pass through.
-
-    Partitions are sorted by token, so only the current token's first node is remembered. It
-    is counted once more with the next batch: counts may be too high, never too low.
-    """
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        for batch in batches:
-            own = batch[batch["kind"] == 0]
-            tokens, nodes, rows = _first_of_each(np.concatenate([last[0], own["a"].to_numpy(np.int64)]), np.concatenate([last[1], own["b"].to_numpy(np.int64)]))
-            last = (tokens[-1:], nodes[-1:])
-            yield batch[batch["kind"] != 0]
-            yield rows
 
-    spread = postings.repartition(shuffle_partitions(postings), "a").sortWithinPartitions("kind", "a")
-    return spread.mapInPandas(join, POSTING)
+def _share_element(postings: DataFrame) -> DataFrame:
+    """Components of the nodes in ``postings`` (token, node) that share a token; nodes that share none are left out."""
+    least = postings.groupBy("token").agg(F.min("node").alias("a"), F.count("*").alias("nodes")).where("nodes > 1").select("token", "a")
+    return connected_components(postings.join(least, "token").where("node != a").select("a", F.col("node").alias("b")))
 
 
-def _compare(sets: list[np.ndarray], nodes: np.ndarray, ask: np.ndarray, threshold: int) -> np.ndarray:
+def _compare(sets: list[np.ndarray], sizes: np.ndarray, nodes: np.ndarray, ask: np.ndarray, threshold: int) -> np.ndarray:
     """Edges (rows of two nodes) that connect each asking node with every similar one, without repeats inside a component."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    known = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), known)
     tokens, which = np.unique(np.concatenate(sets), return_inverse=True)
     by = np.argsort(which, kind="stable")
     owner, begin = owner[by], np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(tokens)))])
-    offset = np.concatenate([[0], np.cumsum(sizes)])
+    offset = np.concatenate([[0], np.cumsum(known)])
     edges, root = [], np.arange(len(sets))
     for i in np.flatnonzero(ask):
         own = which[offset[i]:offset[i + 1]]
@@ -184,86 +97,127 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
     return _grouped(docs, size, threshold).select("doc_id", "n_shingles", "component_id")
 
 
+def _shared_shingles(docs: DataFrame, size: int, buckets: int) -> DataFrame:
+    """Nodes (key) and how many (n) of their shingles occur in other nodes too; copies of a node may count twice."""
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in pieces(batches):
+            sets = {_node(s): s for s in shingle_sets(part["text"].tolist(), size)}
+            keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in sets.values()])
+            hashes = np.concatenate(list(sets.values()))
+            by, first, counts = repeated(hashes)
+            yield answers(keys[by[np.repeat(counts > 1, counts)]], None, buckets)
+            once = hashes[by[first]]
+            yield questions(bucket_of(once, buckets), once.astype("<u4"), np.where(counts > 1, NOBODY, keys[by[first]]), buckets)
+
+    def elsewhere(bucket: int, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, None]:
+        by, first, counts = repeated(hashes)
+        several = np.minimum.reduceat(keys[by], first) != np.maximum.reduceat(keys[by], first)
+        hit = np.zeros(len(hashes), bool)
+        hit[by] = np.repeat(several, counts)
+        return hit, None
+
+    return meet(docs.select("text").mapInPandas(ask, PACKET), buckets, "<u4", elsewhere).select("key", "n")
+
+
+def _ordered_sets(texts: DataFrame, size: int, threshold: int, buckets: int) -> DataFrame:
+    """The sets of ``texts`` (node, text) without elements no other set has, and their prefixes under both orders."""
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(nodes: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
+            return pd.DataFrame({"key": nodes[:1], "nodes": [np.array(nodes, "<i8").tobytes()], "sizes": [np.array([len(s) for s in sets], "<i8").tobytes()],
+                                 "hashes": [np.concatenate(sets).tobytes()]})
+        for part in pieces(batches):
+            nodes, sets, held = [], [], 0
+            for node, found in zip(part["node"].tolist(), shingle_sets(part["text"].tolist(), size)):
+                nodes.append(node), sets.append(found)
+                held += len(found)
+                if held > BLOCK_SHINGLES:
+                    yield rows(nodes, sets)
+                    nodes, sets, held = [], [], 0
+            if nodes:
+                yield rows(nodes, sets)
+
+    stored = materialise(texts.mapInPandas(store, "key long, nodes binary, sizes binary, hashes binary"), "shingle-sets")
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, hashes in zip(batch["key"].tolist(), batch["hashes"]):
+                once = np.unique(np.frombuffer(hashes, "<u8"))
+                yield questions(bucket_of(once, buckets), once, np.full(len(once), key, np.int64), buckets)
+
+    def frequency(bucket: int, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by, first, counts = repeated(hashes)
+        often = np.zeros(len(hashes), np.int64)
+        often[by] = np.repeat(counts, counts)
+        return often > 1, in_first_order(hashes, often).view(np.int64)
+
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for nodes, sizes, hashes, found in zip(batch["nodes"], batch["sizes"], batch["hashes"], batch["found"]):
+                nodes, sizes, hashes = np.frombuffer(nodes, "<i8"), np.frombuffer(sizes, "<i8"), np.frombuffer(hashes, "<u8")
+                by, first, counts = repeated(hashes)
+                # Elements of this row alone go by their frequency in it, all others by the number of rows that have them.
+                elements, often = np.zeros(len(hashes), np.uint64), np.repeat(counts, counts)
+                elements[by] = np.where(often > 1, in_first_order(hashes[by], often), np.uint64(0))
+                known = np.frombuffer(found or b"", "<u8")
+                known = known[np.argsort(known & _HASH)]
+                at = np.minimum(np.searchsorted(known & _HASH, hashes >> np.uint64(64 - CLASS_BITS)), max(len(known) - 1, 0))
+                if len(known):
+                    elements = np.where(known[at] & _HASH == hashes >> np.uint64(64 - CLASS_BITS), known[at], elements)
+                rows = []
+                for node, n, own in zip(nodes.tolist(), sizes.tolist(), np.split(elements, np.cumsum(sizes)[:-1])):
+                    own = np.sort(own[own > 0])
+                    prefix = len(own) + 1 - -(-threshold * n // 100)
+                    if prefix > 0:
+                        typical = float((own >> np.uint64(CLASS_BITS)).sum()) / n
+                        second = own[np.argpartition(in_second_order(own), prefix - 1)[:prefix]] if prefix < len(own) else own
+                        rows.append((node, n, typical, own.tobytes(), own[:prefix].view(np.int64), second.view(np.int64)))
+                yield pd.DataFrame(rows, columns=["node", "n", "typical", "found", "first", "second"])
+
+    often = meet(stored.select("key", "hashes").mapInPandas(ask, PACKET), buckets, "<u8", frequency).select("key", "found")
+    return materialise(stored.join(often, "key", "left").select("nodes", "sizes", "hashes", "found").mapInPandas(
+        order, "node long, n long, typical double, found binary, first array<long>, second array<long>"), "ordered-sets")
+
+
 def _grouped(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """The rows of :func:`near_duplicates` with ``row``, their key, and ``kept``, true for one key of each component."""
-    spark = docs.sparkSession
+    buckets = shuffle_partitions(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row"))
-    # Missing ids travel as a kind of their own, as pandas has no missing integers.
-    numbered = docs.select("text", "row", F.coalesce("doc_id", F.lit(0)).alias("id"), F.when(F.col("doc_id").isNull(), 4).otherwise(2).alias("kind"))
-    classes = spark.sparkContext.broadcast(rarity(shingle_sketch(docs, size)).astype(np.uint8))  # 1 MB
 
-    def first_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = classes.value.astype(np.uint64)
-        for batch in batches:
-            nodes, sizes, tokens = [], [], {}
-            for part in _pieces(batch):
-                for found in shingle_sets(part["text"].tolist(), size):
-                    node = _node(found) if len(found) else 0
-                    nodes.append(node), sizes.append(len(found))
-                    if len(found) and node not in tokens:
-                        tokens[node] = prefix(found, known, 1, prefix_length(len(found), threshold)).view(np.int64)
-            yield pd.DataFrame({"kind": batch["kind"].to_numpy(), "a": batch["row"].to_numpy(), "b": nodes, "n": sizes, "id": batch["id"].to_numpy()})
-            if tokens:
-                owner = np.repeat(np.fromiter(tokens, np.int64, len(tokens)), [len(x) for x in tokens.values()])
-                first, node, rows = _first_of_each(np.concatenate(list(tokens.values())), owner)
-                near = np.argsort(node, kind="stable")  # repeated nodes side by side compress well
-                yield pd.DataFrame({"kind": 0, "a": first[near], "b": node[near], "n": 0, "id": 0})
-                yield rows
-
-    # Rows of kinds 2 and 4 say which document is which node; they need no shuffle of their own.
-    result = materialise(_share_prefix(numbered.mapInPandas(first_order, POSTING)).where("kind != 3"), "shingle-prefixes")
-    members = result.where("kind in (2, 4)").select(F.col("b").alias("node"), F.col("a").alias("row"), F.when(F.col("kind") == 2, F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"))
-    groups = materialise(connected_components(result.where("kind = 1").select("a", "b")), "first-groups")
-
-    # One document stands for each node that has company.
-    chosen = materialise(members.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")).join(groups, "node"), "chosen")
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, done = classes.value.astype(np.uint64), set()
-        for batch in batches:
-            batch = batch[~batch["node"].duplicated() & ~batch["node"].isin(done)]  # equal rows
-            done.update(batch["node"].tolist())
-            for part in _pieces(batch):
-                found = shingle_sets(part["text"].tolist(), size)
-                common = [float(known[(s >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].mean()) if len(s) else 0.0 for s in found]
-                longer = [prefix(s, known, 2, prefix_length(len(s), threshold, must_share(len(s)))) for s in found]
-                first = [prefix(s, known, 2, prefix_length(len(s), threshold)) for s in found]
-                # A similar set may be smaller, and its prefix made for fewer common elements.
-                needed = [must_share(-(-threshold * len(s) // 100)) for s in found]
-                yield pd.DataFrame({"node": part["node"], "one": part["component"], "typical": common, "n": [len(s) for s in found], "needed": needed,
-                                    "found": [s.tobytes() for s in found], "first": [x.view(np.int64) for x in first],
-                                    "further": [np.setdiff1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(longer, first)]})
-
-    texts = docs.join(chosen, "row").select("node", "component", "text")
-    stored = materialise(texts.mapInPandas(sets, "node long, one long, typical double, n int, needed long, found binary, first array<long>, further array<long>"), "shingle-sets")
-
-    def second_order(alive: DataFrame, elements: Column) -> DataFrame:
-        each = stored.join(alive, "node", "left_semi").select("one", "node", F.explode(elements).alias("token"))
-        return materialise(_share_prefix(each.select(F.lit(0).alias("kind"), F.xxhash64("one", "token").alias("a"), F.col("node").alias("b"), F.lit(0).alias("n"), F.lit(0).alias("id"))), "second-prefixes")
-
-    alive = stored.select("node")
-    for _ in range(2):
-        shared = second_order(alive, F.concat("first", "further")).where("kind = 3").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("shared"))
-        alive = materialise(stored.select("node", "needed").join(shared, "node").where("shared >= needed").select("node"), "alive")
-    second = second_order(alive, F.col("first"))
-    both = stored.drop("first", "further", "needed").join(
-        connected_components(second.where("kind = 1").select("a", "b")).withColumnRenamed("component", "two"), "node")
-    both = materialise(both, "candidates")
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in pieces(batches):
+            sets = shingle_sets(part["text"].tolist(), size)
+            yield part[["row", "id", "missing"]].assign(node=[_node(s) for s in sets], n_shingles=[len(s) for s in sets])
+
+    # Missing ids travel as a flag, as pandas has no missing integers.
+    numbered = docs.select("text", "row", F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("missing"))
+    members = materialise(numbered.mapInPandas(describe, "row long, id long, missing boolean, node long, n_shingles long"), "shingle-nodes").select(
+        "row", F.when(~F.col("missing"), F.col("id")).alias("doc_id"), "node", "n_shingles")
+
+    shared = materialise(_shared_shingles(docs, size, buckets), "shared-shingles")
+    nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
+    alive = materialise(nodes.join(shared.select(F.col("key").alias("node"), F.col("n").alias("shared")), "node").where(
+        f"100 * shared >= {int(threshold)} * n").select("node", "row"), "alive")
+    stored = _ordered_sets(docs.join(alive, "row").select("node", "text").dropDuplicates(["node"]), size, threshold, buckets)
+
+    groups = _share_element(stored.select("node", F.explode("first").alias("token"))).withColumnRenamed("component", "one")
+    grouped = materialise(stored.drop("first").join(groups, "node"), "first-groups")
+    second = _share_element(grouped.select("node", "one", F.explode("second").alias("token")).select("node", F.xxhash64("one", "token").alias("token")))
+    both = materialise(grouped.drop("second").join(second.withColumnRenamed("component", "two"), "node"), "candidates")
 
     # Compare everything with the most typical node of its group.
     leaders = materialise(both.groupBy("one", "two").agg(F.max(F.struct("typical", "node")).alias("top"), F.count("*").alias("nodes"), F.sum("n").alias("shingles")).where("nodes > 1"), "groups")
     leading = materialise(leaders.select("one", "two", "shingles", F.col("top.node").alias("leader")).join(
-        both.select(F.col("node").alias("leader"), F.col("found").alias("leading")), "leader"), "leaders")
+        both.select(F.col("node").alias("leader"), F.col("found").alias("leading"), F.col("n").alias("leading_n")), "leader"), "leaders")
 
     def with_leader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             a = [np.frombuffer(x, np.uint64) for x in batch["found"]]
             b = [np.frombuffer(x, np.uint64) for x in batch["leading"]]
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], np.int64)
-            union = np.array([len(x) + len(y) for x, y in zip(a, b)], np.int64) - common
+            union = (batch["n"] + batch["leading_n"]).to_numpy(np.int64) - common
             yield batch[["node", "leader", "one", "two", "n", "shingles"]].assign(similar=100 * common >= threshold * union)
 
-    met = materialise(both.join(leading, ["one", "two"]).select("node", "leader", "one", "two", "n", "shingles", "found", "leading").mapInPandas(
+    met = materialise(both.join(leading, ["one", "two"]).select("node", "leader", "one", "two", "n", "shingles", "found", "leading", "leading_n").mapInPandas(
         with_leader, "node long, leader long, one long, two long, n int, shingles long, similar boolean"), "compared")
     links = met.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
@@ -271,15 +225,15 @@ def _grouped(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     left = materialise(met.where("not similar").groupBy("one", "two").agg(F.sum("n").alias("asking"), F.max("shingles").alias("shingles")).select(
         "one", "two", F.ceil(F.col("asking") / BLOCK_SHINGLES).cast("int").alias("rows"), F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("columns")), "left")
     asking = met.select("node", F.col("similar"))
-    open_nodes = materialise(both.select("one", "two", "node", "found").join(left, ["one", "two"]).join(asking, "node"), "open")
+    open_nodes = materialise(both.select("one", "two", "node", "n", "found").join(left, ["one", "two"]).join(asking, "node"), "open")
     deal = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    blocks = (open_nodes.where("not similar").select("one", "two", "node", "found", F.lit(True).alias("ask"), deal("rows").alias("r"), every("columns").alias("c"))
-              .unionByName(open_nodes.select("one", "two", "node", "found", F.lit(False).alias("ask"), deal("columns").alias("c"), every("rows").alias("r"))))
+    blocks = (open_nodes.where("not similar").select("one", "two", "node", "n", "found", F.lit(True).alias("ask"), deal("rows").alias("r"), every("columns").alias("c"))
+              .unionByName(open_nodes.select("one", "two", "node", "n", "found", F.lit(False).alias("ask"), deal("columns").alias("c"), every("rows").alias("r"))))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         found = [np.frombuffer(x, np.uint64) for x in block["found"]]
-        edges = _compare(found, block["node"].to_numpy(np.int64), block["ask"].to_numpy(bool), threshold)
+        edges = _compare(found, block["n"].to_numpy(np.int64), block["node"].to_numpy(np.int64), block["ask"].to_numpy(bool), threshold)
         return pd.DataFrame({"a": edges[:, 0], "b": edges[:, 1]})
 
     more = blocks.groupBy("one", "two", "r", "c").applyInPandas(compare, "a long, b long")

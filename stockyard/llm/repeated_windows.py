@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.packets import PACKET, answers, bucket_of, meet, pack, pieces, repeated
+from stockyard.llm.packets import NOBODY, PACKET, answers, bucket_of, meet, pieces, questions, repeated
 from stockyard.llm.shingles import mix, sequences, word_hashes
 from stockyard.llm.tables import materialise, shuffle_partitions
 
@@ -52,8 +52,8 @@ def whole_windows(halves: np.ndarray, owner: np.ndarray, window: int) -> tuple[n
 def _met(own: np.ndarray, owner: np.ndarray, found: pd.Series) -> np.ndarray:
     """Which of the hashes ``own`` are among those found for their text."""
     ends, hit = np.searchsorted(owner, np.arange(len(found) + 1)), np.zeros(len(own), bool)
-    for i, parts in enumerate(found):
-        hit[ends[i]:ends[i + 1]] = np.isin(own[ends[i]:ends[i + 1]], np.frombuffer(b"".join(parts), "<i8"))
+    for i, hashes in enumerate(found):
+        hit[ends[i]:ends[i + 1]] = np.isin(own[ends[i]:ends[i + 1]], np.frombuffer(hashes, "<i8"))
     return hit
 
 
@@ -79,8 +79,9 @@ def remove_known_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             # What repeats among these texts is a hit for all of them; others only have to learn of it.
             here = by[np.repeat(counts > 1, counts)]
             hashes = halves[by[first]]
-            yield pack(bucket_of(hashes, buckets), (hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE)) | indexed.astype(np.uint32),
-                       np.where(counts > 1, -1, owner[by[first]]), keys, buckets, answers(keys[owner[here]], short(halves[here])))
+            yield questions(bucket_of(hashes, buckets), (hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE)) | indexed.astype(np.uint32),
+                            np.where(counts > 1, NOBODY, keys[owner[by[first]]]), buckets)
+            yield answers(keys[owner[here]], short(halves[here]), buckets)
 
     def in_index(bucket: int, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         by, first, counts = repeated(hashes >> np.uint32(1))
@@ -88,10 +89,9 @@ def remove_known_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         hit[by] = np.repeat((counts > 1) & (np.maximum.reduceat(hashes[by] & np.uint32(1), first) == 1), counts)
         return hit, (bucket << 32) | (hashes >> np.uint32(1)).astype(np.int64)
 
-    by_key = lambda found: found.groupBy("key").agg(F.collect_list("found").alias("found"))
     long_enough = base.where(F.length("text") >= 2 * window - 1).select("key", "text")
     hits = materialise(meet(long_enough.mapInPandas(look_up, PACKET), buckets, "<u4", in_index), "block-hits")
-    near = materialise(base.drop("doc_id").join(by_key(hits), "key"), "texts-with-hits")
+    near = materialise(base.drop("doc_id").join(hits.select("key", "found"), "key"), "texts-with-hits")
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in pieces(batches):
@@ -106,7 +106,8 @@ def remove_known_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             later[first] = False
             known = order[later & (keys[owner[order]] > np.repeat(keys[owner[order[first]]], counts))]
             asks = order[first]
-            yield pack(bucket_of(hashes[asks], buckets), hashes[asks], owner[asks], keys, buckets, answers(keys[owner[known]], hashes[known].view(np.int64)))
+            yield questions(bucket_of(hashes[asks], buckets), hashes[asks], keys[owner[asks]], buckets)
+            yield answers(keys[owner[known]], hashes[known].view(np.int64), buckets)
 
     def earlier(bucket: int, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         by, first, counts = repeated(hashes)
@@ -132,7 +133,7 @@ def remove_known_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 rows.append((int(drop.sum()), hashlib.sha256(kept.encode("utf-8", "surrogatepass")).hexdigest(), kept))
             yield pd.DataFrame(rows, columns=["n_removed", "sha", "kept"]).assign(row=part["row"].to_numpy())
 
-    changed = materialise(near.drop("found").join(by_key(repeats), "key").select("row", "text", "found").mapInPandas(
+    changed = materialise(near.drop("found").join(repeats.select("key", "found"), "key").select("row", "text", "found").mapInPandas(
         cut, "row long, n_removed long, sha string, kept string").where("n_removed > 0").dropDuplicates(["row"]), "cut-texts")
     plain = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     whole = base.select("doc_id", "row", plain.alias("text")).select(
