@@ -199,33 +199,41 @@ def _grouped(docs: DataFrame, size: int, threshold: int) -> DataFrame:
         f"100 * shared >= {int(threshold)} * n").select("node", "row"), "alive")
     stored = _ordered_sets(docs.join(alive, "row").select("node", "text").dropDuplicates(["node"]), size, threshold, buckets)
 
-    groups = _share_element(stored.select("node", F.explode("first").alias("token"))).withColumnRenamed("component", "one")
-    grouped = materialise(stored.drop("first").join(groups, "node"), "first-groups")
-    second = _share_element(grouped.select("node", "one", F.explode("second").alias("token")).select("node", F.xxhash64("one", "token").alias("token")))
-    both = materialise(grouped.drop("second").join(second.withColumnRenamed("component", "two"), "node"), "candidates")
-
-    # Compare everything with the most typical node of its group.
-    leaders = materialise(both.groupBy("one", "two").agg(F.max(F.struct("typical", "node")).alias("top"), F.count("*").alias("nodes"), F.sum("n").alias("shingles")).where("nodes > 1"), "groups")
-    leading = materialise(leaders.select("one", "two", "shingles", F.col("top.node").alias("leader")).join(
-        both.select(F.col("node").alias("leader"), F.col("found").alias("leading"), F.col("n").alias("leading_n")), "leader"), "leaders")
+    # Sets are large, so the groups are worked out without them.
+    first = materialise(_share_element(stored.select("node", F.explode("first").alias("token"))).withColumnRenamed("component", "one"), "first-groups")
+    within = stored.select("node", F.explode("second").alias("token")).join(first, "node").select("node", F.xxhash64("one", "token").alias("token"))
+    second = _share_element(within).withColumnRenamed("component", "two")
+    both = materialise(stored.select("node", "n", "typical").join(first, "node").join(second, "node"), "candidates")
+
+    # Compare everything with the most typical node of its group, which goes to every part of a large group.
+    leaders = both.groupBy("one", "two").agg(F.max(F.struct("typical", "node")).alias("top"), F.count("*").alias("nodes"), F.sum("n").alias("shingles")).where("nodes > 1")
+    parts = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    led = both.join(leaders.select("one", "two", "shingles", F.col("top.node").alias("leader"), parts.alias("parts")), ["one", "two"])
+    dealt = materialise(led.select("node", "leader", "one", "two", "n", "shingles", F.explode(F.when(
+        F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))).alias("part")), "groups")
 
     def with_leader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size, leading = 0, np.zeros(0, np.uint64)
         for batch in batches:
-            a = [np.frombuffer(x, np.uint64) for x in batch["found"]]
-            b = [np.frombuffer(x, np.uint64) for x in batch["leading"]]
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], np.int64)
-            union = (batch["n"] + batch["leading_n"]).to_numpy(np.int64) - common
-            yield batch[["node", "leader", "one", "two", "n", "shingles"]].assign(similar=100 * common >= threshold * union)
-
-    met = materialise(both.join(leading, ["one", "two"]).select("node", "leader", "one", "two", "n", "shingles", "found", "leading", "leading_n").mapInPandas(
-        with_leader, "node long, leader long, one long, two long, n int, shingles long, similar boolean"), "compared")
+            similar = []
+            for node, leader, n, found in zip(batch["node"].tolist(), batch["leader"].tolist(), batch["n"].tolist(), batch["found"]):
+                own = np.frombuffer(found, np.uint64)
+                if node == leader:   # the first row of each part
+                    size, leading = n, own
+                common = len(np.intersect1d(own, leading, assume_unique=True))
+                similar.append(node == leader or 100 * common >= threshold * (n + size - common))
+            yield batch[["node", "leader", "one", "two", "n", "shingles"]].assign(similar=similar)[(batch["node"] != batch["leader"]) | (batch["part"] == 0)]
+
+    met = materialise(dealt.join(stored.select("node", "found"), "node").repartition(buckets, "one", "two", "part").sortWithinPartitions(
+        "one", "two", "part", F.col("node") != F.col("leader")).mapInPandas(
+        with_leader, "node long, leader long, one long, two long, n long, shingles long, similar boolean"), "compared")
     links = met.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
     # The others ask all nodes of their group. Both sides are dealt into blocks of bounded size.
     left = materialise(met.where("not similar").groupBy("one", "two").agg(F.sum("n").alias("asking"), F.max("shingles").alias("shingles")).select(
         "one", "two", F.ceil(F.col("asking") / BLOCK_SHINGLES).cast("int").alias("rows"), F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("columns")), "left")
     asking = met.select("node", F.col("similar"))
-    open_nodes = materialise(both.select("one", "two", "node", "n", "found").join(left, ["one", "two"]).join(asking, "node"), "open")
+    open_nodes = materialise(both.select("one", "two", "node", "n").join(left, ["one", "two"]).join(asking, "node").join(stored.select("node", "found"), "node"), "open")
     deal = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     blocks = (open_nodes.where("not similar").select("one", "two", "node", "n", "found", F.lit(True).alias("ask"), deal("rows").alias("r"), every("columns").alias("c"))
