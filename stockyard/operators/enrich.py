@@ -251,3 +251,20 @@ def requisitions_with_items(t: Tables) -> DataFrame:
             .select("request_id", "user_id", "user_name", "user_email", "user_department",
                     "status", "purpose", "project_name", "created_at",
                     F.coalesce(F.col("items"), F.array()).alias("items")))
+
+
+def unit_booking_history(t: Tables) -> DataFrame:
+    """The bookings each unit went out on, and how the latest inspection judged the return.
+
+    The link is the request line that names both the booking and the unit; a cart booking
+    has no such line, so nothing tells which units it held.
+    """
+    pairs = (t.user_request_items.filter(F.col("booking_id").isNotNull())
+             .select(F.col("id").alias("line_id"), "request_id", "booking_id", F.explode(F.array_distinct("unit_ids")).alias("unit_id"))
+             .dropDuplicates(["line_id", "unit_id"]))
+    units = t.equipment_units.select(F.col("id").alias("unit_id"), "unit_code")
+    bookings = t.bookings.select(F.col("id").alias("booking_id"), "user_id", "start_date", "end_date", "status")
+    judged = t.booking_return_inspections.groupBy("booking_id").agg(F.max(F.struct("created_at", "id", "status")).alias("latest"))
+    return (pairs.join(units, "unit_id").join(bookings, "booking_id").join(judged, "booking_id", "left")
+            .select("unit_id", "line_id", "unit_code", "request_id", "booking_id", "user_id", "start_date", "end_date", "status",
+                    F.col("latest.status").alias("inspection_status")))

@@ -422,15 +422,21 @@ def lookup(df: DataFrame, keys: DataFrame, by: str = "id") -> tuple[DataFrame, D
     return df.join(k, by, "left_semi"), k.join(df.select(by), by, "left_anti")
 
 
-def list_master(entries: DataFrame, list_name: str, category: str | None = None) -> DataFrame:
-    """One pick list (as built by the pick-list job), sorted by name (then category).
+def ordered_pick_lists(entries: DataFrame, project_status: str | None = "active") -> DataFrame:
+    """All pick lists in the order in which forms show them, with each entry's position from 1.
 
-    Subcategories can be narrowed to one category.
+    ``entries`` has list, category, name and created_at, and for brands ``display_order`` and for
+    projects ``status``. Subcategories run by category (none last) and name, brands by display
+    order and name, projects from the newest to the oldest, and all others by name. Only
+    projects with ``project_status`` are kept; None or 'all' keeps every one.
     """
-    df = entries.filter(F.col("list") == list_name)
-    if category is not None:
-        df = df.filter(F.col("category") == category)
-    return df.orderBy(F.col("category").asc_nulls_first(), F.col("name").asc())
+    kind = F.col("list")
+    if project_status not in (None, "all"):
+        entries = entries.filter((kind != "project") | F.coalesce(F.col("status") == project_status, F.lit(False)))
+    of = lambda name, column: F.when(kind == name, F.col(column))
+    order = Window.partitionBy("list").orderBy(F.asc_nulls_last(of("subcategory", "category")), of("brand", "display_order"),
+                                               F.desc_nulls_last(of("project", "created_at")), "name")
+    return entries.select("list", F.row_number().over(order).alias("position"), "category", "name")
 
 
 # Booking statuses that hold units.

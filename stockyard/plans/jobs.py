@@ -7,15 +7,18 @@ shared storage, and returns the report as written there. To choose the folder, u
 """
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import utc_date
 from stockyard.functions.commands import commands, field, json_kind
-from stockyard.operators import bookings, intake, requests, risk, stock, tablejobs, throttle
+from stockyard.operators import bookings, intake, people, planning, requests, risk, stock, tablejobs, throttle
 from stockyard.operators.result import JobResult
 from stockyard.plans.defaults import AS_OF
 from stockyard.session import scratch_path
+from stockyard.sources.documents import JSON_OPTIONS, write_json_lines
 from stockyard.sources.tables import Tables
 
 
@@ -245,3 +248,20 @@ def patch_records(spark: SparkSession, path: str) -> DataFrame:
 def return_damage_risk(spark: SparkSession, path: str) -> DataFrame:
     """Damage risk of every unit from past completion results."""
     return risk.return_damage_risk(Tables(spark, path))
+
+
+def merge_duplicate_users(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts merged into an older one with the same email, and how many references moved."""
+    return apply(spark, people.merge_duplicate_users(Tables(spark, path)))
+
+
+def user_dossiers(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Everything the tables hold about each user, also written as JSON lines (by default to a fresh shared folder)."""
+    written = apply(spark, JobResult(people.user_dossiers(Tables(spark, path))))
+    write_json_lines(written.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("document")), out_dir or scratch_path(spark, "dossiers"))
+    return written
+
+
+def schedule_maintenance(spark: SparkSession, path: str, as_of: dt.date = dt.date(2025, 1, 1), horizon_days: int = 365) -> DataFrame:
+    """Routine work orders created for the time from ``as_of`` to ``horizon_days`` later."""
+    return apply(spark, planning.schedule_maintenance(Tables(spark, path), as_of, horizon_days))

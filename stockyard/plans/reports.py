@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import enrich, reports, timeline
+from stockyard.operators import enrich, planning, reports, timeline
 from stockyard.plans.defaults import AS_OF, AS_OF_NTZ
 from stockyard.sources.tables import Tables
 
@@ -224,3 +224,18 @@ def overbooked_days(spark: SparkSession, path: str) -> DataFrame:
 def unit_utilisation_monthly(spark: SparkSession, path: str) -> DataFrame:
     """Per model and month: unit-days out on requests against unit-days owned."""
     return reports.unit_utilisation_monthly(Tables(spark, path))
+
+
+def unit_booking_history(spark: SparkSession, path: str) -> DataFrame:
+    """The bookings each unit went out on, with how its return was judged."""
+    return enrich.unit_booking_history(Tables(spark, path))
+
+
+def allocate_units(spark: SparkSession, path: str) -> DataFrame:
+    """Free units each line of an approved request would get, and how many are missing."""
+    return planning.allocate_units(Tables(spark, path))
+
+
+def stock_demand_forecast(spark: SparkSession, path: str, as_of: dt.date = dt.date(2025, 11, 1)) -> DataFrame:
+    """Stock demand expected in the month from ``as_of``, what to order, and a year of past forecasts."""
+    return planning.stock_demand_forecast(Tables(spark, path), as_of)
