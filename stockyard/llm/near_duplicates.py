@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from stockyard.llm.components import connected_components
 from stockyard.llm.packets import NOBODY, PACKET, answers, bucket_of, meet, pieces, questions, repeated
 from stockyard.llm.shingles import mix, shingle_sets
-from stockyard.llm.tables import materialise, shuffle_partitions
+from stockyard.llm.tables import likely_among, materialise, shuffle_partitions
 
 BLOCK_SHINGLES = 1 << 19    # shingles stored in one row, or compared at once
 CLASS_BITS = 58             # an element's place in the first order: 6 bits tell how common it is, the others are its hash
@@ -197,7 +197,7 @@ def _grouped(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n"))
     alive = materialise(nodes.join(shared.select(F.col("key").alias("node"), F.col("n").alias("shared")), "node").where(
         f"100 * shared >= {int(threshold)} * n").select("node", "row"), "alive")
-    stored = _ordered_sets(docs.join(alive, "row").select("node", "text").dropDuplicates(["node"]), size, threshold, buckets)
+    stored = _ordered_sets(likely_among(docs, "row", alive.select("row")).join(alive, "row").select("node", "text").dropDuplicates(["node"]), size, threshold, buckets)
 
     # Sets are large, so the groups are worked out without them.
     first = materialise(_share_element(stored.select("node", F.explode("first").alias("token"))).withColumnRenamed("component", "one"), "first-groups")

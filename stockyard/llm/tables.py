@@ -28,6 +28,20 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def likely_among(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` (a hash, long) may be in the only column of ``keys``.
+
+    A bitmap of 2^26 bits, 8 MB whatever the data, goes to all tasks and keeps most other
+    rows out of a join. With more than some 50 million keys it lets nearly all rows through.
+    """
+    slot = lambda c: F.col(c).bitwiseAND((1 << 26) - 1)
+    key = keys.columns[0]
+    bitmap = keys.groupBy(F.shiftright(slot(key), 15).alias("_part")).agg(F.bitmap_construct_agg(slot(key).bitwiseAND(32767)).alias("_bits"))
+    own = df.withColumn("_part", F.shiftright(slot(column), 15)).withColumn("_place", slot(column).bitwiseAND(32767).cast("int"))
+    octet = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return own.join(F.broadcast(bitmap), "_part").where(F.bit_get(octet, F.col("_place") % 8) == 1).select(df.columns)
+
+
 def running_total(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` (long) over all rows that sort before a row.
 

@@ -63,3 +63,11 @@ def test_a_passage_in_most_documents(spark):
 
 def test_nothing(spark):
     assert remove_known_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_bitmap_keeps_every_member(spark):
+    from pyspark.sql import functions as F
+    from stockyard.llm.tables import likely_among
+    rows = spark.range(20000).select(F.xxhash64("id").alias("h"), "id")
+    left = {r.id for r in likely_among(rows, "h", rows.where("id % 10 = 3").select("h")).collect()}
+    assert left >= set(range(3, 20000, 10)) and len(left) < 2100
