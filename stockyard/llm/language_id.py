@@ -157,7 +157,9 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             found = [ready.predict(text) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"]} | {k: [x[i] for x in found] for i, k in enumerate(("lang_pred", "score", "known", "grams"))})
 
-    return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double, known double, grams long")
+    # Ids travel as text, as pandas would turn them into fractions where one is missing.
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
+        predict, "doc_id string, lang_pred string, score double, known double, grams long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def held_out(doc_id: str = "doc_id"):

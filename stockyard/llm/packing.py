@@ -32,7 +32,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     ``shares`` gives the part of a window each source should fill (by default its part of
     all tokens); sources it does not name, and the null source, count as 0.001. Once a
     queue is empty the others go on. Each document ends with ``end_id``, so a null or
-    empty text is one token. Rows that share a doc_id are packed one by one. Returns one row per piece:
+    empty text is one token. Rows that share a doc_id, or have none, are packed one by one. Returns one row per piece:
     doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, and with ``with_ids``
     also ids (little-endian unsigned 32-bit). An empty table gives no pieces.
     """
@@ -47,8 +47,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                                 "narrow": [bool(len(x) and x.max() < 65536) for x in narrow],
                                 "ids": [x.astype("<u2").tobytes() if x.max() < 65536 else x.tobytes() for x in narrow]})
 
-    encoded = docs.select("doc_id", "text", F.col("source").cast("string").alias("source")).mapInPandas(
-        encode, "doc_id long, source string, tokens long, narrow boolean, ids binary")
+    # Ids travel as text, as pandas would turn them into fractions where one is missing.
+    encoded = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("source").cast("string").alias("source")).mapInPandas(
+        encode, "doc_id string, source string, tokens long, narrow boolean, ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
     stored = materialise(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
 
     # Queues: one after the other, each in an order shuffled by id.
@@ -80,4 +81,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
 
     schema = PIECES + (", ids binary" if with_ids else "")
-    return stored.select("row", "doc_id", "tokens", "narrow", "ids").join(placed, "row").drop("row").mapInPandas(cut, schema)
+    pieces = stored.select("row", F.col("doc_id").cast("string").alias("doc_id"), "tokens", "narrow", "ids").join(placed, "row").drop("row")
+    return pieces.mapInPandas(cut, schema.replace("doc_id long", "doc_id string")).withColumn("doc_id", F.col("doc_id").cast("long"))

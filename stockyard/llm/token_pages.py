@@ -27,6 +27,7 @@ from stockyard.llm.tokens import word_tokenizer
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BLOCK = 128
 PAGE_IDS = 1 << 18
+NO_ID = -(1 << 63)   # written for documents without a doc_id
 PAGE_SCHEMA = "part int, page long, n_ids long, doc_ids binary, lengths binary, words binary, offsets binary, escaped binary"
 
 
@@ -81,7 +82,7 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """Tokenise ``docs`` (doc_id, text) and write their ids to ``path`` in ascending doc_id order.
 
     Every document ends with ``end_id``; a null or empty text has only that. Rows that share a
-    doc_id are all written, in order of their text. A document never spans pages, so a page
+    doc_id are all written, in order of their text; those without one come first. A document never spans pages, so a page
     is about 1 MB or one document. An empty table writes no pages.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +108,7 @@ def write_token_pages(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if waiting:
             yield flush()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(encode, PAGE_SCHEMA).write.parquet(path)
 
 
@@ -139,4 +140,5 @@ def documents_of(pages: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": np.frombuffer(p.doc_ids, "<i8"), "start": ends - lengths + p.first, "n_tokens": lengths, "ids_crc32": sums})
 
     small = pages.select("first", "doc_ids", "lengths", "words", "escaped")
-    return small.mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = small.mapInPandas(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
