@@ -81,6 +81,10 @@ def validate_tables(t: Tables) -> JobResult:
     return JobResult(report, tables={"violations": offending})
 
 
+# Tables that every layout has; older ones may lack others, which then read as empty.
+CORE_TABLES = {"users", "equipment"}
+
+
 def load_domain_tables(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Read the twelve domain tables with their declared schemas and write them typed.
 
@@ -89,7 +93,7 @@ def load_domain_tables(spark: SparkSession, source: str, target: str, fmt: str =
     """
     counts = []
     for name in DOMAIN_TABLES:
-        df = read_table(spark, source, name, fmt, optional=True)  # older layouts lack some tables
+        df = read_table(spark, source, name, fmt, optional=name not in CORE_TABLES)
         location = f"{target.rstrip('/')}/{name}.parquet"
         df.write.mode("errorifexists").parquet(location)
         counts.append(spark.read.schema(ALL_TABLES[name]).parquet(location)
@@ -116,8 +120,8 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_col: str, as_of) -
     """Append ``rows`` to ``table`` with defaults and generated ids.
 
     A row whose unique key equals an existing row's, or an earlier row's in
-    ``order_col`` order, is rejected. Ids are a hash of the table name and the row's
-    order value, so a re-run gives the same ids.
+    ``order_col`` order, is rejected. Ids are a hash of the table name and the row's unique
+    key (its order value in tables without one), so a re-run gives the same ids.
     """
     schema = ALL_TABLES[table]
     key = INSERT_KEYS.get(table)
@@ -125,7 +129,7 @@ def insert_rows(t: Tables, table: str, rows: DataFrame, order_col: str, as_of) -
     df = rows
     for c, v in INSERT_DEFAULTS.get(table, {}).items():
         df = df.withColumn(c, F.coalesce(F.col(c), F.lit(v)) if c in df.columns else F.lit(v))
-    df = (df.withColumn("id", F.abs(F.xxhash64(F.lit(table), F.col(order_col).cast("string"))))
+    df = (df.withColumn("id", F.abs(F.xxhash64(F.lit(table), F.col(key or order_col).cast("string"))))
             .withColumn("created_at", stamp).withColumn("updated_at", stamp))
     if key:
         existing = t[table].select(F.col(key)).distinct().withColumn("_exists", F.lit(True))

@@ -5,13 +5,14 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from stockyard.operators import people, planning, reports
+from stockyard.operators import enrich, people, planning, reports, tablejobs
 from stockyard.plans import jobs
 from stockyard.plans.reports import stock_demand_forecast
 from stockyard.sources.ingest import import_stock_items
 from stockyard.sources.tables import Tables
-from tests.helpers import frame, ntz, rows_by, tables, ts
+from tests.helpers import ntz, rows_by, tables, ts
 
 D = dt.date
 
@@ -126,3 +127,34 @@ def test_pick_lists_run_in_form_order(spark):
     assert shown() == {("subcategory", 1): "z", ("subcategory", 2): "x", ("subcategory", 3): "a", ("brand", 1): "soon", ("brand", 2): "late",
                        ("project", 1): "new", ("project", 2): "old", ("warehouse", 1): "B", ("warehouse", 2): "b"}
     assert shown(project_status="all")["project", 1] == "done" == shown(project_status=None)["project", 1]
+
+
+def test_units_show_the_bookings_of_their_model(spark):
+    booked = [{"id": i, "equipment_id": m, "status": s} for i, (m, s) in enumerate([(1, "completed"), (1, "active"), (1, "pending"), (2, "cancelled")])]
+    t = tables(spark, equipment=[{"id": 1, "name": "Drill"}, {"id": 2, "name": "Saw"}], bookings=booked,
+               equipment_units=[{"id": 11, "equipment_id": 1}, {"id": 12, "equipment_id": 1}, {"id": 21, "equipment_id": 2}])
+    counts = [c for c in enrich.units_with_booking_count(t).columns if "count" in c]
+    assert {r.unit_id if "unit_id" in r else r.id: r[counts[0]] for r in enrich.units_with_booking_count(t).collect()} == {11: 2, 12: 2, 21: 0}
+
+
+def test_rows_inserted_at_the_same_moment_get_ids_of_their_own(spark):
+    rows = spark.createDataFrame([("a@x.example", "a", ts("2025-01-01")), ("b@x.example", "b", ts("2025-01-01")), ("c@x.example", "c", ts("2025-01-02"))],
+                                 "email string, name string, first_seen timestamp")
+    result = tablejobs.insert_rows(tables(spark, users=[{"id": 1, "email": "c@x.example"}]), "users", rows, "first_seen", ts("2025-02-01"))
+    new = result.appends["users"].collect()
+    assert {r.email for r in new} == {"a@x.example", "b@x.example"} and len({r.id for r in new}) == 2
+    assert [(r.email, r.reason) for r in result.rejects.collect()] == [("c@x.example", "exists")]
+
+
+def test_a_mistyped_folder_is_not_an_empty_database(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        tablejobs.load_domain_tables(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
+
+
+def test_units_list_the_bookings_they_went_out_on(spark):
+    lines = [{"id": 1, "request_id": 5, "booking_id": 7, "unit_ids": [11, 11, 99]}, {"id": 2, "request_id": 5, "unit_ids": [11]}]
+    checks = [{"id": 1, "booking_id": 7, "status": "issue_found", "created_at": ts("2025-01-02")}, {"id": 2, "booking_id": 7, "status": "completed", "created_at": ts("2025-01-02")}]
+    t = tables(spark, user_request_items=lines + lines[:1], bookings=[{"id": 7, "user_id": 3, "status": "completed"}], booking_return_inspections=checks,
+               equipment_units=[{"id": 11, "unit_code": "U-1"}])
+    [row] = enrich.unit_booking_history(t).collect()
+    assert (row.unit_id, row.line_id, row.unit_code, row.booking_id, row.user_id, row.inspection_status) == (11, 1, "U-1", 7, 3, "completed")
