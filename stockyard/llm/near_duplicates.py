@@ -33,6 +33,7 @@ from stockyard.llm.shingles import mix, shingle_sets
 from stockyard.llm.tables import likely_among, materialise, shuffle_partitions
 
 BLOCK_SHINGLES = 1 << 19    # shingles stored in one row, or compared at once
+TEXTS = 512                 # texts whose sets are made at once
 CLASS_BITS = 58             # an element's place in the first order: 6 bits tell how common it is, the others are its hash
 _HASH = np.uint64((1 << CLASS_BITS) - 1)
 
@@ -100,7 +101,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 75) -> Data
 def _shared_shingles(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """Nodes (key) and how many (n) of their shingles occur in other nodes too; copies of a node may count twice."""
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in pieces(batches):
+        for part in pieces(batches, 2 * TEXTS):
             sets = {_node(s): s for s in shingle_sets(part["text"].tolist(), size)}
             keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in sets.values()])
             hashes = np.concatenate(list(sets.values()))
@@ -125,7 +126,7 @@ def _ordered_sets(texts: DataFrame, size: int, threshold: int, buckets: int) ->
         def rows(nodes: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
             return pd.DataFrame({"key": nodes[:1], "nodes": [np.array(nodes, "<i8").tobytes()], "sizes": [np.array([len(s) for s in sets], "<i8").tobytes()],
                                  "hashes": [np.concatenate(sets).tobytes()]})
-        for part in pieces(batches):
+        for part in pieces(batches, TEXTS):
             nodes, sets, held = [], [], 0
             for node, found in zip(part["node"].tolist(), shingle_sets(part["text"].tolist(), size)):
                 nodes.append(node), sets.append(found)
@@ -184,7 +185,7 @@ def _grouped(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in pieces(batches):
+        for part in pieces(batches, TEXTS):
             sets = shingle_sets(part["text"].tolist(), size)
             yield part[["row", "id", "missing"]].assign(node=[_node(s) for s in sets], n_shingles=[len(s) for s in sets])
 

@@ -26,10 +26,10 @@ TEXTS = 4096                                  # texts whose hashes are packed to
 NOBODY = -(1 << 63)                           # key of hashes that need no answer
 
 
-def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def pieces(batches: Iterator[pd.DataFrame], texts: int = TEXTS) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for i in range(0, len(batch), TEXTS):
-            yield batch[i:i + TEXTS]
+        for i in range(0, len(batch), texts):
+            yield batch[i:i + texts]
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
