@@ -62,13 +62,8 @@ def resolve_users(rows: DataFrame, users: DataFrame) -> DataFrame:
             .withColumn("user_id", F.coalesce("given_user", "_email_user")).drop("_email_user"))
 
 
-def create_bookings(t: Tables) -> JobResult:
-    """Admit cart bookings: resolve the borrower, check the model and its capacity.
-
-    Borrower and model checks are joins. Capacity admission is an ordered fold per
-    model over the commands that passed both checks: hash-partitioned by model,
-    sorted within each partition and folded in one streaming pass per partition.
-    """
+def booking_orders(t: Tables) -> DataFrame:
+    """Cart bookings asked for, with borrower and model resolved; ``reason`` says what is unknown."""
     cmds = commands(t, ["create_booking"]).select(
         "command_id", "ts", "seq", id_field("$.user_id").alias("given_user"), field("$.user_email").alias("user_email"),
         id_field("$.equipment_id").alias("equipment_id"),
@@ -77,9 +72,19 @@ def create_bookings(t: Tables) -> JobResult:
         field("$.purpose").alias("purpose"))
     eq = t.equipment.select(F.col("id").alias("equipment_id"), F.col("available_quantity").alias("available"))
     eq = eq.withColumn("_eq", F.lit(True))
-    j = (resolve_users(cmds, t.users).join(eq, "equipment_id", "left")
-         .withColumn("reason", F.when(F.col("user_id").isNull(), "unknown_user")
-                     .when(F.col("_eq").isNull(), "unknown_equipment")))
+    return (resolve_users(cmds, t.users).join(eq, "equipment_id", "left")
+            .withColumn("reason", F.when(F.col("user_id").isNull(), "unknown_user")
+                        .when(F.col("_eq").isNull(), "unknown_equipment")))
+
+
+def create_bookings(t: Tables) -> JobResult:
+    """Admit cart bookings: resolve the borrower, check the model and its capacity.
+
+    Borrower and model checks are joins. Capacity admission is an ordered fold per
+    model over the commands that passed both checks: hash-partitioned by model,
+    sorted within each partition and folded in one streaming pass per partition.
+    """
+    j = booking_orders(t)
     checked = j.filter(F.col("reason").isNull())
     admitted = (checked.select("equipment_id", "command_id", "ts", "seq", "quantity", "available")
                 .repartition("equipment_id").sortWithinPartitions("equipment_id", "ts", "seq", "command_id")

@@ -120,7 +120,7 @@ def fulfill_supplies(t: Tables) -> JobResult:
                      appends={"requisitions": requisitions, "requisition_items": requisition_items})
 
 
-def stock_balance_replay(t: Tables) -> DataFrame:
+def balance_steps(t: Tables) -> DataFrame:
     """Balance after each restock and draw, per stock item, in command order.
 
     With D the running sum of signed quantities (restocks +q, draws -q) and the
@@ -142,11 +142,16 @@ def stock_balance_replay(t: Tables) -> DataFrame:
     scanned = running_sum_min(events, ["stock_item_id"], order, day_bucket("ts"), "delta", "is_draw")
     opening = t.stock_items.select(F.col("id").alias("stock_item_id"), F.col("quantity").alias("opening"))
     return (scanned.join(opening, "stock_item_id")
-            .select("command_id", "stock_item_id", "line_id", "kind", F.col("quantity").cast("int").alias("quantity"),
+            .select("command_id", "ts", "seq", "pos", "stock_item_id", "line_id", "kind", F.col("quantity").cast("int").alias("quantity"),
                     (F.col("run_sum") + F.greatest(F.col("opening"), F.coalesce(-F.col("run_min"), F.col("opening"))))
                     .cast("int").alias("balance")))
 
 
+def stock_balance_replay(t: Tables) -> DataFrame:
+    """Balance after each restock and draw, per stock item."""
+    return balance_steps(t).drop("ts", "seq", "pos")
+
+
 def add_units(t: Tables) -> JobResult:
     """Add serial units: numbered after the model's highest unit_no, counters raised."""
     models = t.equipment.select(F.col("id").alias("equipment_id"), F.lit(True).alias("_known"))

@@ -1,17 +1,10 @@
-"""Apply one batch of mixed workflow commands to all tables.
-
-The batch is split by action and each job applies its own commands in (ts, seq)
-order. Jobs run in lifecycle phases (requests are approved before they are
-fulfilled, fulfilled before received, received before returned and completed),
-and each job sees the tables as the previous phases left them. A phase whose
-actions do not occur in the batch is skipped. After every phase the tables it
-changed are written to the batch folder and read back, which cuts the plan
-lineage so the batch stays a sequence of short plans. Commands that a phase refuses are
-written beside its tables as ``rejects.parquet``, and those with an unknown action or a
-broken payload to a file of that name in the batch folder.
+"""Apply one batch of mixed workflow commands to all tables, in ``(ts, seq)`` order.
+
+``replay`` works out the tables after the batch; here each table that the batch can change is
+written once. Refused commands go to ``rejects.parquet`` in the batch folder, with the reason.
 
 The batch ends by writing a manifest: for every table, the location of its latest
-snapshot (a phase output of this batch, or the snapshot the batch started from).
+snapshot (written by this batch, or the one the batch started from).
 Readers open a batch only through its manifest, which is written last, so a batch
 interrupted part-way is never read. All folders are derived from the batch id;
 running a batch id again (a replayed micro-batch) replaces only what that batch
@@ -25,39 +18,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stockyard.operators import bookings, intake, requests, stock
+from stockyard.operators.replay import BOOKING_ACTIONS, REQUEST_ACTIONS, replay
 from stockyard.schemas import ALL_TABLES
-from stockyard.sources.tables import Tables, read_location
-
-# Jobs in the order they are applied within a batch, with the actions each consumes.
-PHASES = [
-    ("create_requests", requests.create_requests, ["create_request"]),
-    ("create_direct_manifests", requests.create_direct_manifests, ["direct_manifest"]),
-    ("current_settings", intake.current_settings, ["save_permissions"]),
-    ("pick_lists", intake.pick_lists, ["upsert_name"]),
-    ("add_stock", stock.add_stock, ["add_stock"]),
-    ("add_units", stock.add_units, ["add_unit"]),
-    ("remove_units", stock.remove_units, ["remove_unit"]),
-    ("create_bookings", bookings.create_bookings, ["create_booking"]),
-    ("decide_bookings", bookings.decide_bookings, ["approve_booking", "reject_booking", "cancel_booking"]),
-    ("open_returns", bookings.open_returns, ["open_return"]),
-    ("inspect_returns", bookings.inspect_returns, ["inspect_return"]),
-    ("progress_maintenance", bookings.progress_maintenance, ["start_maintenance", "complete_maintenance"]),
-    ("advance_requests", requests.advance_requests,
-     ["approve_request", "reject_request", "start_return", "return"]),
-    ("assign_manifest_numbers", requests.assign_manifest_numbers, ["fulfill"]),
-    ("fulfill_equipment", requests.fulfill_equipment, ["fulfill"]),
-    ("fulfill_supplies", stock.fulfill_supplies, ["fulfill"]),
-    ("receive_requests", requests.receive_requests, ["receive"]),
-    ("revise_manifests", requests.revise_manifests, ["revise_manifest"]),
-    ("assign_backload_numbers", requests.assign_backload_numbers, ["record_backload"]),
-    ("record_backloads", requests.record_backloads, ["record_backload"]),
-    ("complete_requests", requests.complete_requests, ["complete"]),
-    ("cancel_requests", requests.cancel_requests, ["cancel_request"]),
-    ("delete_requests", requests.delete_requests, ["delete_request"]),
-]
-
-# Tables written at once within a phase: their writes are independent Spark jobs.
+from stockyard.sources.tables import Tables, conform, read_location
+
+# The actions that can change each table.
+CHANGED_BY = {
+    "user_requests": ["create_request", "direct_manifest", *REQUEST_ACTIONS],
+    "user_request_items": ["create_request", "direct_manifest", "fulfill", "receive", "delete_request"],
+    "bookings": ["create_booking", "receive", "complete", *BOOKING_ACTIONS],
+    "booking_return_inspections": ["open_return", "inspect_return"],
+    "equipment_units": ["add_unit", "remove_unit", "direct_manifest", "fulfill", "receive", "complete", "cancel_request",
+                        "delete_request", "complete_maintenance"],
+    "equipment": ["add_unit", "remove_unit", "direct_manifest", "fulfill", "receive", "complete", "cancel_request",
+                  "delete_request", "complete_maintenance", "record_backload", "create_booking", "reject_booking",
+                  "cancel_booking"],
+    "maintenance_records": ["complete", "start_maintenance", "complete_maintenance"],
+    "stock_items": ["add_stock", "fulfill"],
+    "stock_additions": ["add_stock"],
+    "requisitions": ["fulfill"],
+    "requisition_items": ["fulfill"],
+    "settings": ["save_permissions"],
+    "pick_lists": ["upsert_name"],
+}
+
+# Tables written at once: their writes are independent Spark jobs.
 WRITE_THREADS = 4
 
 
@@ -85,37 +70,32 @@ def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: Dat
 
     ``source_locations`` maps tables to where the starting snapshot is stored, for
     the manifest (tables not listed are written once if the batch leaves them
-    unchanged but they have no stored location). Returns one row per phase run:
-    the job, the commands it consumed and the tables it changed.
+    unchanged but they have no stored location). Returns one row per action: how many
+    commands the batch held, how many of them were refused, and the tables they can change.
     """
     base = f"{out_dir.rstrip('/')}/batch_id={batch_id}"
-    batch_commands.distinct().write.mode("overwrite").parquet(f"{base}/commands")
-    batch_commands = spark.read.schema(ALL_TABLES["command_log"]).parquet(f"{base}/commands")
-    counts = {r.action: r.n for r in batch_commands.groupBy("action").agg(F.count("*").alias("n")).collect()}
-    current = tables.replace(command_log=batch_commands, commands_distinct=True)
-    intake.ingest_commands(current).rejects.write.mode("overwrite").parquet(f"{base}/rejects.parquet")
-    locations = dict(source_locations or {})
-    summary = []
-    for step, (name, job, actions) in enumerate(PHASES):
-        consumed = sum(counts.get(a, 0) for a in actions)
-        if consumed == 0:
-            continue
-        result = job(current)
-        changed = {t: df for t, df in result.tables.items() if t in ALL_TABLES}
-        for table, df in result.appends.items():
-            if table in ALL_TABLES:
-                changed[table] = current[table].unionByName(df, allowMissingColumns=True)
-        written = {table: f"{base}/phase={step:02d}/{table}.parquet" for table in changed}
-        refused = {} if result.rejects is None else {"rejects": result.rejects}
-        _write_all(changed | refused, written | {"rejects": f"{base}/phase={step:02d}/rejects.parquet"})
-        for table, location in written.items():
-            locations[table] = location
-            changed[table] = spark.read.schema(ALL_TABLES[table]).parquet(location)
-        summary.append((name, int(consumed), sorted(changed)))
-        current = current.replace(**changed)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        location = f"{base}/steps/{name}.parquet"
+        df.write.mode("overwrite").parquet(location)
+        return spark.read.schema(df.schema).parquet(location)
+
+    batch = keep(conform(batch_commands, ALL_TABLES["command_log"]).distinct(), "commands")
+    actions = {r.action for r in batch.select("action").distinct().collect()}
+    after, rejects = replay(tables.replace(command_log=batch, commands_distinct=True), keep)
+    changed = {name: conform(after[name], ALL_TABLES[name]) for name, by in CHANGED_BY.items() if actions & set(by)}
+    locations = {name: f"{base}/{name}.parquet" for name in changed}
+    _write_all(changed | {"rejects": rejects}, locations | {"rejects": f"{base}/rejects.parquet"})
+    locations = dict(source_locations or {}) | locations
     missing = {t: f"{base}/initial/{t}.parquet" for t in ALL_TABLES if t not in locations and t != "command_log"}
-    _write_all({t: current[t] for t in missing}, missing)
+    _write_all({t: tables[t] for t in missing}, missing)
     locations.update(missing)
     spark.createDataFrame(sorted(locations.items()), MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{base}/manifest")
-    return spark.createDataFrame(summary, "job string, commands long, changed_tables array<string>")
+    refused = spark.read.schema(rejects.schema).parquet(f"{base}/rejects.parquet").select("command_id").distinct()
+    can_change = [(action, name) for name, by in CHANGED_BY.items() for action in by]
+    changes = (spark.createDataFrame(can_change, "action string, name string")
+               .groupBy("action").agg(F.sort_array(F.collect_list("name")).alias("tables")))
+    return (batch.join(refused.withColumn("refused", F.lit(1)), "command_id", "left").groupBy("action")
+            .agg(F.count("*").alias("commands"), F.count("refused").alias("refused"))
+            .join(changes, "action", "left"))

@@ -1,4 +1,4 @@
-"""A mixed batch of commands applied to all tables through the phase runner."""
+"""A mixed batch of commands applied to all tables."""
 import tempfile
 
 from stockyard.operators.workflow import apply_command_batch, read_snapshot
@@ -31,9 +31,9 @@ def test_request_lifecycle_in_one_batch(spark):
             command("i", 9, "2024-01-05 11:00", "ping", None, {}),
         ])
     out = tempfile.mkdtemp(prefix="stockyard-batch-test-")
-    summary = {r.job: r.commands for r in apply_command_batch(spark, t, t.command_log, out, 7).collect()}
-    assert summary["create_bookings"] == 1 and summary["complete_requests"] == 1
-    assert "cancel_requests" not in summary
+    summary = {r.action: r.commands for r in apply_command_batch(spark, t, t.command_log, out, 7).collect()}
+    assert summary["create_booking"] == 1 and summary["complete"] == 1
+    assert "cancel_request" not in summary
     snap = read_snapshot(spark, f"{out}/batch_id=7")
     [req] = snap.user_requests.collect()
     assert req.status == "completed" and req.manifest_to == "Site" and req.manifest_seq_no == 1
@@ -54,7 +54,7 @@ def test_pick_lists_are_kept_and_refused_commands_recorded(spark):
         command("c", 3, "2024-01-02 09:00", "cancel_request", 77, {}), command("d", 4, "2024-01-02 09:00", "ping", None, {})])
     out = tempfile.mkdtemp(prefix="stockyard-batch-test-")
     apply_command_batch(spark, first, first.command_log, out, 0)
-    refused = {r.command_id for r in spark.read.parquet(f"{out}/batch_id=0/phase=*/rejects.parquet", f"{out}/batch_id=0/rejects.parquet").select("command_id").collect()}
+    refused = {r.command_id for r in spark.read.parquet(f"{out}/batch_id=0/rejects.parquet").select("command_id").collect()}
     assert refused == {"b", "c", "d"}
     second = tables(spark, command_log=[upsert("e", 5, "Acme"), upsert("f", 6, "Bolt")])
     apply_command_batch(spark, read_snapshot(spark, f"{out}/batch_id=0"), second.command_log, out, 1)
