@@ -7,6 +7,7 @@ checkpoints go to a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.functions.commands import distinct_commands
 from stockyard.operators.workflow import apply_command_batch
@@ -15,6 +16,7 @@ from stockyard.session import scratch_path
 from stockyard.sources.tables import Tables
 from stockyard.streaming import commands as command_streams
 from stockyard.streaming import throttle as throttle_stream
+from stockyard.streaming import workflow as workflow_stream
 from stockyard.streaming.sinks import source_location
 
 
@@ -49,7 +51,7 @@ def _stored(path: str) -> dict[str, str]:
 
 
 def apply_command_batch_job(spark: SparkSession, path: str) -> DataFrame:
-    """Apply the whole command log as one batch; returns what each phase did."""
+    """Apply the whole command log as one batch; returns what became of the commands of each action."""
     work = scratch_path(spark, "command-batch")
     t = Tables(spark, path)
     return apply_command_batch(spark, t, distinct_commands(t.command_log), work, 0, _stored(path))
@@ -57,10 +59,11 @@ def apply_command_batch_job(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_command_stream(spark: SparkSession, path: str) -> DataFrame:
     """Apply the workflow continuously from the command log read as a stream; returns
-    what each job did in each micro-batch."""
-    from stockyard.streaming.workflow import start_workflow_stream
+    what became of the commands of each action, per micro-batch."""
     work = scratch_path(spark, "command-stream")
-    q = start_workflow_stream(spark, Tables(spark, path), _stored(path), source_location(path, "command_log"),
-                              f"{work}/out", f"{work}/checkpoint")
+    q = workflow_stream.start_workflow_stream(spark, Tables(spark, path), _stored(path), source_location(path, "command_log"),
+                                              f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/out/summary")
+    _, rest = workflow_stream.apply_waiting(spark, f"{work}/out")
+    applied = spark.read.parquet(f"{work}/out/summary")
+    return applied.unionByName(rest.withColumn("batch_id", F.lit(None).cast("int")))

@@ -9,19 +9,18 @@ from stockyard.functions.commands import distinct_commands
 from stockyard.operators.workflow import apply_command_batch, read_snapshot
 from stockyard.schemas import ALL_TABLES
 from stockyard.sources.tables import Tables
-from stockyard.streaming.workflow import latest_batch, start_workflow_stream
+from stockyard.streaming.workflow import apply_waiting, latest_batch, start_workflow_stream
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_stream_restart_ends_like_batches_applied_in_turn(spark, data_root):
+def test_restarted_stream_ends_like_one_batch(spark, data_root):
     path = f"{data_root}/sf0.001"
     root = tempfile.mkdtemp(prefix="stockyard-wf-stream-")
     log = Tables(spark, path).command_log
     edges = log.select(F.percentile_approx(F.unix_micros("ts"), [0.5])).collect()[0][0]
-    chunks = []
     for lo, hi in zip([None, *edges], [*edges, None]):
         part = log
         if lo is not None:
@@ -29,7 +28,6 @@ def test_stream_restart_ends_like_batches_applied_in_turn(spark, data_root):
         if hi is not None:
             part = part.filter(F.unix_micros("ts") < hi)
         part.coalesce(1).write.mode("append").parquet(f"{root}/log")
-        chunks.append(part)
     stored = {name: f"{path}/{name}.parquet" for name in ALL_TABLES}
     out, ck = f"{root}/out", f"{root}/ck"
     q = start_workflow_stream(spark, Tables(spark, path), stored, f"{root}/log", out, ck,
@@ -41,12 +39,9 @@ def test_stream_restart_ends_like_batches_applied_in_turn(spark, data_root):
     start_workflow_stream(spark, Tables(spark, path), stored, f"{root}/log", out, ck, max_files=1).awaitTermination()
     last = latest_batch(spark, out)
     assert last == 1
-    streamed = read_snapshot(spark, f"{out}/batch_id={last}")
-
-    ref = f"{root}/ref"
-    tables, locations = Tables(spark, path), dict(stored)
-    for n, chunk in enumerate(chunks):
-        apply_command_batch(spark, tables, distinct_commands(chunk), ref, n, locations)
-        tables = read_snapshot(spark, f"{ref}/batch_id={n}")
+    complete, _ = apply_waiting(spark, out)
+    streamed = read_snapshot(spark, complete)
+    apply_command_batch(spark, Tables(spark, path), distinct_commands(log), f"{root}/whole", 0, stored)
+    tables = read_snapshot(spark, f"{root}/whole/batch_id=0")
     for name in ["user_requests", "equipment", "equipment_units", "bookings", "stock_items"]:
         assert _rows(streamed[name]) == _rows(tables[name]), name
