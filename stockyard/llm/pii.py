@@ -1,13 +1,15 @@
 """Find personal data in texts: fixed patterns, and identifiers learnt from their contexts.
 
-Four kinds have fixed patterns: email, ip, card and phone. They also seed a bootstrap. Every
+Four kinds have fixed patterns: email, ip, card and phone. They also seed a bootstrap, as do
+long hexadecimal strings, the usual form of keys and access tokens. Every
 identifier-like token (six or more characters, a digit among them) is an instance, and the
 two words before it are its pattern. The start of the text and other such tokens count as
 words that are the same everywhere, so tokens in lists and dense records have patterns too.
 Patterns and instances score each other in turn: a
 pattern is as good as the instances seen after it, an instance as good as its patterns, and
-tokens inside a match of a fixed pattern always count as good. Tokens after patterns that
-end up with a high score and enough different seeds are reported as kind ``id``.
+seeds always count as good. Tokens after patterns that end up with a high score and enough
+different seeds are reported as kind ``id``, unless a fixed pattern has matched there. So a
+hexadecimal string counts as personal data only where its context is one that such strings share.
 
 Everything runs as DataFrame operations. Texts are read once and whole; later steps see
 only the matches. A null text counts as empty; rows without matches stay in the result.
@@ -33,6 +35,7 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 TOKEN = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9]*+[0-9])[^\x20\x09-\x0D]{6,}+"
+SECRET = r"(?i)(?<![0-9a-z])[0-9a-f]{32,}+(?![0-9a-z])"
 # Stand for the start of a text and for a neighbouring token in patterns.
 START, OTHER = "\x02", "\x1a"
 CONTEXT = 80    # characters of text looked at before a token, or between two
@@ -121,12 +124,12 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.8, min_seeds: int =
     line = F.when(F.col("kind") == "token", F.col("stop") - 1).otherwise(F.col("start"))
     reach = F.max(F.when(F.col("kind") != "token", F.col("stop"))).over(Window.partitionBy("row").orderBy("line"))
     tokens = matches.withColumn("line", line).withColumn("reach", reach).where("kind = 'token'").select(
-        "row", "start", "stop", F.coalesce(F.col("reach") > F.col("start"), F.lit(False)).alias("seed"),
+        "row", "start", "stop", F.coalesce(F.col("reach") > F.col("start"), F.lit(False)).alias("matched"), F.col("match").rlike(SECRET).alias("secret"),
         F.lower("match").alias("value"), F.lower(F.regexp_extract("before", _LAST_WORDS, 1)).alias("pattern"))
     tokens = materialise(tokens, "pii-tokens")
-    edges = materialise(tokens.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "pii-graph")
+    edges = materialise(tokens.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max(F.col("matched") | F.col("secret")).alias("seed")), "pii-graph")
     trusted = materialise(score_patterns(edges, rounds).where((F.col("score") >= min_score) & (F.col("seeds") >= min_seeds)).select("pattern"), "pii-trusted")
-    learnt = tokens.where("not seed").join(trusted, "pattern").select("row", F.lit("id").alias("kind"), "start", "stop", F.lit(len(KINDS) + 1).alias("order"))
+    learnt = tokens.where("not matched").join(trusted, "pattern").select("row", F.lit("id").alias("kind"), "start", "stop", F.lit(len(KINDS) + 1).alias("order"))
     spans = base.select("row", "kind", "start", "stop", "order").unionByName(learnt)
     span = F.struct("start", "order", "stop", "kind")
     per_row = materialise(spans.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("spans")), "pii-spans")
