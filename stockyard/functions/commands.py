@@ -49,7 +49,11 @@ def distinct_commands(command_log, actions=None) -> DataFrame:
     df = command_log.command_log if hasattr(command_log, "commands_distinct") else command_log
     if actions is not None:
         df = df.filter(F.col("action").isin(list(actions)))
-    return df if already else df.distinct()
+    if already:
+        return df
+    if getattr(command_log, "write_commands_once", False):
+        return command_log.written_commands(tuple(sorted(actions or ())), df.distinct())
+    return df.distinct()
 
 
 def commands(command_log, actions, objects_only: bool = True) -> DataFrame:

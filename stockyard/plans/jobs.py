@@ -130,12 +130,12 @@ def assign_backload_numbers(spark: SparkSession, path: str) -> DataFrame:
 
 def cancel_requests(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every cancel command."""
-    return apply(spark, requests.cancel_requests(Tables(spark, path)))
+    return apply(spark, requests.cancel_requests(Tables(spark, path, write_commands_once=True)))
 
 
 def delete_requests(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every delete command."""
-    return apply(spark, requests.delete_requests(Tables(spark, path)))
+    return apply(spark, requests.delete_requests(Tables(spark, path, write_commands_once=True)))
 
 
 def create_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -145,17 +145,17 @@ def create_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def fulfill_equipment(spark: SparkSession, path: str) -> DataFrame:
     """Equipment lines after unit assignment."""
-    return apply(spark, requests.fulfill_equipment(Tables(spark, path)))
+    return apply(spark, requests.fulfill_equipment(Tables(spark, path, write_commands_once=True)))
 
 
 def receive_requests(spark: SparkSession, path: str) -> DataFrame:
     """Bookings opened by hand-overs."""
-    return apply(spark, requests.receive_requests(Tables(spark, path)))
+    return apply(spark, requests.receive_requests(Tables(spark, path, write_commands_once=True)))
 
 
 def complete_requests(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every completion command."""
-    return apply(spark, requests.complete_requests(Tables(spark, path)))
+    return apply(spark, requests.complete_requests(Tables(spark, path, write_commands_once=True)))
 
 
 def revise_manifests(spark: SparkSession, path: str) -> DataFrame:
@@ -170,7 +170,7 @@ def record_backloads(spark: SparkSession, path: str) -> DataFrame:
 
 def create_direct_manifests(spark: SparkSession, path: str) -> DataFrame:
     """Unit entries of direct manifests with how each was resolved."""
-    return apply(spark, requests.create_direct_manifests(Tables(spark, path)))
+    return apply(spark, requests.create_direct_manifests(Tables(spark, path, write_commands_once=True)))
 
 
 def create_bookings(spark: SparkSession, path: str) -> DataFrame:

@@ -8,12 +8,18 @@ Parquet scan by Catalyst, so jobs never select columns by hand for speed.
 """
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from stockyard.schemas import ALL_TABLES, DERIVED_TABLES
+from stockyard.session import scratch_path
+
+WRITES_AT_ONCE = 8
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", optional: bool = False) -> DataFrame:
@@ -50,12 +56,24 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, path: str | None, fmt: str = "parquet",
-                 overrides: dict | None = None, commands_distinct: bool = False):
+                 overrides: dict | None = None, commands_distinct: bool = False, write_commands_once: bool = False):
         self.spark, self.path, self.fmt = spark, path, fmt
         self._frames = dict(overrides or {})
         # True when the command log holds one row per command id already (as in a
         # batch folder), so jobs can skip de-duplicating it again.
         self.commands_distinct = commands_distinct
+        # For jobs with several outputs: the commands a job asks for go to the shared
+        # scratch folder, so the log is read and de-duplicated once, not for each output.
+        self.write_commands_once = write_commands_once and not commands_distinct
+        self._written_commands: dict[tuple, DataFrame] = {}
+
+    def written_commands(self, actions: tuple, distinct: DataFrame) -> DataFrame:
+        """``distinct``, the commands of ``actions``, as written on first use."""
+        if actions not in self._written_commands:
+            location = scratch_path(self.spark, "commands")
+            distinct.write.parquet(location)
+            self._written_commands[actions] = self.spark.read.schema(distinct.schema).parquet(location)
+        return self._written_commands[actions]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -75,23 +93,36 @@ class Tables:
         merged.update({k: conform(v, ALL_TABLES[k]) if k in ALL_TABLES else v for k, v in frames.items()})
         if commands_distinct is None:
             commands_distinct = self.commands_distinct and "command_log" not in frames
-        return Tables(self.spark, self.path, self.fmt, merged, commands_distinct)
+        changed = Tables(self.spark, self.path, self.fmt, merged, commands_distinct, self.write_commands_once)
+        if "command_log" not in frames:
+            changed._written_commands = self._written_commands
+        return changed
 
 
 def write_tables(frames: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists",
                  partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Write each DataFrame to ``out_dir/<name>.parquet``; returns the written paths.
 
+    Several are written at the same time, so that the last tasks of one table do not leave
+    the cluster idle. If one fails, the others still finish before the error is raised.
+
     Tables named in ``partition_by`` are written with one folder per value of
     those columns. By default an existing table location is an error: nothing
     already stored is replaced unless the caller asks for ``mode='overwrite'``.
     """
-    written = {}
-    for name, df in frames.items():
-        location = f"{out_dir.rstrip('/')}/{name}.parquet"
-        writer = df.write.mode(mode)
+    locations = {name: f"{out_dir.rstrip('/')}/{name}.parquet" for name in frames}
+    if not frames:
+        return locations
+
+    def write(name: str) -> None:
+        writer = frames[name].write.mode(mode)
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(location)
-        written[name] = location
-    return written
+        writer.parquet(locations[name])
+
+    session = next(iter(frames.values())).sparkSession
+    with ThreadPoolExecutor(min(len(frames), WRITES_AT_ONCE)) as pool:
+        # Each write gets its own copy of the caller's job settings, such as its job group.
+        for done in [pool.submit(inheritable_thread_target(session)(write), name) for name in frames]:
+            done.result()
+    return locations

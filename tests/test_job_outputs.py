@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import AnalysisException
 
-from stockyard.operators import intake, reports, stock
+from stockyard.operators import intake, reports, requests, stock
 from stockyard.plans import jobs
 from stockyard.schemas import ALL_TABLES
 from stockyard.sources.tables import Tables, conform
@@ -37,6 +37,21 @@ def test_a_job_writes_its_tables_and_leaves_other_rows_alone(spark, data_root, m
     assert spark.read.parquet(f"{written['at']}/append_stock_additions.parquet").count() > 0
 
 
+@pytest.mark.parametrize("job", ["cancel_requests", "delete_requests", "fulfill_equipment", "receive_requests", "complete_requests", "create_direct_manifests"])
+def test_tables_written_from_stored_commands_equal_those_from_the_log(spark, data_root, monkeypatch, job):
+    written = {}
+    plain = jobs.scratch_path
+    monkeypatch.setattr(jobs, "scratch_path", lambda s, name: written.setdefault("at", plain(s, name)))
+    path = f"{data_root}/sf0.001"
+    getattr(jobs, job)(spark, path)
+    result = getattr(requests, job)(Tables(spark, path))
+    expected = {"report": result.report, **result.tables, **{f"append_{k}": v for k, v in result.appends.items()}}
+    rows = lambda df: sorted(map(str, df.collect()))
+    for name, frame in expected.items():
+        assert rows(spark.read.schema(frame.schema).parquet(f"{written['at']}/{name}.parquet")) == rows(frame), name
+    assert any(rows(frame) != rows(Tables(spark, path)[name]) for name, frame in result.tables.items())
+
+
 def test_a_backslash_is_an_ordinary_character_in_searches(spark):
     t = Tables(spark, None).replace(stock_items=table(spark, "stock_items", [{"id": 1, "name": "a\\b"}, {"id": 2, "name": "ab"}]))
     assert [r.id for r in reports.search_stock(t, "a\\b").collect()] == [1]
