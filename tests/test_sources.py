@@ -55,3 +55,12 @@ def test_older_layouts_conform_and_counts_match_written(spark, data_root):
     typed = spark.read.parquet(os.path.join(out, "users.parquet"))
     assert "avatar_url" in typed.columns and typed.filter("avatar_url is not null").count() == 0
     assert len(counts) == 12
+
+
+def test_growing_tables_are_not_broadcast_for_jobs_with_several_outputs(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, "visit")], "id long, purpose string").write.parquet(f"{tmp_path}/user_requests.parquet")
+    t = Tables(spark, str(tmp_path), write_commands_once=True)
+    ids = spark.createDataFrame([(1,)], "id long")
+    ids.join(t.user_requests.filter("purpose = 'visit'").select("id", "purpose"), "id").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
