@@ -377,14 +377,14 @@ def duplicate_unit_codes(t: Tables) -> DataFrame:
 def unit_double_assignment(t: Tables) -> DataFrame:
     """Known units listed on two or more distinct open requests."""
     from stockyard.operators.enrich import line_units
-    units = t.equipment_units.select(F.col("id").alias("unit_id")).distinct()
     open_reqs = t.user_requests.filter(F.col("status").isin(OPEN_REQUEST)).select(F.col("id").alias("request_id"))
-    pairs = (line_units(t.user_request_items).select("unit_id", "request_id")
-             .join(open_reqs, "request_id").join(units, "unit_id").distinct())
-    counts = pairs.groupBy("unit_id").agg(F.count("*").alias("open_requests")).filter(F.col("open_requests") >= 2)
-    return (pairs.join(counts.select("unit_id"), "unit_id", "left_semi")
-            .groupBy("unit_id")
-            .agg(F.count("*").alias("open_requests"), F.array_sort(F.collect_list("request_id")).alias("request_ids")))
+    # Most units are on one request only: they go before the units are looked up, so that
+    # the join sorts the few that are left.
+    shared = (line_units(t.user_request_items).select("unit_id", "request_id").join(open_reqs, "request_id", "left_semi")
+              .groupBy("unit_id").agg(F.array_sort(F.collect_set("request_id")).alias("request_ids"))
+              .filter(F.size("request_ids") >= 2))
+    return (shared.join(t.equipment_units.select(F.col("id").alias("unit_id")).hint("merge"), "unit_id", "left_semi")
+            .select("unit_id", F.size("request_ids").cast("bigint").alias("open_requests"), "request_ids"))
 
 
 def recount_equipment(t: Tables) -> DataFrame:

@@ -195,3 +195,18 @@ def test_overbooked_days_counts_holding_bookings_per_day(spark):
                    "start_date": ts("2024-01-05 08:00"), "end_date": ts("2024-01-04 08:00")}])
     rows = [(str(r.day), r.booked_quantity, r.units, r.over_by) for r in reports.overbooked_days(t).collect()]
     assert rows == [("2024-01-03", 2, 1, 1)]
+
+
+def test_units_on_several_open_requests_are_found_in_one_pass_over_the_lines(spark, capsys):
+    t = tables(spark,
+               equipment_units=[{"id": 5, "equipment_id": 1}, {"id": 6, "equipment_id": 1}],
+               user_requests=[{"id": 20, "status": "in_use"}, {"id": 21, "status": "returning"},
+                              {"id": 22, "status": "completed"}],
+               user_request_items=[{"id": 30, "request_id": 21, "unit_ids": [5, 5, 7]},
+                                   {"id": 31, "request_id": 20, "unit_ids": [5, 6, 7]},
+                                   {"id": 32, "request_id": 20, "unit_ids": [6]},
+                                   {"id": 33, "request_id": 22, "unit_ids": [6]}])
+    shared = reports.unit_double_assignment(t)
+    shared.explain("simple")
+    assert capsys.readouterr().out.count("Generate explode") == 1
+    assert [tuple(r) for r in shared.collect()] == [(5, 2, [20, 21])]
