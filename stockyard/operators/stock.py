@@ -285,13 +285,16 @@ def delete_equipment(t: Tables, ids: DataFrame) -> JobResult:
     cnt = lambda c: F.when(F.col("outcome") == "deleted", F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint")
     report = report.select("id", "outcome", cnt("_u").alias("units_deleted"), cnt("_b").alias("bookings_detached"),
                            cnt("_m").alias("maintenance_detached"), cnt("_l").alias("lines_detached"))
-    gone = report.filter(F.col("outcome") == "deleted").select(F.col("id").alias("_gone"))
+    gone = ids.join(known, "id").select(F.col("id").alias("_gone"))
 
     def detach(table):
+        # Rows without a model stay out of the join, which would bring them all to one task.
         df = t[table]
-        return (df.join(gone, df["equipment_id"] == gone["_gone"], "left")
+        linked = df.filter(F.col("equipment_id").isNotNull())
+        return (linked.join(gone, linked["equipment_id"] == gone["_gone"], "left")
                 .withColumn("equipment_id", F.when(F.col("_gone").isNull(), F.col("equipment_id")))
-                .select(*df.columns))
+                .select(*df.columns)
+                .unionByName(df.filter(F.col("equipment_id").isNull())))
 
     return JobResult(report, tables={
         "equipment": t.equipment.join(gone, t.equipment["id"] == gone["_gone"], "left_anti"),

@@ -129,3 +129,16 @@ def test_delete_equipment_detaches_history(spark):
                       "maintenance_detached": 0, "lines_detached": 2}
     assert rep[2]["outcome"] == "missing"
     assert all(r.equipment_id is None for r in result.tables["user_request_items"].collect())
+
+
+def test_lines_without_a_model_are_not_gathered_when_equipment_is_deleted(spark, capsys):
+    t = tables(spark,
+               equipment=[{"id": 1, "code": "E1", "name": "Pump"}],
+               user_request_items=[{"id": 30, "request_id": 20, "item_type": "equipment", "equipment_id": 1},
+                                   {"id": 31, "request_id": 20, "item_type": "equipment", "equipment_id": 2},
+                                   {"id": 32, "request_id": 20, "item_type": "supply", "stock_item_id": 4}])
+    lines = stock.delete_equipment(t, spark.createDataFrame([(1,)], "id long")).tables["user_request_items"]
+    assert {r.id: r.equipment_id for r in lines.collect()} == {30: None, 31: 2, 32: None}
+    lines.explain("simple")
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "isnotnull(equipment_id" in plan
