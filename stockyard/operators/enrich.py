@@ -190,19 +190,22 @@ def request_documents(t: Tables) -> DataFrame:
     then lines per request (sorted by created_at, then id), so each level's
     ``collect_list`` only ever holds one line's units or one request's lines.
     """
-    items = t.user_request_items.distinct()
+    # Lines and their units are dealt out by request from the start, so that neither is
+    # shuffled again on the way into the document.
+    items = t.user_request_items.repartition("request_id").distinct()
     unit_rows = t.equipment_units.select(
         F.col("id").alias("unit_id"), F.col("unit_code"), "serial_number", "unit_no",
         "dimension", "weight")
-    details = (line_units(items).join(unit_rows, "unit_id")
-               .groupBy("line_id")
+    details = (line_units(items).filter(F.col("line_id").isNotNull()).join(unit_rows, "unit_id")
+               .repartition("request_id").groupBy("request_id", "line_id")
                .agg(F.array_sort(F.collect_list(F.struct(
                    "unit_no", F.col("unit_id").alias("id"), "unit_code", "serial_number",
                    "dimension", "weight"))).alias("ud"))
-               .select("line_id", F.transform("ud", lambda u: F.struct(
+               .select("request_id", F.struct("line_id", F.transform("ud", lambda u: F.struct(
                    u["id"].alias("id"), u["unit_code"].alias("unit_code"),
                    u["serial_number"].alias("serial_number"), u["unit_no"].alias("unit_no"),
-                   u["dimension"].alias("dimension"), u["weight"].alias("weight"))).alias("unit_details")))
+                   u["dimension"].alias("dimension"), u["weight"].alias("weight"))).alias("unit_details")).alias("line"))
+               .groupBy("request_id").agg(F.map_from_entries(F.collect_list("line")).alias("units_by_line")))
     eq = t.equipment.select(F.col("id").alias("equipment_id"), F.col("name").alias("equipment_name"),
                             F.col("code").alias("equipment_code"),
                             F.col("image_url").alias("equipment_image_url"),
@@ -213,14 +216,16 @@ def request_documents(t: Tables) -> DataFrame:
                               F.col("image_url").alias("stock_image_url"),
                               F.col("category").alias("stock_category"),
                               F.col("location").alias("stock_location"))
+    item_fields = [c for c in ITEM_FIELDS if c != "unit_details"]
     lines = (items.join(eq, "equipment_id", "left").join(st, "stock_item_id", "left")
-             .join(details, items["id"] == details["line_id"], "left")
-             .withColumn("unit_details", F.coalesce(F.col("unit_details"), F.array()))
              .groupBy("request_id")
              .agg(F.array_sort(F.collect_list(F.struct(
                  F.col("created_at").alias("_created_at"), F.col("id").alias("_id"),
-                 F.struct(*ITEM_FIELDS).alias("item")))).alias("ls"))
-             .select("request_id", F.transform("ls", lambda x: x["item"]).alias("items")))
+                 F.struct(*item_fields).alias("item")))).alias("ls"))
+             .join(details, "request_id", "left")
+             .select("request_id", F.transform("ls", lambda x: F.struct(
+                 *[x["item"][c].alias(c) for c in item_fields],
+                 F.coalesce(F.col("units_by_line")[x["_id"]], F.array()).alias("unit_details"))).alias("items")))
     users = t.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"),
                            F.col("email").alias("user_email"),
                            F.col("department").alias("user_department"))

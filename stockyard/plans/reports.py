@@ -203,10 +203,10 @@ def recount_equipment(spark: SparkSession, path: str) -> DataFrame:
 def export_request_documents_json(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Request documents as camel-cased JSON text, also written as JSON lines (by default to a fresh shared folder)."""
     from stockyard.session import scratch_path
-    from stockyard.sources.documents import to_camel_json, write_json_lines
-    docs = to_camel_json(enrich.request_documents(Tables(spark, path)), "id", "request_id")
-    write_json_lines(docs, out_dir or scratch_path(spark, "request-documents"))
-    return docs
+    from stockyard.sources.documents import read_json_lines, to_camel_json, write_json_lines
+    folder = out_dir or scratch_path(spark, "request-documents")
+    write_json_lines(to_camel_json(enrich.request_documents(Tables(spark, path)), "id", "request_id"), folder)
+    return read_json_lines(spark, folder, "request_id")
 
 
 def load_domain_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:

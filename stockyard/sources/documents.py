@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -46,5 +46,11 @@ def to_camel_json(df: DataFrame, key: str, key_alias: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, out_dir: str) -> None:
-    """Write one JSON document per line (the ``document`` column as text)."""
-    df.select("document").write.mode("errorifexists").text(out_dir)
+    """Write one JSON document per line (the ``document`` column as text, compressed with gzip)."""
+    df.select("document").write.mode("errorifexists").text(out_dir, compression="gzip")
+
+
+def read_json_lines(spark: SparkSession, out_dir: str, key_alias: str) -> DataFrame:
+    """(key_alias, document): the written documents with their ``id``."""
+    return spark.read.text(out_dir).select(
+        F.get_json_object("value", "$.id").cast("bigint").alias(key_alias), F.col("value").alias("document"))

@@ -5,6 +5,7 @@ import tempfile
 
 from stockyard.operators.enrich import request_documents
 from stockyard.operators.tablejobs import load_domain_tables
+from stockyard.plans.reports import export_request_documents_json
 from stockyard.sources.documents import camel, to_camel_json
 from stockyard.sources.tables import Tables
 from tests.helpers import ntz, tables
@@ -64,3 +65,18 @@ def test_growing_tables_are_not_broadcast_for_jobs_with_several_outputs(spark, t
     ids.join(t.user_requests.filter("purpose = 'visit'").select("id", "purpose"), "id").explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_export_returns_the_documents_it_wrote(spark, tmp_path):
+    # The returned rows come from the written files, so the documents are built once.
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    t = tables(spark, user_requests=[{"id": 100, "user_id": 1, "purpose": "two\nlines"}, {"id": 101, "user_id": 2}],
+               user_request_items=[{"id": 7, "request_id": 100, "item_type": "equipment", "unit_ids": [5]}],
+               equipment_units=[{"id": 5, "unit_no": 1}])
+    for name in ["users", "equipment", "equipment_units", "stock_items", "user_requests", "user_request_items"]:
+        t[name].write.parquet(f"{source}/{name}.parquet")
+    exported = export_request_documents_json(spark, source, out)
+    assert all(f.startswith(f"file://{out}/") for f in exported.inputFiles()) and exported.inputFiles()
+    documents = {r.request_id: json.loads(r.document) for r in exported.collect()}
+    assert documents[100]["purpose"] == "two\nlines" and documents[101]["items"] == []
+    assert [u["id"] for u in documents[100]["items"][0]["unitDetails"]] == [5]
