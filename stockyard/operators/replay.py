@@ -14,6 +14,9 @@ time: every kind of entity gets its own timeline, and later timelines read earli
 
 Numbers of manifests and units are never given twice within one batch, even when the newest
 numbered row is removed in between.
+
+Tables and commands are large, so each timeline moves them over the network once: events and
+rows meet by the key of the larger table, and later steps group by keys that contain it.
 """
 from __future__ import annotations
 
@@ -25,12 +28,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockyard.functions.commands import commands, field, id_field, json_kind, json_text, order_key
+from stockyard.functions.commands import commands, field, id_field, json_kind, json_text, order_key, parse_payload
 from stockyard.functions.scan import day_bucket, ordered_rank
 from stockyard.operators import bookings, intake, requests, stock
 from stockyard.operators.requests import BACKLOAD_RECORD_FIELDS, REVISED_FIELDS, to_ntz
 from stockyard.operators.timeline import STATUS_AFTER
-from stockyard.sources.tables import Tables
+from stockyard.schemas import ALL_TABLES
+from stockyard.sources.tables import Tables, conform
 
 # Executors need not have this package installed: ship the fold with its code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,9 +44,9 @@ BOOKING_ACTIONS = ["approve_booking", "reject_booking", "cancel_booking", "open_
 Keep = Callable[[DataFrame, str], DataFrame]
 
 
-def _windows(key: str) -> tuple[WindowSpec, WindowSpec]:
+def _windows(*key: str) -> tuple[WindowSpec, WindowSpec]:
     """All events of a key before the current one, and those up to and including it."""
-    w = Window.partitionBy(key).orderBy("ts", "seq", "pos")
+    w = Window.partitionBy(*key).orderBy("ts", "seq", "pos")
     return w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
 
 
@@ -56,15 +60,20 @@ def _last(value: Column, when: Column) -> Column:
 
 
 def request_steps(t: Tables) -> DataFrame:
-    """One row per request command: whether it takes effect, and the request as it found it."""
+    """One row per request command: whether it takes effect, and the request as it found it.
+
+    The command itself is kept too, so that later steps need not look up which ones take effect.
+    """
     a = F.col("action")
-    known = t.user_requests.select(
+    cmds = commands(t, REQUEST_ACTIONS)
+    named = cmds.select("request_id")
+    known = t.user_requests.join(named, t.user_requests["id"] == named["request_id"], "left_semi").select(
         F.col("id").alias("request_id"), "type", "user_id", F.col("status").alias("stored"),
         F.col("purpose").alias("stored_purpose"), F.col("fulfilled_by").alias("stored_by"),
         (F.coalesce("backload_doc_no", F.lit("")) != "").alias("was_backloaded"), F.lit(True).alias("known"),
     ).dropDuplicates(["request_id"])
-    found = commands(t, REQUEST_ACTIONS).select(
-        "command_id", "request_id", "ts", "seq", F.lit(0).alias("pos"), "action",
+    found = cmds.select(
+        "command_id", "request_id", "ts", "seq", F.lit(0).alias("pos"), "action", "actor_id", "payload",
         F.when(a == "fulfill", F.struct(id_field("$.fulfilled_by").alias("v"))).alias("by"),
         F.when(a == "revise_manifest", field("$.manifest.purpose")).alias("purpose"),
     ).join(known, "request_id", "left")
@@ -83,19 +92,20 @@ def request_steps(t: Tables) -> DataFrame:
              .withColumn("status_before", F.coalesce(_latest(F.when(~F.col("refused"), F.col("sets")), before), "stored"))
              .withColumn("by_before", _latest(F.col("by"), before))
              .withColumn("approved_by", F.when(F.col("by_before").isNotNull(), F.col("by_before.v")).otherwise(F.col("stored_by")))
-             .withColumn("purpose", F.coalesce(_latest(F.col("purpose"), before), "stored_purpose"))
+             .withColumn("purpose", F.when(a == "receive", F.coalesce(_latest(F.col("purpose"), before), "stored_purpose")))
              .withColumn("outcome", F.when(F.col("gone"), "unknown_request").when(F.col("refused"), "refused").otherwise("applied")))
     columns = ["command_id", "request_id", "ts", "seq", "action", "outcome", "sets", "status_before", "user_id",
-               "approved_by", "purpose"]
+               "approved_by", "purpose", "actor_id", "payload"]
     unknown = found.filter(F.col("known").isNull()).withColumn("outcome", F.lit("unknown_request"))
     return steps.select(columns).unionByName(unknown.select(*columns[:6]), allowMissingColumns=True)
 
 
-def next_requests(t: Tables, steps: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Requests after the applied commands (those in ``t``); ``manifests`` are new ones that need a number."""
+def next_requests(t: Tables, steps: DataFrame, manifests: DataFrame, keep: Keep) -> DataFrame:
+    """Requests after the applied commands of ``steps``; ``manifests`` are new ones that need a number."""
     a = F.col("action")
     is_object = lambda path: F.coalesce(json_kind(path).startswith("OBJECT"), F.lit(False))
-    cmds = (commands(t, REQUEST_ACTIONS).join(steps.select("command_id", "sets"), "command_id")
+    cmds = (parse_payload(steps.filter(F.col("outcome") == "applied")
+                          .select("command_id", "request_id", "ts", "seq", "action", "payload", "sets").repartition("request_id"))
             .withColumn("revises", (a == "revise_manifest") & is_object("$.manifest"))
             .withColumn("records", (a == "record_backload") & is_object("$.backload")))
     revises, fulfils, records = F.col("revises"), a == "fulfill", F.col("records")
@@ -121,11 +131,11 @@ def next_requests(t: Tables, steps: DataFrame, manifests: DataFrame) -> DataFram
                  .unionByName(manifests.select("request_id", "ts", "seq", F.lit("direct_manifest").alias("action")))
                  .join(unnumbered, "request_id", "left_semi")
                  .groupBy("request_id").agg(F.min(F.struct("ts", "seq", "action")).alias("first")).select("request_id", "first.*"))
-    numbers = requests.number_manifests(numbering, t).select(
+    numbers = keep(requests.number_manifests(numbering, t).select(
         F.col("request_id").alias("_nid"), F.col("manifest_seq_no").alias("_seq"),
-        *[F.when(a != "revise_manifest", F.col(f"manifest_{f}")).alias(f"_{f}") for f in ["doc_no", "ref"]])
-    backloads = (requests.assign_backload_numbers(t).report.filter("assigned")
-                 .select(F.col("request_id").alias("_bid"), F.col("backload_doc_no").alias("_new_backload")))
+        *[F.when(a != "revise_manifest", F.col(f"manifest_{f}")).alias(f"_{f}") for f in ["doc_no", "ref"]]), "manifest_numbers")
+    backloads = keep(requests.assign_backload_numbers(t).report.filter("assigned")
+                     .select(F.col("request_id").alias("_bid"), F.col("backload_doc_no").alias("_new_backload")), "backload_numbers")
     r = t.user_requests
     replaced = {
         "status": F.coalesce("_status", "status"), "updated_at": F.coalesce(to_ntz("_at"), "updated_at"),
@@ -151,33 +161,51 @@ def next_requests(t: Tables, steps: DataFrame, manifests: DataFrame) -> DataFram
 
 
 def line_steps(t: Tables, steps: DataFrame) -> DataFrame:
-    """Every event on a request line, with the units and the booking it holds after the event."""
+    """Every event on a request line, with the units and the booking it holds after the event.
+
+    ``filled`` is the number of units in the last fulfilment so far, ``damaged`` those of the line's
+    units that a completion finds damaged, and ``latest`` marks the last event of each line.
+    """
     lines = t.user_request_items.select(
         F.col("id").alias("line_id"), "request_id", "item_type", "equipment_id", F.col("unit_ids").alias("stored_units"),
-        F.col("booking_id").alias("stored_booking")).dropDuplicates(["line_id"])
-    equipment = F.col("item_type") == "equipment"
-    filled = (requests._fulfilments(t).filter(F.size("unit_ids") > 0)
-              .join(lines.filter(equipment), ["line_id", "request_id"]).withColumn("action", F.lit("fulfill")))
-    used = (steps.filter((F.col("outcome") == "applied")
-                         & F.col("action").isin("receive", "complete", "cancel_request", "delete_request"))
-            .join(lines, "request_id").withColumn("pos", F.lit(0)))
-    _, so_far = _windows("line_id")
-    opens = (F.col("action") == "receive") & equipment & (F.size("units") > 0)
-    return (used.unionByName(filled, allowMissingColumns=True)
-            .withColumn("units", F.coalesce(_latest(F.col("unit_ids"), so_far), "stored_units"))
+        F.col("booking_id").alias("stored_booking"))
+    a, equipment = F.col("action"), F.col("item_type") == "equipment"
+    applied = steps.filter(F.col("outcome") == "applied")
+    filled = (requests.fulfilment_entries(parse_payload(applied.filter(a == "fulfill"))).filter(F.size("unit_ids") > 0)
+              .withColumnRenamed("line_id", "filled_line").withColumn("action", F.lit("fulfill")))
+    result_type = "array<struct<unit_id:string,condition:string>>"
+    used = (parse_payload(applied.filter(a.isin("receive", "complete", "cancel_request", "delete_request")))
+            .withColumn("results", F.when(a == "complete", F.try_variant_get(F.col("pv"), "$.results", result_type)))
+            .select("command_id", "request_id", "ts", "seq", F.lit(0).alias("pos"), "action", "status_before", "user_id",
+                    "approved_by", "purpose", _damaged(F.col("results")).alias("damaged")))
+    # A fulfilment names its line; other commands concern all lines of the request. Repeated lines count once.
+    events = (used.unionByName(filled, allowMissingColumns=True).join(lines, "request_id")
+              .filter((a != "fulfill") | (equipment & (F.col("filled_line") == F.col("line_id")))).drop("filled_line")
+              .repartition("request_id").dropDuplicates(["request_id", "line_id", "command_id", "pos"]))
+    before, so_far = _windows("request_id", "line_id")
+    opens = (a == "receive") & equipment & (F.size("units") > 0)
+    following = F.lead(F.lit(True)).over(Window.partitionBy("request_id", "line_id").orderBy("ts", "seq", "pos"))
+    return (events.withColumn("units", F.coalesce(_latest(F.col("unit_ids"), so_far), "stored_units"))
             .withColumn("opened", F.when(opens, stock._new_id(F.lit("bookings"), "command_id", "line_id")))
-            .withColumn("booking_id", F.coalesce(_latest(F.col("opened"), so_far), "stored_booking")))
+            .withColumn("booking_id", F.coalesce(_latest(F.col("opened"), so_far), "stored_booking"))
+            .withColumn("filled", _latest(F.when(a == "fulfill", F.size("unit_ids")), so_far))
+            .withColumn("damaged", F.array_intersect("damaged", "units"))
+            .withColumn("latest", following.isNull()).drop("stored_units", "stored_booking"))
+
 
+def _damaged(results: Column) -> Column:
+    """Ids of the units whose first result is "damaged"."""
+    ids = F.transform(results, lambda r: F.when(r["unit_id"].rlike("^[0-9]+$"), r["unit_id"].try_cast("bigint")))
+    first = lambda r, i: (r["condition"] == "damaged") & (F.array_position(ids, F.element_at(ids, i + 1)) == i + 1)
+    return F.transform(F.filter(results, first), lambda r: r["unit_id"].try_cast("bigint"))
 
-def next_lines(t: Tables, line_log: DataFrame, steps: DataFrame) -> DataFrame:
+
+def next_lines(t: Tables, line_log: DataFrame, draws: DataFrame) -> DataFrame:
     """Request lines after all fulfilments and hand-overs; those of deleted requests are gone."""
-    place = F.struct("ts", "seq", "pos")
-    held = line_log.groupBy(F.col("line_id").alias("_id")).agg(
-        F.max_by(F.struct("units", "booking_id"), place).alias("_held"),
-        F.max_by(F.size("unit_ids"), F.when(F.col("action") == "fulfill", place)).alias("_filled"))
-    drawn = stock.supply_draws(t).groupBy(F.col("line_id").alias("_sid")).agg(F.max_by(F.struct(
-        "quantity", stock._new_id(F.lit("requisition"), "command_id", "pos").alias("requisition")), place).alias("_drawn"))
-    deleted = steps.filter((F.col("action") == "delete_request") & (F.col("outcome") == "applied")).select("request_id")
+    held = line_log.filter("latest").select(F.col("line_id").alias("_id"), F.struct("units", "booking_id").alias("_held"),
+                                            F.col("filled").alias("_filled"), (F.col("action") == "delete_request").alias("_deleted"))
+    drawn = draws.groupBy(F.col("line_id").alias("_sid")).agg(F.max_by(F.struct(
+        "quantity", stock._new_id(F.lit("requisition"), "command_id", "pos").alias("requisition")), F.struct("ts", "seq", "pos")).alias("_drawn"))
     li = t.user_request_items
     replaced = {
         "unit_ids": F.when(F.col("_held").isNotNull(), F.col("_held.units")).otherwise(F.col("unit_ids")),
@@ -186,7 +214,7 @@ def next_lines(t: Tables, line_log: DataFrame, steps: DataFrame) -> DataFrame:
         "requisition_id": F.coalesce("_drawn.requisition", "requisition_id"),
     }
     return (li.join(held, li["id"] == F.col("_id"), "left").join(drawn, li["id"] == F.col("_sid"), "left")
-            .join(deleted, "request_id", "left_anti").select([replaced.get(c, F.col(c)).alias(c) for c in li.columns]))
+            .filter(~F.coalesce("_deleted", F.lit(False))).select([replaced.get(c, F.col(c)).alias(c) for c in li.columns]))
 
 
 def booking_steps(t: Tables, line_log: DataFrame) -> DataFrame:
@@ -258,33 +286,27 @@ def unit_steps(t: Tables, line_log: DataFrame, entries: DataFrame, added: DataFr
 
     ``change`` is what the event adds to the model's number of available units. Events of
     requests and manifests make the model's cached counter equal that number (``recount``).
+    ``owned`` is 1 where the event makes the unit.
     """
     a = F.col("action")
-    result_type = "array<struct<unit_id:string,condition:string>>"
-    results = (commands(t, ["complete"])
-               .select("command_id", F.posexplode(F.try_variant_get(F.col("pv"), "$.results", result_type)).alias("at", "r"))
-               .select("command_id", F.when(F.col("r.unit_id").rlike("^[0-9]+$"), F.col("r.unit_id").cast("bigint")).alias("unit_id"),
-                       "at", "r.condition")
-               .groupBy("command_id", "unit_id").agg(F.min_by("condition", "at").alias("condition")))
     of_lines = (line_log.filter((F.col("item_type") == "equipment") | a.isin("cancel_request", "delete_request"))
                 .filter(~((a == "delete_request") & F.coalesce(F.col("status_before") == "cancelled", F.lit(False))))
-                .select("command_id", "ts", "seq", "action",
+                .select("command_id", "ts", "seq", "action", "damaged",
                         F.explode(F.when(a == "fulfill", F.col("unit_ids")).otherwise(F.col("units"))).alias("unit_id"))
-                .distinct().join(results, ["command_id", "unit_id"], "left")
                 .withColumn("status", F.when(a == "fulfill", "reserved").when(a == "receive", "booked")
-                            .when((a == "complete") & (F.col("condition") == "damaged"), "maintenance").otherwise("available")))
-    listed = (entries.filter(F.col("resolution") != "unknown").select("command_id", "ts", "seq", "unit_id").distinct()
-              .select("*", F.lit("direct_manifest").alias("action"), F.lit("reserved").alias("status")))
+                            .when(F.array_contains("damaged", F.col("unit_id")), "maintenance").otherwise("available")))
+    listed = entries.filter(F.col("resolution") != "unknown").select(
+        "command_id", "ts", "seq", "unit_id", F.lit("direct_manifest").alias("action"), F.lit("reserved").alias("status"),
+        (F.col("resolution") == "new_unit").cast("int").alias("owned"))
     orders = t.maintenance_records.select("id", "unit_id")
     repaired = (commands(t, ["complete_maintenance"]).select("command_id", "ts", "seq", "action", id_field("$.maintenance_id").alias("id"))
                 .join(orders, "id").drop("id").withColumn("status", F.lit("available")))
     new = added.select("command_id", "ts", "seq", F.col("id").alias("unit_id"), F.lit("add_unit").alias("action"),
-                       F.lit("available").alias("status"))
+                       F.lit("available").alias("status"), F.lit(1).alias("owned"))
     removed = commands(t, ["remove_unit"]).select("command_id", "ts", "seq", "action", id_field("$.unit_id").alias("unit_id"),
                                                   F.lit(None).cast("string").alias("status"))
-    events = of_lines.drop("condition")
-    for more in (listed, repaired, new, removed):
-        events = events.unionByName(more)
+    # A unit can be on several lines of one request.
+    events = _union(of_lines.drop("damaged"), listed, repaired, new, removed).fillna(0, ["owned"]).repartition("unit_id").distinct()
     units = t.equipment_units.select(F.col("id").alias("unit_id"), "equipment_id", F.col("status").alias("stored"))
     before, _ = _windows("unit_id")
     is_available = lambda c: F.coalesce(c == "available", F.lit(False)).cast("int")
@@ -358,14 +380,11 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(model, None, None, available, quantity)], columns=names)
 
 
-def model_steps(t: Tables, unit_log: DataFrame, entries: DataFrame, orders: DataFrame, booking_log: DataFrame) -> DataFrame:
+def model_steps(t: Tables, unit_log: DataFrame, orders: DataFrame, booking_log: DataFrame) -> DataFrame:
     """Counters of every model with events, and which booking orders fit (``t`` holds the state before the batch)."""
     a = F.col("action")
-    made = entries.filter(F.col("resolution") == "new_unit").select("unit_id", F.lit(1).alias("made")).distinct()
     kind = (F.when(F.col("recount"), "recount").when(a == "add_unit", "add").when(a == "remove_unit", "remove").otherwise("repair"))
-    of_units = unit_log.join(made, "unit_id", "left").select(
-        "equipment_id", "ts", "seq", "command_id", kind.alias("kind"), "change",
-        F.when((a == "add_unit") | ((a == "direct_manifest") & F.col("made").isNotNull()), 1).otherwise(0).alias("owned"))
+    of_units = unit_log.select("equipment_id", "ts", "seq", "command_id", kind.alias("kind"), "change", "owned")
     named = booking_log.select("booking_id", F.lit(True).alias("named")).distinct()
     booked = orders.join(named, "booking_id", "left").select(
         "equipment_id", "ts", "seq", "command_id", F.lit("book").alias("kind"), F.col("quantity").alias("amount"), "booking_id", "named")
@@ -394,10 +413,10 @@ def next_equipment(t: Tables, model_log: DataFrame) -> DataFrame:
             .withColumn("location", F.col("_location")).withColumn("status", F.col("_status")).select(*e.columns))
 
 
-def next_stock(t: Tables) -> DataFrame:
+def next_stock(t: Tables, draws: DataFrame) -> DataFrame:
     """Stock items with the balance after their last restock or draw."""
     restocked = F.max(F.when(F.col("kind") == "restock", F.col("ts")))
-    last = stock.balance_steps(t).groupBy(F.col("stock_item_id").alias("_id")).agg(
+    last = stock.balance_steps(t, draws).groupBy(F.col("stock_item_id").alias("_id")).agg(
         F.max_by("balance", F.struct("ts", "seq", "pos", "line_id")).alias("_balance"), restocked.alias("_at"))
     s = t.stock_items
     return (s.join(last, s["id"] == F.col("_id"), "left").withColumn("quantity", F.coalesce("_balance", "quantity"))
@@ -413,14 +432,13 @@ def replay(t: Tables, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
     a = F.col("action")
     before = t
     plus = lambda table, *rows: _union(t[table], *rows)
-    created, direct = requests.create_requests(t), requests.create_direct_manifests(t)
+    created, direct = requests.create_requests(t), requests.create_direct_manifests(t, keep)
     place = t.command_log.select("command_id", "ts", "seq")
     entries = keep(direct.report.join(place, "command_id"), "manifest_entries")
     adding = stock.add_units(t)
     added = (adding.report.filter("accepted").join(place, "command_id")
              .withColumn("id", stock._new_id(F.lit("equipment_units"), "command_id")))
-    stored_units = t.equipment_units.select("id")
-    made = _union(*[job.tables["equipment_units"].join(stored_units, "id", "left_anti") for job in (direct, adding)])
+    made = _union(*[conform(job.created["equipment_units"], ALL_TABLES["equipment_units"]) for job in (direct, adding)])
     unnumbered = direct.appends["user_requests"].drop("manifest_seq_no", "manifest_doc_no", "manifest_ref")
     t = t.replace(
         user_requests=plus("user_requests", keep(_union(created.appends["user_requests"], unnumbered), "new_requests")),
@@ -430,7 +448,9 @@ def replay(t: Tables, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
 
     steps = keep(request_steps(t), "request_steps")
     idle = steps.filter(F.col("outcome") != "applied").select("command_id", F.col("outcome").alias("reason"))
-    t = t.replace(command_log=t.command_log.join(idle, "command_id", "left_anti"), commands_distinct=True)
+    log = t.command_log
+    t = t.replace(command_log=log.filter(~a.isin(REQUEST_ACTIONS)).unionByName(
+        steps.filter(F.col("outcome") == "applied").select(*log.columns)), commands_distinct=True)
     line_log = keep(line_steps(t, steps), "line_steps")
 
     asked = bookings.booking_orders(t).withColumn("booking_id", stock._new_id(F.lit("bookings"), "command_id"))
@@ -449,7 +469,7 @@ def replay(t: Tables, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
                   commands_distinct=True)
     booking_log = keep(booking_steps(t, line_log), "booking_steps")
     unit_log = keep(unit_steps(t, line_log, entries, added), "unit_steps")
-    model_log = keep(model_steps(before, unit_log, entries, valid, booking_log), "model_steps")
+    model_log = keep(model_steps(before, unit_log, valid, booking_log), "model_steps")
 
     no_room = model_log.filter(~F.col("accepted")).select("command_id")
     never = no_room.select(stock._new_id(F.lit("bookings"), "command_id").alias("booking_id"))
@@ -457,20 +477,21 @@ def replay(t: Tables, keep: Keep) -> tuple[dict[str, DataFrame], DataFrame]:
     booking_log = booking_log.join(never, "booking_id", "left_anti")
     t = t.replace(bookings=t.bookings.join(never.withColumnRenamed("booking_id", "id"), "id", "left_anti"), commands_distinct=True)
 
-    restocks, draws, orders_done = stock.add_stock(t), stock.fulfill_supplies(t), bookings.progress_maintenance(t)
+    draws = keep(stock.supply_draws(t), "supply_draws")
+    restocks, drawn, orders_done = stock.add_stock(t), stock.fulfill_supplies(t, draws), bookings.progress_maintenance(t)
     manifests = commands(t, ["direct_manifest"]).select(
         stock._new_id(F.lit("user_requests"), "command_id").alias("request_id"), "ts", "seq")
     tables = {
-        "user_requests": next_requests(t, steps, manifests),
-        "user_request_items": next_lines(t, line_log, steps),
+        "user_requests": next_requests(t, steps, manifests, keep),
+        "user_request_items": next_lines(t, line_log, draws),
         "bookings": next_bookings(t, booking_log),
         "booking_return_inspections": next_inspections(t, booking_log),
         "equipment_units": next_units(t, unit_log),
         "equipment": next_equipment(t, model_log),
         "maintenance_records": orders_done.tables["maintenance_records"],
-        "stock_items": next_stock(t),
+        "stock_items": next_stock(t, draws),
         "stock_additions": _union(t.stock_additions, restocks.appends["stock_additions"]),
-        **{name: _union(t[name], rows) for name, rows in draws.appends.items()},
+        **{name: _union(t[name], rows) for name, rows in drawn.appends.items()},
         "settings": intake.current_settings(t).tables["settings"],
         "pick_lists": intake.pick_lists(t).tables["pick_lists"],
     }

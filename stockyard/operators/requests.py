@@ -7,6 +7,8 @@ outcome depends on earlier commands of the same request, which are few.
 """
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -270,10 +272,14 @@ def create_requests(t: Tables) -> JobResult:
 
 def _fulfilments(t: Tables) -> DataFrame:
     """Every fulfilment entry of fulfil commands on known requests, with its position."""
+    return fulfilment_entries(request_commands(t, ["fulfill"]))
+
+
+def fulfilment_entries(cmds: DataFrame) -> DataFrame:
+    """One row per fulfilment entry of parsed fulfil commands, with its position."""
     f_t = "array<struct<item_id:string,unit_ids:array<string>,fulfilled_quantity:string>>"
-    return (request_commands(t, ["fulfill"])
-            .select("command_id", "request_id", "ts", "seq",
-                    F.posexplode(F.try_variant_get(F.col("pv"), "$.fulfillments", f_t)).alias("pos", "f"))
+    return (cmds.select("command_id", "request_id", "ts", "seq",
+                        F.posexplode(F.try_variant_get(F.col("pv"), "$.fulfillments", f_t)).alias("pos", "f"))
             .select("command_id", "request_id", "ts", "seq", "pos",
                     F.when(F.col("f.item_id").rlike("^[0-9]+$"), F.col("f.item_id").cast("bigint")).alias("line_id"),
                     F.transform("f.unit_ids", lambda x: F.when(x.rlike("^[0-9]+$"), x.cast("bigint"))).alias("unit_ids")))
@@ -480,7 +486,7 @@ def record_backloads(t: Tables) -> JobResult:
     return JobResult(report, tables={"user_requests": nxt, "equipment": next_eq})
 
 
-def create_direct_manifests(t: Tables) -> JobResult:
+def create_direct_manifests(t: Tables, keep: Callable[[DataFrame, str], DataFrame] | None = None) -> JobResult:
     """Create dispatch manifests directly from commands.
 
     Each command makes a new request waiting for pickup with the next manifest
@@ -488,7 +494,8 @@ def create_direct_manifests(t: Tables) -> JobResult:
     existing unit is reserved; an equipment id gets a new unit of that model,
     numbered after its highest unit_no, inheriting the model's code (when none is
     given), dimensions and weight, and reserved; any other id is kept as given.
-    The report has one row per listed unit entry.
+    The report has one row per listed unit entry. ``keep`` can store the resolved entries under
+    a name and return them as read back, so that several outputs do not resolve them again.
     """
     cmds = commands(t, ["direct_manifest"]).withColumn(
         "request_id", _new_id(F.lit("user_requests"), F.col("command_id")))
@@ -509,6 +516,8 @@ def create_direct_manifests(t: Tables) -> JobResult:
     r = (entries.join(units, "given_id", "left").join(models, "given_id", "left")
          .withColumn("resolution", F.when(F.col("_is_unit"), "unit").when(F.col("_is_model"), "new_unit")
                      .otherwise("unknown")))
+    if keep:
+        r = keep(r, "listed_units")
     new = r.filter(F.col("resolution") == "new_unit").withColumn("equipment_id", F.col("given_id"))
     new = ordered_rank(new, ["equipment_id"], [F.col("ts"), F.col("seq"), F.col("item_pos"), F.col("unit_pos")],
                        day_bucket("ts"))
@@ -565,4 +574,4 @@ def create_direct_manifests(t: Tables) -> JobResult:
             .select(*e.columns))
     next_eq = recount_available(t.replace(equipment=eq_q), next_units, touched)
     return JobResult(report, tables={"equipment_units": next_units, "equipment": next_eq},
-                     appends={"user_requests": headers, "user_request_items": lines})
+                     appends={"user_requests": headers, "user_request_items": lines}, created={"equipment_units": new_units})

@@ -85,9 +85,12 @@ def supply_draws(t: Tables) -> DataFrame:
             .join(items, "stock_item_id", "left_semi"))
 
 
-def fulfill_supplies(t: Tables) -> JobResult:
-    """Draw stock for supply lines: balance falls by the drawn total, floored at zero."""
-    draws = supply_draws(t)
+def fulfill_supplies(t: Tables, draws: DataFrame | None = None) -> JobResult:
+    """Draw stock for supply lines: balance falls by the drawn total, floored at zero.
+
+    ``draws`` are the rows of :func:`supply_draws` where a caller has stored them.
+    """
+    draws = supply_draws(t) if draws is None else draws
     per_item = draws.groupBy("stock_item_id").agg(F.count("*").alias("lines"),
                                                  F.sum("quantity").cast("bigint").alias("drawn"))
     s = t.stock_items
@@ -120,20 +123,21 @@ def fulfill_supplies(t: Tables) -> JobResult:
                      appends={"requisitions": requisitions, "requisition_items": requisition_items})
 
 
-def balance_steps(t: Tables) -> DataFrame:
+def balance_steps(t: Tables, draws: DataFrame | None = None) -> DataFrame:
     """Balance after each restock and draw, per stock item, in command order.
 
     With D the running sum of signed quantities (restocks +q, draws -q) and the
     opening balance B0, a draw floored at zero gives the closed form
     ``balance = D + max(B0, -min(D at draws so far))``. So the replay is a running
     sum and a running minimum: exact prefix scans computed per (item, day) and
-    stitched across days, instead of a sequential fold per item.
+    stitched across days, instead of a sequential fold per item. ``draws`` are the rows of
+    :func:`supply_draws` where a caller has stored them.
     """
     restocks = (restock_commands(t).filter(F.col("reason").isNull())
                 .select("command_id", "stock_item_id", F.lit(None).cast("bigint").alias("line_id"),
                         F.lit("restock").alias("kind"), "quantity", "ts", "seq", F.lit(0).alias("pos")))
-    draws = supply_draws(t).select("command_id", "stock_item_id", "line_id", F.lit("draw").alias("kind"),
-                                   "quantity", "ts", "seq", "pos")
+    draws = (supply_draws(t) if draws is None else draws).select(
+        "command_id", "stock_item_id", "line_id", F.lit("draw").alias("kind"), "quantity", "ts", "seq", "pos")
     events = (restocks.unionByName(draws)
               .withColumn("delta", F.when(F.col("kind") == "draw", -F.col("quantity")).otherwise(F.col("quantity"))
                           .cast("bigint"))
@@ -185,7 +189,8 @@ def add_units(t: Tables) -> JobResult:
            .withColumn("available_quantity", (F.col("available_quantity") + F.coalesce("_n", F.lit(0))).cast("int"))
            .select(*e.columns))
     rejects = report.filter(~F.col("accepted")).select("command_id", "equipment_id", "reason")
-    return JobResult(report, tables={"equipment_units": units, "equipment": nxt}, rejects=rejects)
+    return JobResult(report, tables={"equipment_units": units, "equipment": nxt}, rejects=rejects,
+                     created={"equipment_units": new_units})
 
 
 def remove_units(t: Tables) -> JobResult:

@@ -46,10 +46,15 @@ CHANGED_BY = {
 WRITE_THREADS = 4
 
 
+def write_snapshot(df: DataFrame, location: str) -> None:
+    """Write whole tables densely: every batch writes them anew, and older batches stay."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(location)
+
+
 def _write_all(frames: dict[str, DataFrame], locations: dict[str, str]) -> None:
     """Write each frame to its location, submitting the independent jobs concurrently."""
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        futures = [pool.submit(df.write.mode("overwrite").parquet, locations[name]) for name, df in frames.items()]
+        futures = [pool.submit(write_snapshot, df, locations[name]) for name, df in frames.items()]
         for f in futures:
             f.result()
 
@@ -65,22 +70,25 @@ def read_snapshot(spark: SparkSession, batch_dir: str) -> Tables:
 
 
 def apply_command_batch(spark: SparkSession, tables: Tables, batch_commands: DataFrame, out_dir: str,
-                        batch_id: int | str, source_locations: dict[str, str] | None = None) -> DataFrame:
+                        batch_id: int | str, source_locations: dict[str, str] | None = None, stored: bool = False) -> DataFrame:
     """Apply ``batch_commands`` to ``tables`` and write the batch under ``out_dir/batch_id=N``.
 
     ``source_locations`` maps tables to where the starting snapshot is stored, for
     the manifest (tables not listed are written once if the batch leaves them
-    unchanged but they have no stored location). Returns one row per action: how many
+    unchanged but they have no stored location). ``stored`` says that ``batch_commands`` are read
+    from files and hold one row per command, so they are not written again. Returns one row per action: how many
     commands the batch held, how many of them were refused, and the tables they can change.
     """
     base = f"{out_dir.rstrip('/')}/batch_id={batch_id}"
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         location = f"{base}/steps/{name}.parquet"
-        df.write.mode("overwrite").parquet(location)
+        write_snapshot(df, location)
         return spark.read.schema(df.schema).parquet(location)
 
-    batch = keep(conform(batch_commands, ALL_TABLES["command_log"]).distinct(), "commands")
+    batch = conform(batch_commands, ALL_TABLES["command_log"])
+    if not stored:
+        batch = keep(batch.distinct(), "commands")
     actions = {r.action for r in batch.select("action").distinct().collect()}
     after, rejects = replay(tables.replace(command_log=batch, commands_distinct=True), keep)
     changed = {name: conform(after[name], ALL_TABLES[name]) for name, by in CHANGED_BY.items() if actions & set(by)}
