@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockyard.operators.workflow import MANIFEST_SCHEMA, apply_command_batch, read_snapshot
+from stockyard.operators.workflow import MANIFEST_SCHEMA, apply_command_batch, read_snapshot, write_snapshot
 from stockyard.schemas import COMMAND_LOG
 from stockyard.sources.tables import Tables
 from stockyard.streaming.commands import command_stream
@@ -40,12 +40,13 @@ def start_workflow_stream(spark: SparkSession, tables: Tables, stored: dict[str,
             start, locations = read_snapshot(spark, previous), _locations(spark, previous)
             batch = batch.unionByName(spark.read.schema(COMMAND_LOG).parquet(f"{previous}/waiting"))
         folder = f"{out}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(f"{folder}/received")
+        write_snapshot(batch, f"{folder}/received")
         received = spark.read.schema(COMMAND_LOG).parquet(f"{folder}/received")
         # The newest command always waits, so the next batch knows how far the log has come.
-        waits = F.col("ts") > received.select(F.max("ts")).scalar() - F.lit(lateness)
-        received.filter(waits).write.mode("overwrite").parquet(f"{folder}/waiting")
-        summary = apply_command_batch(spark, start, received.filter(~waits), out, batch_id, locations)
+        newest = received.agg(F.max(F.unix_micros("ts"))).first()[0] or 0
+        waits = F.unix_micros("ts") > newest - lateness // timedelta(microseconds=1)
+        write_snapshot(received.filter(waits), f"{folder}/waiting")
+        summary = apply_command_batch(spark, start, received.filter(~waits), out, batch_id, locations, stored=True)
         summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out}/summary/batch_id={batch_id}")
 
@@ -64,7 +65,7 @@ def apply_waiting(spark: SparkSession, out: str) -> tuple[str, DataFrame]:
     last = latest_batch(spark, out)
     folder = f"{out}/batch_id={last}"
     waiting = spark.read.schema(COMMAND_LOG).parquet(f"{folder}/waiting")
-    summary = apply_command_batch(spark, read_snapshot(spark, folder), waiting, f"{out}/complete", last, _locations(spark, folder))
+    summary = apply_command_batch(spark, read_snapshot(spark, folder), waiting, f"{out}/complete", last, _locations(spark, folder), stored=True)
     return f"{out}/complete/batch_id={last}", summary
 
 
