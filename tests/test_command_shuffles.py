@@ -9,7 +9,7 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-def test_lines_and_units_are_shuffled_once(spark, sf001, tmp_path):
+def test_request_lines_are_shuffled_once(spark, sf001, tmp_path):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as with tables too large to broadcast
     try:
